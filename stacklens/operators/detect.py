@@ -185,6 +185,19 @@ def _fires_strict(rule: cat.Rule) -> Column:
     return cat.fires(rule)
 
 
+def _strict_evidence(captures: DataFrame) -> DataFrame:
+    feats = evidence(captures, extras=("script_attrs",))
+    return cat.with_internal_links(feats).withColumn(
+        "strict_links",
+        F.filter(F.col("links"), lambda u: strict_internal(u, domain_key(F.col("domain")))),
+    )
+
+
+def _stack_expr(compiled: list[cat.Rule], test) -> Column:
+    hits = [F.when(test(r), F.lit(r.technology)) for r in compiled]
+    return F.array_distinct(F.array_compact(F.array(*hits))) if hits else F.array().cast(STACK_TYPE)
+
+
 def detect_strict(captures: DataFrame, rules: DataFrame) -> DataFrame:
     """Stacks under stricter tests that cut false positives.
 
@@ -193,14 +206,26 @@ def detect_strict(captures: DataFrame, rules: DataFrame) -> DataFrame:
     and its path must end with the extension.
     """
     compiled = cat.load_rules(rules)
-    feats = evidence(captures, extras=("script_attrs",))
-    feats = feats.withColumn(
-        "strict_links",
-        F.filter(F.col("links"), lambda u: strict_internal(u, domain_key(F.col("domain")))),
+    return (
+        _strict_evidence(captures)
+        .select("capture_id", "domain", _stack_expr(compiled, _fires_strict).alias("technologies"))
+        .dropDuplicates(["capture_id"])
+    )
+
+
+def default_and_strict(captures: DataFrame, rules: DataFrame) -> DataFrame:
+    """(capture_id, domain, default, strict): both stacks from one evidence pass."""
+    compiled = cat.load_rules(rules)
+    return (
+        _strict_evidence(captures)
+        .select(
+            "capture_id",
+            "domain",
+            _stack_expr(compiled, cat.fires).alias("default"),
+            _stack_expr(compiled, _fires_strict).alias("strict"),
+        )
+        .dropDuplicates(["capture_id"])
     )
-    hits = [F.when(_fires_strict(r), F.lit(r.technology)) for r in compiled]
-    techs = F.array_distinct(F.array_compact(F.array(*hits))) if hits else F.array().cast(STACK_TYPE)
-    return feats.select("capture_id", "domain", techs.alias("technologies")).dropDuplicates(["capture_id"])
 
 
 # --- weighted scoring with any catalogue ------------------------------------------

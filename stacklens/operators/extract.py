@@ -102,6 +102,11 @@ def evidence(
     return tokenized.select(*cols)
 
 
+def header_features(captures: DataFrame) -> DataFrame:
+    """(capture_id, domain, header_map) of successful captures; bodies are not read."""
+    return successful(captures).select("capture_id", "domain", header_map(F.col("headers")).alias("header_map"))
+
+
 def extract_features(captures: DataFrame) -> DataFrame:
     """One row of evidence per distinct successful capture."""
     return evidence(captures).dropDuplicates(["capture_id"])
@@ -170,3 +175,19 @@ def script_sources_with_domain(captures: DataFrame) -> DataFrame:
         .where(F.col("src").isNotNull())
         .dropDuplicates(["capture_id", "pos"])
     )
+
+
+def render_candidates(captures: DataFrame, min_chars: int = 200) -> DataFrame:
+    """Successful captures whose visible text is shorter than ``min_chars``.
+
+    Visible text drops comments, scripts, raw-text elements and tags; white
+    space is not counted and character references count as written.  Such
+    pages need a browser to render before static detection can judge them.
+    """
+    text_chars = F.length(F.regexp_replace(html.visible_text(F.col("body")), r"(?U)\s+", "")).cast("int")
+    return (
+        successful(captures)
+        .select("capture_id", "domain", text_chars.alias("text_chars"))
+        .where(F.col("text_chars") < min_chars)
+        .dropDuplicates(["capture_id"])
+    )
