@@ -9,4 +9,12 @@ built from Spark SQL expressions so Catalyst can prune, push down and
 pipeline the work.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions and transports of this package run inside executor tasks; ship
+# them by value so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["schemas"]

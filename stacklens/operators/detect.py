@@ -26,21 +26,28 @@ def fired(
     rules: DataFrame,
     keep: Sequence[str] = ("capture_id", "domain"),
     catalog: str | None = "builtin",
+    dedupe: bool = True,
 ) -> DataFrame:
-    """``keep`` columns plus ``fired``: the rules firing on each successful capture."""
+    """``keep`` columns plus ``fired``: the rules firing on each successful capture.
+
+    With ``dedupe`` exact copies are collapsed on ``capture_id``; streaming
+    callers turn it off and de-duplicate with their own bounded state.
+    """
     compiled = cat.load_rules(rules, catalog=catalog)
     keep = list(dict.fromkeys([*keep, "domain"]))
     feats = cat.with_internal_links(evidence(captures, keep=keep))
-    return feats.select(*keep, cat.fired_rules(compiled).alias("fired")).dropDuplicates(["capture_id"])
+    out = feats.select(*keep, cat.fired_rules(compiled).alias("fired"))
+    return out.dropDuplicates(["capture_id"]) if dedupe else out
 
 
 def stacks(
     captures: DataFrame,
     rules: DataFrame,
     keep: Sequence[str] = ("capture_id", "domain"),
+    dedupe: bool = True,
 ) -> DataFrame:
     """``keep`` columns plus ``technologies`` for every distinct successful capture."""
-    return fired(captures, rules, keep=keep).select(
+    return fired(captures, rules, keep=keep, dedupe=dedupe).select(
         *dict.fromkeys([*keep, "domain"]), cat.stack_of(F.col("fired")).alias("technologies")
     ).select(*keep, "technologies")
 

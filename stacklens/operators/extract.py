@@ -42,6 +42,8 @@ def spread(df: DataFrame) -> DataFrame:
     A large table arrives in many splits and is left alone; a small one stored
     as a single row group would otherwise be parsed by one task.
     """
+    if df.isStreaming:
+        return df
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
         return df.repartition(parallelism)
