@@ -30,14 +30,16 @@ ATTRS = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 
 # Token scan.  Group 1 holds a kept token (a script element or a wanted start
 # tag); comments, raw-text elements and other start tags match outside it and
-# come back as empty strings.
+# come back as empty strings.  The leading look-ahead lets every position that
+# does not hold '<' fail after one comparison.
 TOKEN_PATTERN = (
-    "(?is)"
+    "(?is)(?=<)(?:"
     + r"<!--.*?(?:-->|\z)"
     + "".join(rf"|<{tag}[\s/>].*?(?:</{tag}|\z)" for tag in RAW_TEXT_ELEMENTS)
     + rf"|(<script(?:[\s/]{ATTRS})?>.*?(?:</script[^>]*>|\z)"
     + rf"|<(?:a|form|div|meta)[\s/]{ATTRS}>)"
     + rf"|<[a-z]{ATTRS}(?:>|\z)"
+    + ")"
 )
 
 # The start tag at the head of a (lower-cased) token.
@@ -54,7 +56,7 @@ def html_tokens(body: Column) -> Column:
 
     Each token is a struct ``(kind, text, names, values)``: the tag name, the
     lower-cased token text (a whole script element or a start tag), and the
-    attribute names and raw values of its start tag, aligned by position.
+    attribute names and unquoted values of its start tag, aligned by position.
     """
     raw = F.regexp_extract_all(F.coalesce(body, F.lit("")), F.lit(TOKEN_PATTERN), 1)
     lowered = F.transform(F.filter(raw, lambda t: t != ""), lambda t: F.lower(t))
@@ -65,7 +67,10 @@ def html_tokens(body: Column) -> Column:
             F.regexp_extract(t, r"^<([a-z]+)", 1).alias("kind"),
             t.alias("text"),
             F.regexp_extract_all(start, F.lit(ATTR_PATTERN), 1).alias("names"),
-            F.regexp_extract_all(start, F.lit(ATTR_PATTERN), 2).alias("values"),
+            F.transform(
+                F.regexp_extract_all(start, F.lit(ATTR_PATTERN), 2),
+                lambda v: F.regexp_replace(v, _UNQUOTE_PATTERN, "$2"),
+            ).alias("values"),
         )
 
     return F.transform(lowered, parse)
@@ -97,8 +102,7 @@ def has_attr(token: Column, name: str) -> Column:
 def attr(token: Column, name: str) -> Column:
     """Decoded value of the first attribute called ``name``; null when absent."""
     idx = F.array_position(token["names"], F.lit(name)).cast("int")
-    raw = F.when(idx > 0, F.element_at(token["values"], idx))
-    return decode_entities(F.regexp_replace(raw, _UNQUOTE_PATTERN, "$2"))
+    return decode_entities(F.when(idx > 0, F.element_at(token["values"], idx)))
 
 
 def _of_kind(tokens: Column, kind: str) -> Column:
@@ -141,7 +145,7 @@ def script_attr_values(tokens: Column) -> Column:
         _of_kind(tokens, "script"),
         lambda t: F.transform(
             F.slice(t["values"], 2, 1 << 20),
-            lambda v: decode_entities(F.regexp_replace(v, _UNQUOTE_PATTERN, "$2")),
+            decode_entities,
         ),
     )
 
