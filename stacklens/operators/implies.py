@@ -66,22 +66,28 @@ def _extend(stacked: DataFrame, reach: DataFrame, with_depth: bool) -> DataFrame
         .agg(F.collect_list(F.struct("dst", "depth")).alias("implied"))
     )
     joined = stacked.join(implied, "capture_id", "left")
+    # The appended names are computed in their own projection: in one select
+    # list a later expression would see the re-aliased ``technologies``.
     added = F.filter(
         F.coalesce("implied", F.array().cast("array<struct<dst:string,depth:int>>")),
         lambda x: ~F.array_contains(F.col("technologies"), x["dst"]),
     )
-    new_names = F.array_sort(F.transform(added, lambda x: x["dst"]))
+    step = joined.select(
+        "capture_id",
+        "domain",
+        F.col("technologies").alias("stack"),
+        F.array_sort(F.transform(added, lambda x: x["dst"])).alias("new_names"),
+        F.coalesce(F.array_max(F.transform(added, lambda x: x["depth"])), F.lit(0)).cast("int").alias("depth"),
+    )
     cols = [
         "capture_id",
         "domain",
-        F.concat("technologies", new_names).alias("technologies"),
-        F.size(new_names).cast("int").alias("n_added"),
+        F.concat("stack", "new_names").alias("technologies"),
+        F.size("new_names").cast("int").alias("n_added"),
     ]
     if with_depth:
-        cols.append(
-            F.coalesce(F.array_max(F.transform(added, lambda x: x["depth"])), F.lit(0)).cast("int").alias("depth")
-        )
-    return joined.select(*cols)
+        cols.append("depth")
+    return step.select(*cols)
 
 
 def infer_implied(stacked: DataFrame, implies: DataFrame, catalog: str | None = "builtin") -> DataFrame:
