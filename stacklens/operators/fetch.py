@@ -141,7 +141,7 @@ def fetch_pages(
 
         def one(entry_id, domain, url, error):
             started = time.time()
-            out = {"entry_id": entry_id, "domain": domain, "url": url, "fetched_at": pd.Timestamp(started, unit="s"),
+            out = {"entry_id": entry_id, "domain": domain, "url": url, "fetched_at": pd.Timestamp(int(started * 1e6), unit="us", tz="UTC"),
                    "status": None, "error": error, "final_url": None, "elapsed_ms": None,
                    "headers": None, "body": None}
             if error is None and url:
@@ -159,7 +159,7 @@ def fetch_pages(
                 out["error"] = "invalid_domain"
             ident = f"{entry_id}|{url}|{started!r}|{threading.get_ident()}"
             out["capture_id"] = xxhash.xxh64_intdigest(ident) >> 1
-            out["ingested_at"] = pd.Timestamp(time.time(), unit="s")
+            out["ingested_at"] = pd.Timestamp(int(time.time() * 1e6), unit="us", tz="UTC")
             return out
 
         with ThreadPoolExecutor(max_workers=concurrency) as pool:
