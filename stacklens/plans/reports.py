@@ -297,6 +297,12 @@ def review_sample(spark: SparkSession, d: str) -> DataFrame:
     return labels.review_sample(_stacks(spark, d))
 
 
+def learned_stack_classifier(spark: SparkSession, d: str) -> DataFrame:
+    from stacklens.operators import classifier
+
+    return classifier.learned_stack_classifier(_captures(spark, d), _rules(spark, d), label_resolution(spark, d))
+
+
 def quarantine_reasons(spark: SparkSession, d: str) -> DataFrame:
     return crawl.quarantine_reasons(_captures(spark, d))
 
