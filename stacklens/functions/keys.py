@@ -12,8 +12,13 @@ def domain_key(domain: Column) -> Column:
 
 
 def is_success(status: Column, error: Column) -> Column:
-    """A fetch that received a 2xx response (null-safe: null is false)."""
-    return F.coalesce(error.isNull() & status.between(200, 299), F.lit(False))
+    """A fetch that received a 2xx response.
+
+    A plain conjunction of column predicates, so Parquet gets it as pushed
+    filters (row groups without a 2xx status are skipped).  A null status
+    gives null, which a filter drops and ``count(when(...))`` does not count.
+    """
+    return error.isNull() & status.between(200, 299)
 
 
 def outcome(status: Column, error: Column) -> Column:

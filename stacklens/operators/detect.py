@@ -37,7 +37,10 @@ def fired(
     keep = list(dict.fromkeys([*keep, "domain"]))
     feats = cat.with_internal_links(evidence(captures, keep=keep))
     out = feats.select(*keep, cat.fired_rules(compiled).alias("fired"))
-    return out.dropDuplicates(["capture_id"]) if dedupe else out
+    # Copies of a capture row are identical, so their result rows are too:
+    # removing whole-row duplicates keeps a hash aggregate with map-side
+    # combining (a key-only de-duplication would sort to pick first values).
+    return out.dropDuplicates() if dedupe else out
 
 
 def stacks(
