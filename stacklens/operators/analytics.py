@@ -26,14 +26,35 @@ def _pairs(stacked: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def with_total_row(techs: Column) -> Column:
+    """The technologies plus one null entry standing for "any capture".
+
+    Exploding it lets one aggregation produce per-technology counts and the
+    all-captures total (the null group) together, so the stacks are computed
+    and read once.
+    """
+    return F.concat(techs, F.array(F.lit(None).cast("string")))
+
+
+def attach_total(per_group: DataFrame, partition: list[str], value: str, total: str) -> DataFrame:
+    """Move the null-technology row's ``value`` into column ``total`` of its
+    partition's rows.  Each partition holds one row per technology at most."""
+    w = Window.partitionBy(*partition) if partition else Window.partitionBy()
+    return (
+        per_group.withColumn(total, F.max(F.when(F.col("technology").isNull(), F.col(value))).over(w))
+        .where(F.col("technology").isNotNull())
+    )
+
+
 def technology_prevalence(stacked: DataFrame) -> DataFrame:
     """Captures and distinct domains per detected technology, and its share of domains."""
-    n_domains_total = stacked.select(F.count_distinct(domain_key(F.col("domain")))).scalar()
-    return (
-        _pairs(stacked)
+    counts = (
+        stacked.select(domain_key(F.col("domain")).alias("dkey"), F.explode(with_total_row(F.col("technologies"))).alias("technology"))
         .groupBy("technology")
         .agg(F.count(F.lit(1)).alias("n_captures"), F.count_distinct("dkey").alias("n_domains"))
-        .withColumn("share", F.col("n_domains") / n_domains_total)
+    )
+    return attach_total(counts, [], "n_domains", "n_all").select(
+        "technology", "n_captures", "n_domains", F.try_divide("n_domains", "n_all").alias("share")
     )
 
 
@@ -222,7 +243,7 @@ def _third_party(srcs: DataFrame) -> DataFrame:
     return (
         srcs.where(is_absolute(F.col("src")))
         .select("capture_id", domain_key(F.col("domain")).alias("dkey"), url_host(F.col("src")).alias("host"))
-        .where(F.col("host") != F.col("dkey"))
+        .where(~F.col("host").eqNullSafe(F.col("dkey")))
     )
 
 

@@ -30,9 +30,13 @@ def _words(text: Column, prefix: str) -> Column:
     return F.transform(F.array_distinct(parts), lambda w: F.concat(F.lit(prefix), w))
 
 
-def evidence_tokens(captures: DataFrame) -> DataFrame:
-    """(capture_id, domain, fetched_at, tokens) for every distinct successful capture."""
-    feats = evidence(captures, keep=("capture_id", "domain", "fetched_at"))
+def evidence_tokens(captures: DataFrame, rules: DataFrame | None = None) -> DataFrame:
+    """(capture_id, domain, fetched_at, tokens) for every distinct successful capture.
+
+    With ``rules`` the default ``technologies`` of each capture are added from
+    the same evidence pass.
+    """
+    feats = cat.with_internal_links(evidence(captures, keep=("capture_id", "domain", "fetched_at")))
     header_tokens = F.transform(
         F.map_entries("header_map"),
         lambda e: F.concat(F.lit("h:"), e["key"], F.lit("="), F.regexp_extract(e["value"], r"^[^/ ]*", 0)),
@@ -54,7 +58,10 @@ def evidence_tokens(captures: DataFrame) -> DataFrame:
             extensions,
         )
     )
-    return feats.select("capture_id", "domain", "fetched_at", tokens.alias("tokens")).dropDuplicates(["capture_id"])
+    cols = ["capture_id", "domain", "fetched_at", tokens.alias("tokens")]
+    if rules is not None:
+        cols.append(cat.stack_of(cat.fired_rules(cat.load_rules(rules))).alias("technologies"))
+    return feats.select(*cols).dropDuplicates()
 
 
 def _crossed(tech: Column) -> Column:
@@ -106,20 +113,17 @@ def learned_stack_classifier(captures: DataFrame, rules: DataFrame, resolved: Da
     ``predicted`` is probability >= 0.5.  Technologies are the builtin ones
     that appear in the labels (a bounded list, exploded per capture).
     """
-    tokens = evidence_tokens(captures).cache()
+    tokens = evidence_tokens(captures, rules).checkpoint()
     model = fit(training_pairs(tokens, resolved))
     builtin = sorted({r.technology for r in cat.load_rules(rules)})
     labelled = {r["technology"] for r in resolved.select("technology").distinct().collect()}
     techs = [t for t in builtin if t in labelled]
-    from stacklens.operators.detect import stacks
-
-    detected = stacks(captures, rules).select("capture_id", "technologies")
-    rows = tokens.join(detected, "capture_id").select(
+    candidates = F.array(*[F.lit(t) for t in techs]) if techs else F.array().cast("array<string>")
+    rows = tokens.select(
         "capture_id",
         "domain",
         "tokens",
-        F.explode(F.filter(F.array(*[F.lit(t) for t in techs]), lambda t: ~F.array_contains("technologies", t))
-                  if techs else F.array().cast("array<string>")).alias("technology"),
+        F.explode(F.filter(candidates, lambda t: ~F.array_contains("technologies", t))).alias("technology"),
     )
     out = score(model, rows)
     return out.select(

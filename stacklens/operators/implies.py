@@ -3,13 +3,13 @@
 Implication edges are a small catalogue table.  The closure of the edge graph
 is computed once, over the edges alone, by iterated joins until no path grows
 (cycles terminate because a path never revisits a node).  Stacks are then
-extended with one explode, a broadcast equi-join against the closure and a
-regroup per capture -- no iteration over the stacks themselves.
+extended in one projection: the size-checked closure is compiled into a
+literal lookup map, so there is no join and no second pass over the stacks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest implication catalogue broadcast to every task.
@@ -56,29 +56,63 @@ def closure(edges: DataFrame) -> DataFrame:
     return reach.groupBy("src", "dst").agg(F.min("depth").alias("depth"))
 
 
+# Largest closure compiled into a literal lookup map.
+MAX_CLOSURE = 200_000
+
+_IMPLIED = "array<struct<dst:string,depth:int>>"
+
+
+def _lookup(reach: DataFrame) -> Column:
+    """Literal map technology -> [(implied technology, depth)] from a closure."""
+    rows = reach.select("src", "dst", "depth").limit(MAX_CLOSURE + 1).collect()
+    if len(rows) > MAX_CLOSURE:
+        raise ValueError(f"implication closure exceeds {MAX_CLOSURE} pairs")
+    by_src: dict[str, list] = {}
+    for r in rows:
+        by_src.setdefault(r["src"], []).append((r["dst"], int(r["depth"])))
+    if not by_src:
+        return F.create_map().cast(f"map<string,{_IMPLIED}>")
+    entries = []
+    for src, targets in sorted(by_src.items()):
+        entries.append(F.lit(src))
+        entries.append(
+            F.array(*[F.struct(F.lit(d).alias("dst"), F.lit(n).alias("depth")) for d, n in sorted(targets)])
+        )
+    return F.create_map(*entries)
+
+
 def _extend(stacked: DataFrame, reach: DataFrame, with_depth: bool) -> DataFrame:
-    members = stacked.select("capture_id", F.explode("technologies").alias("src"))
-    implied = (
-        members.join(F.broadcast(reach), "src")
-        .groupBy("capture_id", "dst")
-        .agg(F.min("depth").alias("depth"))
-        .groupBy("capture_id")
-        .agg(F.collect_list(F.struct("dst", "depth")).alias("implied"))
-    )
-    joined = stacked.join(implied, "capture_id", "left")
-    # The appended names are computed in their own projection: in one select
-    # list a later expression would see the re-aliased ``technologies``.
-    added = F.filter(
-        F.coalesce("implied", F.array().cast("array<struct<dst:string,depth:int>>")),
-        lambda x: ~F.array_contains(F.col("technologies"), x["dst"]),
+    """Append implied names to each stack with a per-row map lookup.
+
+    The closure is small and size-checked, so it is compiled into the
+    projection: no join, and the stacks are read once.
+    """
+    lookup = _lookup(reach)
+    implied = F.flatten(
+        F.transform(
+            "technologies",
+            lambda t: F.coalesce(F.try_element_at(lookup, t), F.array().cast(_IMPLIED)),
+        )
     )
-    step = joined.select(
+    step = stacked.select(
         "capture_id",
         "domain",
         F.col("technologies").alias("stack"),
-        F.array_sort(F.transform(added, lambda x: x["dst"])).alias("new_names"),
-        F.coalesce(F.array_max(F.transform(added, lambda x: x["depth"])), F.lit(0)).cast("int").alias("depth"),
+        F.filter(implied, lambda x: ~F.array_contains(F.col("technologies"), x["dst"])).alias("cand"),
     )
+    # A second projection: in one select list a later expression would see
+    # a re-aliased ``technologies``.
+    names = F.array_sort(F.array_distinct(F.transform("cand", lambda x: x["dst"])))
+    step = step.select("capture_id", "domain", "stack", "cand", names.alias("new_names"))
+    depth = F.coalesce(
+        F.array_max(
+            F.transform(
+                "new_names",
+                lambda n: F.array_min(F.transform(F.filter("cand", lambda c: c["dst"] == n), lambda c: c["depth"])),
+            )
+        ),
+        F.lit(0),
+    ).cast("int")
     cols = [
         "capture_id",
         "domain",
@@ -86,7 +120,7 @@ def _extend(stacked: DataFrame, reach: DataFrame, with_depth: bool) -> DataFrame
         F.size("new_names").cast("int").alias("n_added"),
     ]
     if with_depth:
-        cols.append("depth")
+        cols.append(depth.alias("depth"))
     return step.select(*cols)
 
 

@@ -82,8 +82,8 @@ def detector_accuracy(resolved: DataFrame, latest: DataFrame, rules: DataFrame)
     tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
     return out.select(
         "*",
-        F.when(tp + fp > 0, tp / (tp + fp)).alias("precision"),
-        F.when(tp + fn > 0, tp / (tp + fn)).alias("recall"),
+        F.try_divide(tp, tp + fp).alias("precision"),
+        F.try_divide(tp, tp + fn).alias("recall"),
     )
 
 
@@ -106,7 +106,7 @@ def review_sample(stacked: DataFrame, k: int = 5, seed: int = 17) -> DataFrame:
         "domain",
         domain_key(F.col("domain")).alias("dkey"),
         F.explode("technologies").alias("technology"),
-    )
+    ).where(F.col("dkey").isNotNull())
     one_per_domain = pairs.groupBy("technology", "dkey").agg(
         F.min_by(F.struct("capture_id", "domain"), F.xxhash64(F.lit(seed), "capture_id")).alias("c")
     )

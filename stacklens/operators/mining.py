@@ -40,14 +40,16 @@ def stack_association_rules(
 ) -> DataFrame:
     """Rules {antecedent of 1-2 technologies} -> consequent, with support,
     confidence and lift, from a frame with a ``technologies`` array column."""
-    n = transactions.select(F.count(F.lit(1))).scalar()
-    items = F.array_sort(F.array_distinct("technologies"))
+    # Transactions and itemset counts are each used several times; both are
+    # checkpointed so the stacks behind them are computed once.
+    tx = transactions.select(F.array_sort(F.array_distinct("technologies")).alias("items")).checkpoint()
+    n = tx.count()
     counts = (
-        transactions.select(F.explode(_subsets(items)).alias("itemset"))
+        tx.select(F.explode(_subsets(F.col("items"))).alias("itemset"))
         .groupBy("itemset")
         .agg(F.count(F.lit(1)).alias("cnt"))
         .where(F.col("cnt") >= F.lit(min_support) * n)
-    )
+    ).checkpoint()
     whole = counts.where(F.size("itemset") >= 2).select(
         "itemset", F.col("cnt").alias("n_all"), F.explode("itemset").alias("consequent")
     ).withColumn("antecedent", F.array_except("itemset", F.array("consequent")))

@@ -279,6 +279,9 @@ def technology_churn(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stack_association_rules(spark: SparkSession, d: str) -> DataFrame:
+    from stacklens.plans.storage import shared_dir
+
+    shared_dir(spark)
     return mining.stack_association_rules(latest_domain_stacks(spark, d))
 
 
@@ -300,6 +303,9 @@ def review_sample(spark: SparkSession, d: str) -> DataFrame:
 def learned_stack_classifier(spark: SparkSession, d: str) -> DataFrame:
     from stacklens.operators import classifier
 
+    from stacklens.plans.storage import shared_dir
+
+    shared_dir(spark)
     return classifier.learned_stack_classifier(_captures(spark, d), _rules(spark, d), label_resolution(spark, d))
 
 
