@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from stacklens.functions.keys import domain_key
 from stacklens.operators import catalog as cat
 from stacklens.operators.extract import evidence
+from stacklens.storage import shared_dir
 
 NUM_FEATURES = 1 << 18
 
@@ -113,6 +114,7 @@ def learned_stack_classifier(captures: DataFrame, rules: DataFrame, resolved: Da
     ``predicted`` is probability >= 0.5.  Technologies are the builtin ones
     that appear in the labels (a bounded list, exploded per capture).
     """
+    shared_dir(captures.sparkSession)
     tokens = evidence_tokens(captures, rules).checkpoint()
     model = fit(training_pairs(tokens, resolved))
     builtin = sorted({r.technology for r in cat.load_rules(rules)})

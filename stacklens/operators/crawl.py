@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stacklens.functions.keys import domain_key, is_success, outcome
+from stacklens.storage import shared_dir
 
 _US_PER_DAY = 86_400_000_000
 _US_PER_HOUR = 3_600_000_000
@@ -112,6 +113,7 @@ def plan_fetch_batches(domain_list: DataFrame, batch_size: int = 1000, per_host:
     n_batches = max(math.ceil(n / batch_size), math.ceil(m / per_host), 1)
 
     spark = domain_list.sparkSession
+    shared_dir(spark)
     parts = max(1, spark.sparkContext.defaultParallelism)
     ordered = rows.repartitionByRange(parts, "host", "entry_id").sortWithinPartitions("host", "entry_id")
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stacklens.storage import shared_dir
+
 
 def _subsets(items):
     """Subsets of size 1, 2 and 3 of a sorted array column, as arrays."""
@@ -42,6 +44,7 @@ def stack_association_rules(
     confidence and lift, from a frame with a ``technologies`` array column."""
     # Transactions and itemset counts are each used several times; both are
     # checkpointed so the stacks behind them are computed once.
+    shared_dir(transactions.sparkSession)
     tx = transactions.select(F.array_sort(F.array_distinct("technologies")).alias("items")).checkpoint()
     n = tx.count()
     counts = (

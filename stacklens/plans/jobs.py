@@ -96,14 +96,15 @@ def merge_captures_into(spark: SparkSession, store: str, batch: DataFrame) -> in
     adds nothing.  Returns the number of rows added.
     """
     fresh = batch.select(*[f.name for f in CAPTURES.fields]).dropDuplicates(["capture_id"])
+    before = 0
     if path_exists(spark, store):
-        stored_ids = spark.read.schema(CAPTURES).parquet(store).select("capture_id")
-        fresh = fresh.join(stored_ids, "capture_id", "left_anti")
-    fresh = fresh.select(*[f.name for f in CAPTURES.fields]).checkpoint()
-    added = fresh.count()
-    if added:
-        fresh.write.mode("append").parquet(store)
-    return added
+        stored = spark.read.schema(CAPTURES).parquet(store)
+        before = stored.count()
+        # The store's file listing is fixed when it is read, so the files
+        # this append adds are never part of its own anti-join.
+        fresh = fresh.join(stored.select("capture_id"), "capture_id", "left_anti")
+    fresh.select(*[f.name for f in CAPTURES.fields]).write.mode("append").parquet(store)
+    return spark.read.schema(CAPTURES).parquet(store).count() - before
 
 
 def _ingestion_halves(captures: DataFrame) -> list[DataFrame]:

@@ -47,9 +47,6 @@ def distinct_crawl_targets(spark: SparkSession, d: str) -> DataFrame:
 
 
 def plan_fetch_batches(spark: SparkSession, d: str) -> DataFrame:
-    from stacklens.plans.storage import shared_dir
-
-    shared_dir(spark)
     return crawl.plan_fetch_batches(src.read_domain_list(spark, d))
 
 
@@ -268,9 +265,6 @@ def list_technology_share(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stack_changes(spark: SparkSession, d: str) -> DataFrame:
-    from stacklens.plans.storage import shared_dir
-
-    shared_dir(spark)
     return history.stack_changes(_stacks(spark, d, "fetched_at"))
 
 
@@ -279,9 +273,6 @@ def technology_churn(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stack_association_rules(spark: SparkSession, d: str) -> DataFrame:
-    from stacklens.plans.storage import shared_dir
-
-    shared_dir(spark)
     return mining.stack_association_rules(latest_domain_stacks(spark, d))
 
 
@@ -303,9 +294,6 @@ def review_sample(spark: SparkSession, d: str) -> DataFrame:
 def learned_stack_classifier(spark: SparkSession, d: str) -> DataFrame:
     from stacklens.operators import classifier
 
-    from stacklens.plans.storage import shared_dir
-
-    shared_dir(spark)
     return classifier.learned_stack_classifier(_captures(spark, d), _rules(spark, d), label_resolution(spark, d))
 
 

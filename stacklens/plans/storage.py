@@ -1,35 +1,5 @@
-"""Where jobs write: folders under the cluster's shared checkpoint directory.
+"""Where jobs write; see :mod:`stacklens.storage`."""
 
-Jobs that materialise tables (captures, stacks, JSON lines, streaming sinks
-and checkpoints) write below the folder named by ``spark.checkpoint.dir``, the
-shared storage every executor can reach.  It is read from the session; only a
-local session with no setting gets a fresh temporary folder.
-"""
+from stacklens.storage import run_dir, shared_dir
 
-from __future__ import annotations
-
-import os
-import tempfile
-import uuid
-
-from pyspark.sql import SparkSession
-
-
-def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint directory, set up for local sessions only."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
-        configured = tempfile.mkdtemp(prefix="stacklens-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
-
-
-def run_dir(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of a job, below the shared directory."""
-    return os.path.join(shared_dir(spark), "stacklens", job, uuid.uuid4().hex)
+__all__ = ["run_dir", "shared_dir"]
