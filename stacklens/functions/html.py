@@ -62,7 +62,8 @@ def html_tokens(body: Column) -> Column:
     lowered = F.transform(F.filter(raw, lambda t: t != ""), lambda t: F.lower(t))
 
     def parse(t: Column) -> Column:
-        start = F.regexp_extract(t, START_TAG_PATTERN, 0)
+        # Only a script token carries more than its start tag.
+        start = F.when(t.startswith("<script"), F.regexp_extract(t, START_TAG_PATTERN, 0)).otherwise(t)
         return F.struct(
             F.regexp_extract(t, r"^<([a-z]+)", 1).alias("kind"),
             t.alias("text"),

@@ -69,23 +69,35 @@ def fires(rule: Rule, domain: Column | None = None) -> Column:
     if rule.vector == "header":
         value = F.coalesce(F.try_element_at(F.col("header_map"), F.lit(rule.field)), F.lit(""))
         return value.contains(needle)
-    if rule.vector == "link":
-        return F.exists(F.col("internal_links"), lambda u: u.contains(needle))
-    if rule.vector == "div_id":
-        return F.exists(F.col("div_ids"), lambda d: d.contains(needle))
-    if rule.vector == "script":
-        return F.exists(F.col("scripts"), lambda s: s.contains(needle))
     if rule.vector == "generator":
         return F.col("generator").contains(needle)
-    return F.lit(False)
+    items = _ITEM_COLUMNS.get(rule.vector)
+    if items is None:
+        return F.lit(False)
+    if rule.needle == "" or SEPARATOR in rule.needle:
+        return F.exists(F.col(items), lambda x: x.contains(needle))
+    # Items are joined with a character no needle holds, so a hit in the
+    # joined text is a hit inside one single item.
+    return F.col(items + "_text").contains(needle)
+
+
+# Evidence arrays whose rules test "one single item contains the needle".
+_ITEM_COLUMNS = {"link": "internal_links", "div_id": "div_ids", "script": "scripts"}
+
+SEPARATOR = "\u0000"
 
 
 def with_internal_links(features: DataFrame) -> DataFrame:
-    """Add ``internal_links``: the links the default detector treats as internal."""
-    return features.withColumn(
+    """Add ``internal_links`` (the links the default detector treats as
+    internal) and, per item array, its items joined by :data:`SEPARATOR`, so
+    that each rule is one compiled substring search instead of a lambda."""
+    with_links = features.withColumn(
         "internal_links",
         F.filter(F.col("links"), lambda u: internal(u, F.col("domain"))),
     )
+    return with_links.withColumns(
+        {f"{c}_text": F.array_join(F.col(c), SEPARATOR) for c in _ITEM_COLUMNS.values()}
+    )
 
 
 FIRED_TYPE = "array<struct<ordinal:int,technology:string,vector:string>>"
