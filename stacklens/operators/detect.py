@@ -186,20 +186,34 @@ def strict_internal(link: Column, key: Column) -> Column:
 
 def _fires_strict(rule: cat.Rule) -> Column:
     needle = F.lit(rule.needle)
+    plain = rule.needle != "" and cat.SEPARATOR not in rule.needle
     if rule.vector == "script":
-        return F.exists(F.col("script_attrs"), lambda vals: F.exists(vals, lambda v: v.contains(needle)))
+        if plain:
+            return F.col("script_attr_text").contains(needle)
+        return F.exists(F.flatten("script_attrs"), lambda v: v.contains(needle))
     if rule.vector == "link":
-        return F.exists(
-            F.col("strict_links"), lambda u: F.regexp_extract(u, r"^[^?#]*", 0).endswith(needle)
-        )
+        if plain:
+            # Every path is followed by the separator, so "needle + separator"
+            # occurs exactly when some path ends with the needle.
+            return F.col("strict_path_text").contains(F.lit(rule.needle + cat.SEPARATOR))
+        return F.exists(F.col("strict_paths"), lambda u: u.endswith(needle))
     return cat.fires(rule)
 
 
 def _strict_evidence(captures: DataFrame) -> DataFrame:
     feats = evidence(captures, extras=("script_attrs",))
-    return cat.with_internal_links(feats).withColumn(
-        "strict_links",
-        F.filter(F.col("links"), lambda u: strict_internal(u, domain_key(F.col("domain")))),
+    strict_links = F.filter(F.col("links"), lambda u: strict_internal(u, domain_key(F.col("domain"))))
+    paths = cat.with_internal_links(feats).withColumn(
+        "strict_paths", F.transform(strict_links, lambda u: F.regexp_extract(u, r"^[^?#]*", 0))
+    )
+    return paths.withColumns(
+        {
+            "strict_path_text": F.concat(
+                F.array_join("strict_paths", cat.SEPARATOR),
+                F.when(F.size("strict_paths") > 0, F.lit(cat.SEPARATOR)).otherwise(F.lit("")),
+            ),
+            "script_attr_text": F.array_join(F.flatten("script_attrs"), cat.SEPARATOR),
+        }
     )
 
 

@@ -7,11 +7,12 @@ elements, scripts) and shares no pattern with the library's regex scan.
 
 import html
 import os
+import re
 
 import pyarrow.parquet as pq
 import pytest
 
-from stacklens.operators.detect import technology_stacks
+from stacklens.operators.detect import detect_strict, technology_stacks
 from stacklens.operators.extract import extract_features
 from stacklens.sources import read_captures, read_rules
 
@@ -62,7 +63,7 @@ def _tag(body, j):
 
 
 def scan(body):
-    """Kept tokens: ('script', text) or (tag, attrs) in document order."""
+    """Kept tokens: ('script', text, attrs) or (tag, attrs) in document order."""
     out, i, n = [], 0, len(body)
     low = body.lower()
     while True:
@@ -85,7 +86,7 @@ def scan(body):
             if name == "script":
                 k = low.find("</script", end)
                 stop = n if k < 0 else (low.find(">", k) + 1 or n)
-                out.append(("script", low[j:stop]))
+                out.append(("script", low[j:stop], attrs))
                 i = stop
                 continue
             if name in WANTED:
@@ -108,19 +109,50 @@ def features(headers, body):
         if h["name"] is not None:
             hmap[h["name"].lower()] = None if h["value"] is None else h["value"].lower()
     toks = scan(body or "")
-    hrefs = [first(a, "href") for t, a in toks if t == "a"]
-    actions = [first(a, "action") for t, a in toks if t == "form"]
+    toks = [tok[:2] if tok[0] != "script" else tok for tok in toks]
+    hrefs = [first(tok[1], "href") for tok in toks if tok[0] == "a"]
+    actions = [first(tok[1], "action") for tok in toks if tok[0] == "form"]
     links = [x for x in hrefs + actions if x]
-    divs = [first(a, "id") for t, a in toks if t == "div" and first(a, "id") is not None]
-    scripts = [a for t, a in toks if t == "script"]
+    divs = [first(tok[1], "id") for tok in toks if tok[0] == "div" and first(tok[1], "id") is not None]
+    scripts = [tok[1] for tok in toks if tok[0] == "script"]
     gen = ""
-    for t, a in toks:
-        if t == "meta" and first(a, "name") == "generator" and first(a, "content") is not None:
-            gen = first(a, "content")
+    for tok in toks:
+        if tok[0] == "meta" and first(tok[1], "name") == "generator" and first(tok[1], "content") is not None:
+            gen = first(tok[1], "content")
             break
     return hmap, links, divs, scripts, gen
 
 
+def script_attr_values(body):
+    return [[html.unescape(v).lower() for _, v in tok[2]] for tok in scan(body or "") if tok[0] == "script"]
+
+
+def strict_stack(rules, domain, feats, attr_values):
+    hmap, links, divs, _, gen = feats
+    key = (domain or "").lower()
+    key = key[:-1] if key.endswith(".") else key
+    paths = []
+    for u in links:
+        relative = not re.match(r"[a-z][a-z0-9+.\-]*:", u) and not u.startswith("//")
+        m = re.match(r"(?:[a-z][a-z0-9+.\-]*:)?//([^/?#:]*)", u)
+        same = m is not None and (m.group(1) == key or m.group(1).endswith("." + key))
+        if relative or same:
+            paths.append(re.match(r"[^?#]*", u).group(0))
+    out = []
+    for r in rules:
+        needle, vec = r["needle"], r["vector"]
+        hit = (
+            (vec == "header" and needle in (hmap.get(r["field"]) or ""))
+            or (vec == "link" and any(p.endswith(needle) for p in paths))
+            or (vec == "div_id" and any(needle in d for d in divs))
+            or (vec == "script" and any(needle in v for vals in attr_values for v in vals))
+            or (vec == "generator" and needle in gen)
+        )
+        if hit and r["technology"] not in out:
+            out.append(r["technology"])
+    return out
+
+
 def stack(rules, domain, feats):
     hmap, links, divs, scripts, gen = feats
     dom = (domain or "").lower()
@@ -149,12 +181,13 @@ def test_features_and_stacks_match_scanner(spark, data_dir, scale):
          if r["catalog"] == "builtin"),
         key=lambda r: r["ordinal"],
     )
-    expected_feats, expected_stacks = {}, {}
+    expected_feats, expected_stacks, expected_strict = {}, {}, {}
     for r in rows:
         if r["error"] is None and r["status"] is not None and 200 <= r["status"] <= 299:
             f = features(r["headers"], r["body"])
             expected_feats[r["capture_id"]] = f
             expected_stacks[r["capture_id"]] = stack(rule_rows, r["domain"], f)
+            expected_strict[r["capture_id"]] = strict_stack(rule_rows, r["domain"], f, script_attr_values(r["body"]))
 
     captures, rules = read_captures(spark, folder), read_rules(spark, folder)
     got_feats = {
@@ -167,3 +200,5 @@ def test_features_and_stacks_match_scanner(spark, data_dir, scale):
     mismatched = [cid for cid in expected_feats if tuple(got_feats[cid]) != tuple(expected_feats[cid])]
     assert not mismatched, f"{len(mismatched)} captures differ, e.g. {mismatched[:3]}"
     assert got_stacks == expected_stacks
+    got_strict = {r.capture_id: list(r.technologies) for r in detect_strict(captures, rules).collect()}
+    assert got_strict == expected_strict
