@@ -4,8 +4,9 @@ Requests are hash-partitioned by host key so that every request to one host
 is handled by one task, which bounds the load a crawl puts on any single
 site (``per_host`` requests in flight at most).  Inside a task a thread pool
 of ``concurrency`` workers overlaps network waits; Arrow batches stream
-through ``mapInPandas``, so memory stays bounded by the batch size and the
-body cap whatever the number of rows.
+through ``mapInPandas`` and responses leave a task in chunks of
+``chunk_rows``, so memory stays bounded by the chunk size and the body cap
+whatever the number of rows.
 
 The network client is injectable: a *transport* is any picklable callable
 ``transport(url, timeout) -> Response`` that raises :class:`FetchError` (or a
@@ -109,6 +110,7 @@ def fetch_pages(
     concurrency: int = 16,
     per_host: int = 2,
     partitions: int | None = None,
+    chunk_rows: int = 128,
 ) -> DataFrame:
     """Fetch every request row once and return capture rows.
 
@@ -164,11 +166,15 @@ def fetch_pages(
 
         with ThreadPoolExecutor(max_workers=concurrency) as pool:
             for pdf in batches:
-                rows = list(pool.map(one, pdf["entry_id"], pdf["domain"], pdf["url"], pdf["error"]))
-                frame = pd.DataFrame(rows, columns=columns)
-                frame["entry_id"] = frame["entry_id"].astype("Int64")
-                frame["status"] = frame["status"].astype("Int32")
-                frame["elapsed_ms"] = frame["elapsed_ms"].astype("Int32")
-                yield frame
+                # Responses are yielded in small chunks, so a task holds at
+                # most chunk_rows bodies whatever the Arrow batch size is.
+                for start in range(0, len(pdf), chunk_rows):
+                    part = pdf.iloc[start:start + chunk_rows]
+                    rows = list(pool.map(one, part["entry_id"], part["domain"], part["url"], part["error"]))
+                    frame = pd.DataFrame(rows, columns=columns)
+                    frame["entry_id"] = frame["entry_id"].astype("Int64")
+                    frame["status"] = frame["status"].astype("Int32")
+                    frame["elapsed_ms"] = frame["elapsed_ms"].astype("Int32")
+                    yield frame
 
     return by_host.mapInPandas(fetch_partition, CAPTURES)

@@ -1,5 +1,6 @@
-"""Table sources: Parquet readers with declared schemas."""
+"""Table sources: Parquet readers with declared schemas, catalogue files."""
 
+from stacklens.sources.catalogs import read_rules_json, read_rules_yaml
 from stacklens.sources.tables import (
     read_captures,
     read_domain_list,
@@ -17,6 +18,8 @@ __all__ = [
     "read_implies",
     "read_labels",
     "read_rules",
+    "read_rules_json",
+    "read_rules_yaml",
     "read_table",
     "scan_domains",
     "table_path",
