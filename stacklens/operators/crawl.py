@@ -162,8 +162,11 @@ def fetch_outcomes(captures: DataFrame) -> DataFrame:
 
 
 def _once_per_capture(captures: DataFrame, *cols: str) -> DataFrame:
-    """Exact copies collapsed on the narrow projection they are needed in."""
-    return captures.select("capture_id", *cols).dropDuplicates(["capture_id"])
+    """Exact copies collapsed on the narrow projection they are needed in.
+
+    Copies are identical, so whole-row de-duplication is exact and runs as a
+    hash aggregate with map-side combining."""
+    return captures.select("capture_id", *cols).dropDuplicates()
 
 
 def host_fetch_health(captures: DataFrame) -> DataFrame:

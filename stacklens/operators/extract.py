@@ -119,7 +119,7 @@ def normalize_headers(captures: DataFrame) -> DataFrame:
     return (
         successful(captures)
         .select("capture_id", F.explode(header_map(F.col("headers"))).alias("name", "value"))
-        .dropDuplicates(["capture_id", "name"])
+        .dropDuplicates()
     )
 
 
