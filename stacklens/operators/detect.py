@@ -74,6 +74,17 @@ def detect_vector(captures: DataFrame, rules: DataFrame, vector: str) -> DataFra
     )
 
 
+def detections(captures: DataFrame, rules: DataFrame) -> DataFrame:
+    """(capture_id, domain, technology, vector, ordinal): every default firing.
+
+    The long form of the stacks, one row per capture and fired rule, for
+    loading into a detections table or joining with other crawl data.
+    """
+    return fired(captures, rules).select("capture_id", "domain", F.explode("fired").alias("f")).select(
+        "capture_id", "domain", "f.technology", "f.vector", "f.ordinal"
+    )
+
+
 def stack_tech_pairs(stacked: DataFrame, keep: Sequence[str] = ("capture_id", "domain")) -> DataFrame:
     """One row per (capture, technology) of a stacks frame."""
     return stacked.select(*keep, F.explode("technologies").alias("technology"))

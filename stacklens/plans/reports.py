@@ -123,6 +123,10 @@ def technology_stacks(spark: SparkSession, d: str) -> DataFrame:
     return detect.technology_stacks(_captures(spark, d), _rules(spark, d))
 
 
+def detections(spark: SparkSession, d: str) -> DataFrame:
+    return detect.detections(_captures(spark, d), _rules(spark, d))
+
+
 def detect_headers(spark: SparkSession, d: str) -> DataFrame:
     return detect.detect_vector(_captures(spark, d), _rules(spark, d), "header")
 

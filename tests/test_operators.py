@@ -277,3 +277,16 @@ def test_catalog_lint_finds_overlap_and_duplicates(make_rules):
 
 def test_tables_folder_is_taken_from_environment(data_dir):
     assert os.path.isdir(os.path.join(data_dir, "sf0.001"))
+
+
+def test_detections_are_the_long_form_of_the_stacks(spark, sf001, rules):
+    from stacklens.sources import read_captures
+
+    caps = read_captures(spark, sf001)
+    long_form = defaultdict(list)
+    for r in detect.detections(caps, rules).collect():
+        long_form[r.capture_id].append((r.ordinal, r.technology))
+    stacks = {r.capture_id: list(r.technologies) for r in detect.technology_stacks(caps, rules).collect()}
+    for cid, techs in stacks.items():
+        names = [t for _, t in sorted(long_form.get(cid, []))]
+        assert list(dict.fromkeys(names)) == techs
