@@ -68,6 +68,8 @@ def test_stack_properties(spark, rules, make_captures, pages):
 def test_detection_plan_scans_bodies_once_with_pushed_filters(spark, sf001, rules):
     from stacklens.sources import read_captures
 
+    # Frames cached by other tests would replace the plan under inspection.
+    spark.catalog.clearCache()
     df = detect.technology_stacks(read_captures(spark, sf001), rules)
     plan = df._jdf.queryExecution().executedPlan().toString()
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
