@@ -46,6 +46,10 @@ def spread(df: DataFrame) -> DataFrame:
         return df
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
+        # Hashing on capture_id puts the copies of a capture in one partition,
+        # so the later copy removal needs no second shuffle.
+        if "capture_id" in df.columns:
+            return df.repartition(parallelism, "capture_id")
         return df.repartition(parallelism)
     return df
 
