@@ -155,8 +155,8 @@ def strict_stack(rules, domain, feats, attr_values):
 
 def stack(rules, domain, feats):
     hmap, links, divs, scripts, gen = feats
-    dom = (domain or "").lower()
-    internal = [u for u in links if u.startswith("/") or u.startswith("./") or dom in u]
+    internal = [u for u in links
+                if u.startswith("/") or u.startswith("./") or (domain is not None and domain.lower() in u)]
     out = []
     for r in rules:
         needle, vec = r["needle"], r["vector"]
