@@ -1,6 +1,5 @@
 """One positive page per rule, property tests on generated pages, and plan shape."""
 
-import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
