@@ -290,3 +290,22 @@ def test_detections_are_the_long_form_of_the_stacks(spark, sf001, rules):
     for cid, techs in stacks.items():
         names = [t for _, t in sorted(long_form.get(cid, []))]
         assert list(dict.fromkeys(names)) == techs
+
+
+def test_jsonl_export_round_trips(spark, sf001, rules, tmp_path):
+    from stacklens.sources import read_captures
+
+    caps = read_captures(spark, sf001)
+    stacks = {r.capture_id: (r.domain, list(r.technologies)) for r in detect.technology_stacks(caps, rules).collect()}
+    lines = {r.capture_id: r.line for r in detect.stacks_jsonl(detect.technology_stacks(caps, rules)).collect()}
+    assert {c: (json.loads(v)["domain"], json.loads(v)["technologies"]) for c, v in lines.items()} == stacks
+    assert all(list(json.loads(v)) == ["domain", "technologies"] and ", " not in v for v in lines.values())
+    out = str(tmp_path / "job")
+    jobs.detect_stacks_job(spark, os.path.join(sf001, "crawl_captures.parquet"),
+                           os.path.join(sf001, "signature_rules.parquet"), out)
+    written = sorted(json.loads(r.value)["domain"] for r in spark.read.text(os.path.join(out, "jsonl")).collect())
+    assert written == sorted(d for d, _ in stacks.values())
+    jobs.detect_stacks_job(spark, os.path.join(sf001, "crawl_captures.parquet"),
+                           os.path.join(sf001, "signature_rules.parquet"), out)
+    again = sorted(r.value for r in spark.read.text(os.path.join(out, "jsonl")).collect())
+    assert again == sorted(lines.values())
