@@ -118,7 +118,12 @@ def learned_stack_classifier(captures: DataFrame, rules: DataFrame, resolved: Da
     tokens = evidence_tokens(captures, rules).checkpoint()
     model = fit(training_pairs(tokens, resolved))
     builtin = sorted({r.technology for r in cat.load_rules(rules)})
-    labelled = {r["technology"] for r in resolved.select("technology").distinct().collect()}
+    # Only catalogue names can come back, so the collected list is bounded.
+    catalogue = captures.sparkSession.createDataFrame([(t,) for t in builtin], "technology string")
+    labelled = {
+        r["technology"]
+        for r in resolved.join(F.broadcast(catalogue), "technology", "left_semi").select("technology").distinct().collect()
+    }
     techs = [t for t in builtin if t in labelled]
     candidates = F.array(*[F.lit(t) for t in techs]) if techs else F.array().cast("array<string>")
     rows = tokens.select(

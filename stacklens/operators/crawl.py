@@ -290,6 +290,18 @@ def quarantine_reasons(captures: DataFrame) -> DataFrame:
     return checks.select("capture_id", "c.reason", "c.n_rows")
 
 
+def quarantined_rows(captures: DataFrame) -> DataFrame:
+    """Stored rows that fail a capture check, with the array of their reasons.
+
+    Every check except copy detection is a test of the row itself, so this is
+    a narrow filter: no shuffle of page bodies.
+    """
+    flagged = captures.withColumns(
+        {"no_headers": F.col("headers").isNull(), "no_body": F.col("body").isNull()}
+    ).withColumn("reasons", _row_issues())
+    return flagged.where(F.size("reasons") > 0).drop("no_headers", "no_body")
+
+
 def clean_captures(captures: DataFrame) -> DataFrame:
     """One row per capture id whose row passes every check (copies collapsed)."""
     flagged = captures.withColumns(

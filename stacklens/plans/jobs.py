@@ -181,10 +181,7 @@ def quarantine_captures_job(spark: SparkSession, captures: DataFrame, out_dir: s
     reasons = crawl.quarantine_reasons(captures)
     reasons.write.mode("overwrite").parquet(os.path.join(out_dir, "reasons"))
     stored = spark.read.parquet(os.path.join(out_dir, "reasons"))
-    bad_ids = stored.where(F.col("reason") != "duplicate_copy").select("capture_id").distinct()
-    captures.join(bad_ids, "capture_id", "left_semi").write.mode("overwrite").parquet(
-        os.path.join(out_dir, "quarantined")
-    )
+    crawl.quarantined_rows(captures).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantined"))
     crawl.clean_captures(captures).write.mode("overwrite").parquet(os.path.join(out_dir, "clean"))
     return stored
 

@@ -309,3 +309,19 @@ def test_jsonl_export_round_trips(spark, sf001, rules, tmp_path):
                            os.path.join(sf001, "signature_rules.parquet"), out)
     again = sorted(r.value for r in spark.read.text(os.path.join(out, "jsonl")).collect())
     assert again == sorted(lines.values())
+
+
+def test_quarantine_outputs_partition_the_captures(spark, data_dir, tmp_path):
+    from stacklens.sources import read_captures
+
+    caps = read_captures(spark, os.path.join(data_dir, "odd"))
+    reasons = jobs.quarantine_captures_job(spark, caps, str(tmp_path / "q"))
+    bad = {r.capture_id for r in reasons.collect() if r.reason != "duplicate_copy"}
+    quarantined = spark.read.parquet(str(tmp_path / "q" / "quarantined")).collect()
+    clean = spark.read.parquet(str(tmp_path / "q" / "clean")).collect()
+    assert {r.capture_id for r in quarantined} == bad
+    assert all(len(r.reasons) > 0 for r in quarantined)
+    clean_ids = [r.capture_id for r in clean]
+    assert len(clean_ids) == len(set(clean_ids))
+    all_ids = {r.capture_id for r in caps.select("capture_id").collect()}
+    assert set(clean_ids) | bad == all_ids and not set(clean_ids) & bad
