@@ -80,8 +80,9 @@ def html_tokens(body: Column) -> Column:
 def decode_entities(value: Column) -> Column:
     """Decode character references (``&#46;``, ``&amp;``) in an attribute value.
 
-    Only values holding ``&`` call the JVM's HTML4 unescaper; the result is
-    lower-cased again because a reference can name an upper-case letter.
+    Only values holding ``&`` call the JVM's HTML4 unescaper; ``&apos;``,
+    which HTML 5 added, is decoded first.  The result is lower-cased again
+    because a reference can name an upper-case letter.
     """
     return F.when(
         F.instr(value, "&") > 0,
@@ -90,7 +91,7 @@ def decode_entities(value: Column) -> Column:
                 "reflect",
                 F.lit("org.apache.commons.text.StringEscapeUtils"),
                 F.lit("unescapeHtml4"),
-                value,
+                F.replace(value, F.lit("&apos;"), F.lit("'")),
             )
         ),
     ).otherwise(value)

@@ -23,6 +23,7 @@ CASES = [
     (None, '<a data-href="/a.php" href=/b.cgi>x</a>', ["Perl/CGI"]),
     (None, "<a title=\"1>0\" href='/a.jsp'>x</a>", ["JSP"]),
     (None, '<a href="/a&#46;php">x</a>', ["PHP"]),
+    (None, '<a href="/it&apos;s&#x2E;asp">x</a>', ["Classic ASP"]),
     (None, '<link href="/a.php"><img src="/b.jsp">', []),
     (None, '<div id="x-YUI3-css-stamp"></div>', ["YUI3"]),
     (None, '<span id="yui3-css-stamp"></span>', []),
