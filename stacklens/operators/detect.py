@@ -30,8 +30,8 @@ def fired(
 ) -> DataFrame:
     """``keep`` columns plus ``fired``: the rules firing on each successful capture.
 
-    With ``dedupe`` exact copies are collapsed on ``capture_id``; streaming
-    callers turn it off and de-duplicate with their own bounded state.
+    With ``dedupe`` exact copies of a capture row collapse to one result row;
+    streaming callers turn it off and de-duplicate with their own bounded state.
     """
     compiled = cat.load_rules(rules, catalog=catalog)
     keep = list(dict.fromkeys([*keep, "domain"]))
@@ -85,11 +85,6 @@ def detections(captures: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def stack_tech_pairs(stacked: DataFrame, keep: Sequence[str] = ("capture_id", "domain")) -> DataFrame:
-    """One row per (capture, technology) of a stacks frame."""
-    return stacked.select(*keep, F.explode("technologies").alias("technology"))
-
-
 def stack_sizes(stacked: DataFrame) -> DataFrame:
     return stacked.select("capture_id", "domain", F.size("technologies").cast("bigint").alias("n"))
 
