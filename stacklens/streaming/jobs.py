@@ -79,13 +79,58 @@ def _upsert_sink(path: str):
     return write
 
 
+def _latest_compaction(spark: SparkSession, path: str) -> tuple[str, int] | None:
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_compact"))
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    done = sorted(
+        int(st.getPath().getName().split("=", 1)[1])
+        for st in fs.listStatus(root)
+        if st.getPath().getName().startswith("upto=")
+        and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+    )
+    if not done:
+        return None
+    return os.path.join(path, "_compact", f"upto={done[-1]:012d}"), done[-1]
+
+
 def read_upserts(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame:
-    """Current rows of an epoch-folder upsert table: each key at its latest epoch."""
+    """Current rows of an epoch-folder upsert table: each key at its latest epoch.
+
+    When the table has been compacted, the newest compacted state stands for
+    every epoch up to its own, and only later epoch folders are read (the
+    ``epoch`` partition filter prunes the rest).
+    """
     table = spark.read.parquet(path)
+    base = _latest_compaction(spark, path)
+    if base is not None:
+        base_path, upto = base
+        table = table.where(F.col("epoch") > upto).unionByName(
+            spark.read.parquet(base_path).withColumn("epoch", F.lit(upto).cast(table.schema["epoch"].dataType))
+        )
     latest = F.max_by(F.struct(*values), F.col("epoch"))
     return table.groupBy(*keys).agg(latest.alias("v")).select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])
 
 
+def compact_upserts(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> str | None:
+    """Write the table's current rows as a compacted base covering every epoch so far.
+
+    The base lives under ``_compact`` (ignored by Spark's file listing), is
+    written completely before it is used, and nothing is deleted, so a
+    stream may keep appending epochs while compaction runs.
+    """
+    epochs = spark.read.parquet(path).select(F.max("epoch")).first()[0]
+    if epochs is None:
+        return None
+    base = _latest_compaction(spark, path)
+    if base is not None and base[1] >= int(epochs):
+        return base[0]
+    target = os.path.join(path, "_compact", f"upto={int(epochs):012d}")
+    read_upserts(spark, path, keys, values).write.mode("overwrite").parquet(target)
+    return target
+
+
 def _run_update(agg: DataFrame, path: str, checkpoint_dir: str) -> None:
     query = (
         agg.writeStream.outputMode("update")

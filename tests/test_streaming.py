@@ -66,10 +66,17 @@ def test_streaming_aggregates_restart_equal_batch(spark, data_dir, arrivals, tmp
         "techs": lambda o, c: sj.hourly_technology_counts(spark, str(inbox), rules, o, c),
         "first": lambda o, c: sj.first_detections(spark, str(inbox), rules, o, c),
     }
-    for batch_files in (arrivals[:3], arrivals[3:]):
+    layouts = {
+        "outcomes": (["window_start", "outcome"], ["n_captures"]),
+        "techs": (["window_start", "technology"], ["n_captures"]),
+        "first": (["domain", "technology"], ["capture_id", "fetched_at"]),
+    }
+    for step, batch_files in enumerate((arrivals[:2], arrivals[2:4], arrivals[4:])):
         _feed(batch_files, inbox)
         for name, run in runs.items():
             run(str(tmp_path / name), str(tmp_path / f"ckpt-{name}"))
+            if step < 2:
+                sj.compact_upserts(spark, str(tmp_path / name), *layouts[name])
 
     caps = read_captures(spark, folder)
     outcome = F.coalesce(F.col("error"), F.col("status").cast("string"), F.lit("unknown"))
