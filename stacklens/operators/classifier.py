@@ -2,19 +2,23 @@
 
 Each successful capture is turned into a bag of evidence tokens (words of
 its scripts, announced server products, header names, generator words, div
-ids and link extensions).  One logistic regression is trained over all
-labelled (domain, technology) pairs by crossing every token with the
-technology name (plus a per-technology bias token), hashed into a fixed
-feature space.  Training and scoring are Spark ML jobs over DataFrames; the
-set of technologies comes from the labels and the catalogue and is bounded.
+ids and link extensions), hashed once into buckets with ``xxhash64``.  Every
+technology owns a block of buckets (bucket 0 is its bias), and one logistic
+regression over the labelled (domain, technology) pairs learns all blocks
+at once.  Scoring broadcasts the technologies x buckets weight matrix (size
+checked) to an Arrow-batched pandas UDF that sums each capture's buckets for
+all technologies in one gather, so no per-technology rows or strings are
+built for the captures.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +27,10 @@ from stacklens.operators import catalog as cat
 from stacklens.operators.extract import evidence
 from stacklens.storage import shared_dir
 
-NUM_FEATURES = 1 << 18
+# Hashed buckets per technology; the weight matrix broadcast for scoring is
+# technologies x buckets, checked against MAX_WEIGHT_BYTES.
+BUCKETS = 1 << 14
+MAX_WEIGHT_BYTES = 64 << 20
 
 
 def _words(text: Column, prefix: str) -> Column:
@@ -65,46 +72,105 @@ def evidence_tokens(captures: DataFrame, rules: DataFrame | None = None) -> Data
     return feats.select(*cols).dropDuplicates()
 
 
-def _crossed(tech: Column) -> Column:
-    return F.concat(
-        F.array(F.concat(F.lit("bias|"), tech)),
-        F.transform("tokens", lambda t: F.concat(tech, F.lit("|"), t)),
+def bucket_ids(tokens: Column) -> Column:
+    """Hashed feature buckets (1 .. BUCKETS-1) of a token array; 0 is the bias."""
+    return F.array_distinct(
+        F.transform(tokens, lambda t: (F.pmod(F.xxhash64(t), F.lit(BUCKETS - 1)) + 1).cast("int"))
     )
 
 
 def training_pairs(tokens: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Labelled pairs with the evidence of the domain's latest successful capture."""
+    """Labelled pairs with the buckets of the domain's latest successful capture."""
     latest = (
         tokens.withColumn("dkey", domain_key(F.col("domain")))
         .groupBy("dkey")
         .agg(F.max_by("capture_id", F.struct("fetched_at", "capture_id")).alias("capture_id"))
     )
-    per_domain = latest.join(tokens.select("capture_id", "tokens"), "capture_id")
+    per_domain = latest.join(tokens.select("capture_id", bucket_ids(F.col("tokens")).alias("buckets")), "capture_id")
     return resolved.join(per_domain, resolved["domain"] == per_domain["dkey"]).select(
         resolved["domain"],
         "technology",
         F.col("present").cast("double").alias("label"),
-        "tokens",
+        "buckets",
     )
 
 
-def fit(pairs: DataFrame, reg_param: float = 0.1, max_iter: int = 20) -> PipelineModel:
-    data = pairs.select("label", _crossed(F.col("technology")).alias("crossed"))
-    pipeline = Pipeline(
-        stages=[
-            HashingTF(inputCol="crossed", outputCol="features", numFeatures=NUM_FEATURES, binary=True),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter),
-        ]
-    )
-    return pipeline.fit(data)
+@dataclass
+class BlockModel:
+    """Per-technology weights over hashed buckets (bucket 0 is the bias)."""
+
+    technologies: list[str]
+    weights: np.ndarray
+    intercept: float
+
 
+def fit(pairs: DataFrame, technologies: list[str], reg_param: float = 0.1, max_iter: int = 50) -> BlockModel:
+    """One logistic regression in which every technology owns a block of buckets.
 
-def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add ``probability`` (of presence) to rows holding ``technology`` and ``tokens``."""
-    scored = model.transform(rows.withColumn("crossed", _crossed(F.col("technology"))))
-    return scored.withColumn("probability", vector_to_array("probability")[1]).drop(
-        "crossed", "features", "rawPrediction", "prediction"
+    A pair's features are its bias and token buckets inside its technology's
+    block, so the blocks act as separate per-technology models trained in a
+    single fit.  Vectors are built only for the labelled pairs.
+    """
+    if len(technologies) * BUCKETS * 4 > MAX_WEIGHT_BYTES:
+        raise ValueError("too many technologies for the weight matrix")
+    index = {t: i for i, t in enumerate(technologies)}
+    size = len(technologies) * BUCKETS
+
+    @F.udf(VectorUDT())
+    def features(tech, buckets):
+        base = index[tech] * BUCKETS
+        ids = sorted({base} | {base + int(b) for b in buckets})
+        return SparseVector(size, ids, [1.0] * len(ids))
+
+    data = pairs.where(F.col("technology").isin(technologies)).select(
+        "label", features("technology", "buckets").alias("features")
     )
+    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter)
+    model = lr.fit(data)
+    weights = model.coefficients.toArray().reshape(len(technologies), BUCKETS).astype(np.float32)
+    return BlockModel(list(technologies), weights, float(model.intercept))
+
+
+def pair_probability(model: BlockModel, pairs: DataFrame) -> DataFrame:
+    """Add ``probability`` to rows holding ``technology`` and ``buckets``."""
+    # Plain values only: broadcasts are unpickled without this package.
+    shared = pairs.sparkSession.sparkContext.broadcast((model.technologies, model.weights, model.intercept))
+
+    @F.pandas_udf("double")
+    def probability(techs: pd.Series, buckets: pd.Series) -> pd.Series:
+        names, weights, intercept = shared.value
+        index = {t: i for i, t in enumerate(names)}
+        out = []
+        for t, b in zip(techs, buckets):
+            row = weights[index[t]]
+            out.append(intercept + row[0] + float(row[np.asarray(b, dtype=np.int64)].sum()))
+        return pd.Series(1.0 / (1.0 + np.exp(-np.asarray(out, dtype=np.float64))))
+
+    return pairs.withColumn("probability", probability("technology", "buckets"))
+
+
+def score_captures(model: BlockModel, rows: DataFrame) -> DataFrame:
+    """(capture_id, domain, technology, probability) for every model technology
+    that a row's ``technologies`` (rule detections) does not already hold."""
+    shared = rows.sparkSession.sparkContext.broadcast((model.technologies, model.weights, model.intercept))
+
+    @F.pandas_udf("technology array<string>, probability array<double>")
+    def predict(buckets: pd.Series, detected: pd.Series) -> pd.DataFrame:
+        techs, weights, intercept = shared.value
+        names, probs = [], []
+        for b, det in zip(buckets, detected):
+            s = intercept + weights[:, 0] + weights[:, np.asarray(b, dtype=np.int64)].sum(axis=1)
+            p = 1.0 / (1.0 + np.exp(-s.astype(np.float64)))
+            seen = set(det)
+            keep = [i for i, t in enumerate(techs) if t not in seen]
+            names.append([techs[i] for i in keep])
+            probs.append([float(p[i]) for i in keep])
+        return pd.DataFrame({"technology": names, "probability": probs})
+
+    scored = rows.select("capture_id", "domain", predict(bucket_ids(F.col("tokens")), "technologies").alias("s"))
+    return scored.select(
+        "capture_id", "domain", F.explode(F.arrays_zip("s.technology", "s.probability")).alias("z")
+    ).select("capture_id", "domain", F.col("z.technology").alias("technology"), F.col("z.probability").alias("probability"))
 
 
 def learned_stack_classifier(captures: DataFrame, rules: DataFrame, resolved: DataFrame) -> DataFrame:
@@ -112,11 +178,12 @@ def learned_stack_classifier(captures: DataFrame, rules: DataFrame, resolved: Da
 
     Returns (capture_id, domain, technology, probability, predicted) where
     ``predicted`` is probability >= 0.5.  Technologies are the builtin ones
-    that appear in the labels (a bounded list, exploded per capture).
+    that appear in the labels (a bounded list).  Each capture's tokens are
+    hashed once and scored against every technology with one gather-sum over
+    the broadcast weight matrix.
     """
     shared_dir(captures.sparkSession)
     tokens = evidence_tokens(captures, rules).checkpoint()
-    model = fit(training_pairs(tokens, resolved))
     builtin = sorted({r.technology for r in cat.load_rules(rules)})
     # Only catalogue names can come back, so the collected list is bounded.
     catalogue = captures.sparkSession.createDataFrame([(t,) for t in builtin], "technology string")
@@ -125,14 +192,12 @@ def learned_stack_classifier(captures: DataFrame, rules: DataFrame, resolved: Da
         for r in resolved.join(F.broadcast(catalogue), "technology", "left_semi").select("technology").distinct().collect()
     }
     techs = [t for t in builtin if t in labelled]
-    candidates = F.array(*[F.lit(t) for t in techs]) if techs else F.array().cast("array<string>")
-    rows = tokens.select(
-        "capture_id",
-        "domain",
-        "tokens",
-        F.explode(F.filter(candidates, lambda t: ~F.array_contains("technologies", t))).alias("technology"),
-    )
-    out = score(model, rows)
+    if not techs:
+        return captures.sparkSession.createDataFrame(
+            [], "capture_id long, domain string, technology string, probability double, predicted boolean"
+        )
+    model = fit(training_pairs(tokens, resolved), techs)
+    out = score_captures(model, tokens)
     return out.select(
         "capture_id", "domain", "technology", "probability", (F.col("probability") >= 0.5).alias("predicted")
     )

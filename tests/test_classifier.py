@@ -15,8 +15,9 @@ def test_held_out_accuracy(spark, data_dir):
     tokens = classifier.evidence_tokens(caps).cache()
     pairs = classifier.training_pairs(tokens, resolved).cache()
     held_out = F.pmod(F.xxhash64("domain"), F.lit(5)) == 0
-    model = classifier.fit(pairs.where(~held_out))
-    test = classifier.score(model, pairs.where(held_out)).collect()
+    techs = sorted(r.technology for r in pairs.select("technology").distinct().collect())
+    model = classifier.fit(pairs.where(~held_out), techs)
+    test = classifier.pair_probability(model, pairs.where(held_out)).collect()
     assert len(test) > 50
     correct = sum((r.probability >= 0.5) == (r.label == 1.0) for r in test)
     positives = sum(r.label == 1.0 for r in test)
