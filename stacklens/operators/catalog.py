@@ -37,6 +37,18 @@ class Rule:
     weight: int | None = None
 
 
+def compilable_rules(rules: DataFrame, catalog: str | None = "builtin") -> list[Rule] | None:
+    """The catalogue's rules when small enough to compile, else None."""
+    try:
+        return load_rules(rules, catalog=catalog)
+    except TooManyRules:
+        return None
+
+
+class TooManyRules(ValueError):
+    """The catalogue is larger than the compiled projection accepts."""
+
+
 def load_rules(rules: DataFrame, catalog: str | None = "builtin", vector: str | None = None) -> list[Rule]:
     """Rules of one catalogue (all catalogues when ``catalog`` is None), by ordinal."""
     df = rules
@@ -51,9 +63,9 @@ def load_rules(rules: DataFrame, catalog: str | None = "builtin", vector: str |
         .collect()
     )
     if len(rows) > MAX_COMPILED_RULES:
-        raise ValueError(
+        raise TooManyRules(
             f"catalogue holds more than {MAX_COMPILED_RULES} rules; "
-            "score it with score_with_catalog instead of compiling it"
+            "match it with the evidence join instead of compiling it"
         )
     return [Rule(**r.asDict()) for r in rows]
 

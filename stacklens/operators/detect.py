@@ -33,10 +33,22 @@ def fired(
     With ``dedupe`` exact copies of a capture row collapse to one result row;
     streaming callers turn it off and de-duplicate with their own bounded state.
     """
-    compiled = cat.load_rules(rules, catalog=catalog)
+    compiled = cat.compilable_rules(rules, catalog=catalog)
     keep = list(dict.fromkeys([*keep, "domain"]))
     feats = cat.with_internal_links(evidence(captures, keep=keep))
-    out = feats.select(*keep, cat.fired_rules(compiled).alias("fired"))
+    if compiled is not None:
+        out = feats.select(*keep, cat.fired_rules(compiled).alias("fired"))
+    else:
+        # Too large to compile: match through the evidence join and regroup.
+        chosen = rules if catalog is None else rules.where(F.col("catalog") == catalog)
+        hits = (
+            rule_matches(feats, chosen)
+            .groupBy("capture_id")
+            .agg(F.array_sort(F.collect_set(F.struct("ordinal", "technology", "vector"))).alias("fired"))
+        )
+        out = feats.select(*keep).join(hits, "capture_id", "left").select(
+            *keep, F.coalesce("fired", F.array().cast(cat.FIRED_TYPE)).alias("fired")
+        )
     # Copies of a capture row are identical, so their result rows are too:
     # removing whole-row duplicates keeps a hash aggregate with map-side
     # combining (a key-only de-duplication would sort to pick first values).
@@ -260,20 +272,17 @@ def default_and_strict(captures: DataFrame, rules: DataFrame) -> DataFrame:
 
 # --- weighted scoring with any catalogue ------------------------------------------
 
-# Largest catalogue shipped to every task for the evidence join.
+# Largest catalogue shipped to every task for the evidence join; larger ones
+# are joined with a salted shuffle instead.
 MAX_BROADCAST_RULES = 100_000
+# Slices for the salted join: evidence rows pick one, rules are copied to all.
+JOIN_SALTS = 64
+# Largest number of distinct header fields looked up per capture.
+MAX_HEADER_FIELDS = 10_000
 
 
-def score_with_catalog(captures: DataFrame, rules: DataFrame) -> DataFrame:
-    """(capture_id, technology, confidence, n_rules) from a weighted catalogue.
-
-    Evidence items are exploded one per row and joined to the rules on
-    (vector, header field) with the substring test as the join condition.
-    The catalogue is broadcast after its size has been checked.  Confidence
-    is the sum of the weights (null = 100) of the distinct rules that fired
-    for a technology, capped at 100.
-    """
-    r = rules.select(
+def _rule_table(rules: DataFrame) -> DataFrame:
+    return rules.select(
         "ordinal",
         "vector",
         F.when(F.col("vector") == "header", F.col("field")).otherwise(F.lit("")).alias("slot"),
@@ -281,15 +290,26 @@ def score_with_catalog(captures: DataFrame, rules: DataFrame) -> DataFrame:
         "technology",
         F.coalesce(F.col("weight"), F.lit(100)).alias("weight"),
     ).where(F.col("vector").isin(*cat.VECTORS))
+
+
+def rule_matches(feats: DataFrame, rules: DataFrame) -> DataFrame:
+    """(capture_id, ordinal, technology, vector, weight) per rule firing on an evidence item.
+
+    Evidence items are exploded one per row and joined to the rules on
+    (vector, header field) with the substring test as the join condition.
+    A header rule sees the value of its field, or '' when the header is
+    missing.  Catalogues up to MAX_BROADCAST_RULES are broadcast (size
+    checked); larger ones go through a salted shuffle join, so the few join
+    keys do not send every script of the crawl to one task.
+    """
+    r = _rule_table(rules)
     n_rules = r.count()
-    if n_rules > MAX_BROADCAST_RULES:
-        raise ValueError(f"catalogue of {n_rules} rules exceeds the broadcast bound {MAX_BROADCAST_RULES}")
     fields = [
         row["slot"]
-        for row in r.where(F.col("vector") == "header").select("slot").distinct().collect()
+        for row in r.where(F.col("vector") == "header").select("slot").distinct().limit(MAX_HEADER_FIELDS + 1).collect()
     ]
-
-    feats = cat.with_internal_links(evidence(captures))
+    if len(fields) > MAX_HEADER_FIELDS:
+        raise ValueError(f"catalogue names more than {MAX_HEADER_FIELDS} header fields")
 
     def item(vector: str, slot: Column, value: Column) -> Column:
         return F.struct(F.lit(vector).alias("vector"), slot.alias("slot"), value.alias("item"))
@@ -313,13 +333,33 @@ def score_with_catalog(captures: DataFrame, rules: DataFrame) -> DataFrame:
         F.array(item("generator", empty, F.col("generator"))),
     )
     exploded = feats.select("capture_id", F.explode(items).alias("e")).select("capture_id", "e.*")
-    joined = exploded.join(
-        F.broadcast(r),
-        (exploded["vector"] == r["vector"])
-        & exploded["slot"].eqNullSafe(r["slot"])
-        & exploded["item"].contains(r["needle"]),
-    )
-    per_tech = joined.groupBy("capture_id", "technology").agg(
+    if n_rules <= MAX_BROADCAST_RULES:
+        right = F.broadcast(r)
+        on = (exploded["vector"] == right["vector"]) & exploded["slot"].eqNullSafe(right["slot"])
+        left = exploded
+    else:
+        left = exploded.withColumn("salt", F.pmod(F.xxhash64("capture_id", "item"), F.lit(JOIN_SALTS)))
+        right = r.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1))))
+        on = (
+            (left["vector"] == right["vector"])
+            & left["slot"].eqNullSafe(right["slot"])
+            & (left["salt"] == right["salt"])
+        )
+    joined = left.join(right, on & left["item"].contains(right["needle"]))
+    return joined.select(
+        left["capture_id"], right["ordinal"], right["technology"], right["vector"], right["weight"]
+    ).dropDuplicates(["capture_id", "ordinal"])
+
+
+def score_with_catalog(captures: DataFrame, rules: DataFrame) -> DataFrame:
+    """(capture_id, technology, confidence, n_rules) from a weighted catalogue.
+
+    Rules are matched with :func:`rule_matches`.  Confidence is the sum of
+    the weights (null = 100) of the distinct rules that fired for a
+    technology, capped at 100.
+    """
+    feats = cat.with_internal_links(evidence(captures))
+    per_tech = rule_matches(feats, rules).groupBy("capture_id", "technology").agg(
         F.collect_set(F.struct("ordinal", "weight")).alias("rules")
     )
     return per_tech.select(

@@ -325,3 +325,22 @@ def test_quarantine_outputs_partition_the_captures(spark, data_dir, tmp_path):
     assert len(clean_ids) == len(set(clean_ids))
     all_ids = {r.capture_id for r in caps.select("capture_id").collect()}
     assert set(clean_ids) | bad == all_ids and not set(clean_ids) & bad
+
+
+def test_large_catalogue_paths_agree(spark, sf001, rules, monkeypatch):
+    from stacklens.operators import catalog as cat
+    from stacklens.sources import read_captures
+
+    caps = read_captures(spark, sf001)
+    compiled = sorted((r.capture_id, r.domain, tuple(r.technologies))
+                      for r in detect.technology_stacks(caps, rules).collect())
+    scored = sorted(tuple(r) for r in detect.score_with_catalog(caps, rules).collect())
+    # Limits shrunk so the builtin catalogue takes the join path and the whole
+    # catalogue the salted join.
+    monkeypatch.setattr(cat, "MAX_COMPILED_RULES", 5)
+    monkeypatch.setattr(detect, "MAX_BROADCAST_RULES", 5)
+    joined = sorted((r.capture_id, r.domain, tuple(r.technologies))
+                    for r in detect.technology_stacks(caps, rules).collect())
+    salted = sorted(tuple(r) for r in detect.score_with_catalog(caps, rules).collect())
+    assert joined == compiled
+    assert salted == scored
