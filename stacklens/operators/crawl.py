@@ -114,8 +114,8 @@ def plan_fetch_batches(domain_list: DataFrame, batch_size: int = 1000, per_host:
 
     spark = domain_list.sparkSession
     shared_dir(spark)
-    parts = max(1, spark.sparkContext.defaultParallelism)
-    ordered = rows.repartitionByRange(parts, "host", "entry_id").sortWithinPartitions("host", "entry_id")
+    # The range count follows spark.sql.shuffle.partitions, sized for the data.
+    ordered = rows.repartitionByRange("host", "entry_id").sortWithinPartitions("host", "entry_id")
 
     def number_partition(batches):
         # Defined inline so executors receive it by value.
