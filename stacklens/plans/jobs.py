@@ -74,6 +74,11 @@ def detect_stacks(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def total_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the stacks, print ``Total technologies detected: N``, return the total row."""
+    return detect.total_detections(detect_stacks(spark, tables_dir))
+
+
 def export_stacks_jsonl(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the JSON lines of all stacks and return (capture_id, line) as written."""
     out = run_dir(spark, "export_stacks_jsonl")
