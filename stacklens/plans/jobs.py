@@ -211,7 +211,8 @@ def crawl_job(spark: SparkSession, domain_list: DataFrame, out_dir: str, transpo
 def resume_job(spark: SparkSession, domain_list: DataFrame, captures_path: str, transport=None, **fetch_options) -> int:
     """Fetch only the list rows without an attempt and append their captures."""
     stored = spark.read.schema(CAPTURES).parquet(captures_path)
-    todo = crawl.resume_crawl(domain_list, stored).join(domain_list, ["entry_id", "root_domain"])
+    attempted = stored.select("entry_id").where(F.col("entry_id").isNotNull())
+    todo = domain_list.join(attempted, "entry_id", "left_anti")
     fetched = fetch.fetch_pages(crawl.build_requests(todo), transport=transport, **fetch_options)
     return merge_captures_into(spark, captures_path, fetched)
 
