@@ -344,3 +344,33 @@ def test_large_catalogue_paths_agree(spark, sf001, rules, monkeypatch):
     salted = sorted(tuple(r) for r in detect.score_with_catalog(caps, rules).collect())
     assert joined == compiled
     assert salted == scored
+
+
+@pytest.mark.parametrize(
+    "domain, reason",
+    [
+        (None, "null"),
+        ("", "empty"),
+        (" shop.test", "whitespace"),
+        ("shop.test\t", "whitespace"),
+        ("https://shop.test/", "bad_char"),
+        ("shop.test/path", "bad_char"),
+        ("info@shop.test", "bad_char"),
+        ("localhost", "no_dot"),
+        ("a" * 250 + ".test", "too_long"),
+        ("Shop.TEST.", None),
+        ("xn--bcher-kva.test", None),
+        ("bäckerei.test", None),
+        ("192.0.2.10", None),
+        ("www.sub.shop.test", None),
+    ],
+)
+def test_validate_and_build_requests(spark, domain, reason):
+    dl = spark.createDataFrame([(1, domain, "l", None, T0)], DOMAIN_LIST)
+    v = crawl.validate_domains(dl).collect()[0]
+    assert (v.valid, v.reason) == (reason is None, reason)
+    req = crawl.build_requests(dl).collect()[0]
+    if reason is None:
+        assert (req.url, req.error) == (f"https://{domain}", None)
+    else:
+        assert (req.url, req.error) == (None, "invalid_domain")
