@@ -374,3 +374,27 @@ def test_validate_and_build_requests(spark, domain, reason):
         assert (req.url, req.error) == (f"https://{domain}", None)
     else:
         assert (req.url, req.error) == (None, "invalid_domain")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_crawl_list_laws_on_real_tables(spark, data_dir, scale):
+    from stacklens.sources import read_captures, read_domain_list
+
+    folder = os.path.join(data_dir, scale)
+    dl = read_domain_list(spark, folder)
+    valid = [r for r in crawl.validate_domains(dl).collect() if r.valid]
+    targets = crawl.distinct_crawl_targets(dl).collect()
+    assert sum(t.n_entries for t in targets) == len(valid)
+    assert all(list(t.lists) == sorted(set(t.lists)) for t in targets)
+
+    plan = {r.entry_id: r.batch for r in crawl.plan_fetch_batches(dl).collect()}
+    assert sorted(plan) == sorted(r.entry_id for r in valid)
+    hosts = {r.entry_id: r.root_domain.lower().removesuffix(".") for r in valid}
+    per_host = Counter(hosts.values())
+    n_batches = max(math.ceil(len(valid) / 1000), math.ceil(max(per_host.values()) / 2))
+    assert sorted(set(plan.values())) == list(range(n_batches))
+    assert max(Counter((b, hosts[e]) for e, b in plan.items()).values()) <= 2
+
+    caps = read_captures(spark, folder)
+    for r in crawl.host_fetch_health(caps).collect():
+        assert r.n_success + r.n_http_error + r.n_timeout + r.n_other_error <= r.n_attempts
