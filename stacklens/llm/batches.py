@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import sys
+from collections.abc import Callable, Iterable, Iterator
+from types import ModuleType
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,3 +25,15 @@ def parts(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int =
             held += size
         if start < len(sizes):
             yield batch.slice(start)
+
+
+def kept(key: str, make: Callable[[], object]) -> object:
+    """``make()``, or what it returned for the same key earlier in this process.
+
+    Spark runs many tasks in one Python worker; a slow object with caches is
+    built once there.  A worker keeps one object, so memory stays bounded.
+    """
+    held = sys.modules.setdefault("stacklens_worker", ModuleType("stacklens_worker")).__dict__
+    if held.get("key") != key:
+        held.update(key=key, value=make())
+    return held["value"]

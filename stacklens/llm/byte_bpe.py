@@ -8,6 +8,7 @@ it is) the same vocabulary gives the same merges, and ids equal ranks.
 from __future__ import annotations
 
 import base64
+import hashlib
 import struct
 from collections.abc import Iterator
 
@@ -15,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from stacklens.llm.batches import parts
+from stacklens.llm.batches import kept, parts
 from stacklens.llm.pieces import PieceEncoder, visible
 from stacklens.llm.storage import texts
 
@@ -86,9 +87,10 @@ def encode_documents(docs: DataFrame, tokens: list[bytes]) -> DataFrame:
     Other columns of ``docs`` are ignored, repeated rows give repeated results.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokens)
+    version = hashlib.sha256(b"\0".join(tokens)).hexdigest()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = text_encoder(shared.value)
+        encode = kept(f"ranks {version}", lambda: text_encoder(shared.value))
         for part in parts(batches):
             ids = pa.array(encode(part["text"].to_pylist()), pa.binary())
             yield pa.RecordBatch.from_arrays([part["doc_id"], ids], ["doc_id", "ids"])

@@ -9,16 +9,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stacklens.llm import byte_bpe, sharding, token_counts, token_files
+from stacklens.llm import byte_bpe, language, sharding, token_counts, token_files, toxicity
 from stacklens.llm.storage import read_table
 from stacklens.storage import run_dir
 
 #: Training jobs read the corpus in this many shards.
 SHARDS = [f"shard-{n:03d}" for n in range(64)]
 
+#: Documents that score at least this are toxic.
+TOXIC_SCORE = 0.7
+
 
 def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -57,3 +60,33 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds a context of 2048 tokens."""
     return token_counts.count_tokens(read_table(spark, folder, "documents"), _tokenizer_json("word_bpe_49k.json"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, by a model trained on three quarters of the labelled ones."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    model = language.fit(docs.filter(~held_out))
+    return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.SpanModel:
+    """The span model trained on two thirds of the labelled documents."""
+    labels = read_table(spark, folder, "labels").filter(~_toxicity_held_out()).select("doc_id", "toxic")
+    return toxicity.fit(read_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+
+
+def _toxicity_held_out() -> Column:
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic each document is, and the spans that make it so."""
+    scored = toxicity.score_documents(read_table(spark, folder, "documents"), toxicity_model(spark, folder))
+    return scored.select(
+        "doc_id",
+        _toxicity_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+        "spans",
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 
@@ -9,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from stacklens.llm.batches import parts
+from stacklens.llm.batches import kept, parts
 from stacklens.llm.pieces import visible
 from stacklens.llm.storage import texts
 
@@ -97,8 +98,10 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, limit: int = 2048) -> Dat
     tokenizer.  Other columns of ``docs`` are ignored.
     """
 
+    version = hashlib.sha256(tokenizer_json.encode()).hexdigest()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = TokenCounter(tokenizer_json)
+        count = kept(f"counts {version}", lambda: TokenCounter(tokenizer_json))
         for part in parts(batches):
             tokens = pa.array(map(count, part["text"].to_pylist()), pa.int64())
             size = pc.cast(pc.binary_length(part["text"]), pa.int64())

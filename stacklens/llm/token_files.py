@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stacklens.llm.batches import parts
+from stacklens.llm.batches import kept, parts
 from stacklens.llm.pieces import PieceEncoder, visible
 from stacklens.llm.storage import texts
 
@@ -56,11 +56,12 @@ def train_dictionary(docs: DataFrame, tokenizer_json: str, sample_docs: int = 50
     """
     import zstandard
 
+    version = hashlib.sha256(tokenizer_json.encode()).hexdigest()
     every = max(1, docs.count() // sample_docs)
     chosen = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = text_encoder(tokenizer_json)
+        encode = kept(f"ids {version}", lambda: text_encoder(tokenizer_json))
         for part in parts(batches):
             yield pa.RecordBatch.from_arrays([pa.array([ids[: 2 * size] for ids in encode(part["text"].to_pylist())], pa.binary())], ["ids"])
 
@@ -88,11 +89,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     name = hashlib.sha256(trained).hexdigest()
     spark.createDataFrame([(name, bytearray(trained))], "name string, content binary").write.parquet(f"{path}/dictionary")
     end = struct.pack("<I", end_id)
+    version = hashlib.sha256(tokenizer_json.encode()).hexdigest()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard
 
-        encode = text_encoder(tokenizer_json)
+        encode = kept(f"ids {version}", lambda: text_encoder(tokenizer_json))
         compress = zstandard.ZstdCompressor(level=3, dict_data=_dictionary(trained)).compress
         for number, part in enumerate(parts(batches, limit=block_bytes)):
             ids = [x + end for x in encode(part["text"].to_pylist())]
