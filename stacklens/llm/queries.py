@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stacklens.llm import byte_bpe, language, sharding, token_counts, token_files, toxicity
+from stacklens.llm import byte_bpe, decontamination, exact_dedup, language, near_duplicates, sharding, token_counts, token_files, toxicity
 from stacklens.llm.storage import read_table
 from stacklens.storage import run_dir
 
@@ -90,3 +90,18 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
         "spans",
     )
+
+
+def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document the copy of its text that stays."""
+    return exact_dedup.exact_duplicates(read_table(spark, folder, "documents"))
+
+
+def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark passages, a row for each document and item."""
+    return decontamination.benchmark_overlaps(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return near_duplicates.near_duplicates(read_table(spark, folder, "documents"))
