@@ -161,8 +161,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     ``width``-word shingles is at least ``percent`` / 100; a component is named
     after its smallest id.  A text of fewer words is one shingle.  Null texts
     and texts without words have an empty set and are linked with nothing.
-    Other columns than ``doc_id`` and ``text`` are ignored.
+    Rows without a ``doc_id`` are left out; other columns than it and ``text`` are ignored.
     """
+    docs = docs.filter("doc_id is not null")
     sets, common = _describe(docs, width)
     shared = _shared_words(docs, common, width, percent)
     equal = sets.filter("n > 0").groupBy("data").agg(F.min("doc_id").alias("a"), F.count("*").alias("copies")).filter("copies > 1")

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stacklens.llm import byte_bpe, decontamination, exact_dedup, language, near_duplicates, sharding, token_counts, token_files, toxicity
+from stacklens.llm import byte_bpe, decontamination, exact_dedup, language, near_duplicates, personal_data, sharding, token_counts, token_files, toxicity
 from stacklens.llm.storage import read_table
 from stacklens.storage import run_dir
 
@@ -105,3 +105,19 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return near_duplicates.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data and disclosing terms of each document, by place."""
+    kinds = F.array(*map(F.lit, personal_data.KINDS))
+    found = personal_data.find_spans(read_table(spark, folder, "documents"))
+    base = F.filter("spans", lambda s: s["kind"] < 4)
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
+
+    counts = [
+        F.size(F.filter("spans", lambda s, n=n: s["kind"] == n)).cast("bigint").alias(f"n_{kind}")
+        for n, kind in enumerate(personal_data.KINDS[:4])
+    ]
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed("spans").alias("spans"))

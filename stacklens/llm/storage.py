@@ -36,3 +36,12 @@ def broadcast_up_to(df: DataFrame, max_rows: int) -> DataFrame:
     """
     small = df.limit(max_rows + 1).count() <= max_rows
     return F.broadcast(df) if small else df.hint("merge")
+
+
+def without(docs: DataFrame, ids: DataFrame, job: str) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is not in ``ids``.
+
+    Ids are written first and broadcast up to a bound, so texts stay where
+    they are unless very many documents go.
+    """
+    return docs.join(broadcast_up_to(written(ids.select("doc_id").distinct(), job), 2_000_000), "doc_id", "left_anti").select(docs.columns)
