@@ -30,6 +30,8 @@ PATTERNS = (
     r"[0-9](?:[\x20-]?[0-9])++",
     r"\+[0-9][\x20().0-9-]+[0-9]",
 )
+#: Characters kept on either side of a match.
+_AROUND = 160
 _NOT_WORD = r"[^\p{L}\p{N}]+"
 
 
@@ -44,7 +46,7 @@ def _split_at(table: DataFrame, patterns: list[Column]) -> DataFrame:
     by_kind = cut.select("doc_id", F.posexplode("cut").alias("kind", "cut")).filter(F.size("cut.value") > 0)
     rows = by_kind.select("doc_id", "kind", F.posexplode(F.arrays_zip("cut.value", "cut.gap")).alias("n", "at")).select(
         "doc_id", "kind", "n", F.col("at.value").alias("value"), F.length("at.gap").alias("gap"),
-        F.right("at.gap", F.lit(160)).alias("before"), F.left("at.gap", F.lit(160)).alias("after"),
+        F.right("at.gap", F.lit(_AROUND)).alias("before"), F.left("at.gap", F.lit(_AROUND)).alias("after"),
     )
     order = Window.partitionBy("doc_id", "kind").orderBy("n")
     length = F.coalesce(F.length("value"), F.lit(0))
@@ -80,8 +82,10 @@ def _corpus_terms(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def disclosing_terms(docs: DataFrame, found: DataFrame, near: int, contexts: int) -> DataFrame:
     """Terms seen within ``near`` words of a value in ``contexts`` different surroundings: term, disclosure."""
-    before = F.slice(F.reverse(F.slice(F.split("before", _NOT_WORD), 2, 160)), 1, near)
-    after = F.slice(F.reverse(F.slice(F.reverse(F.split("after", _NOT_WORD)), 2, 160)), 1, near)
+    before, after = (F.filter(F.split(side, _NOT_WORD), lambda w: w != "") for side in ("before", "after"))
+    whole = [F.when(F.length(side) < _AROUND, 1).otherwise(2) for side in ("before", "after")]  # the outermost word may be cut
+    before = F.slice(F.reverse(F.slice(before, whole[0], _AROUND)), 1, near)
+    after = F.slice(F.reverse(F.slice(F.reverse(after), whole[1], _AROUND)), 1, near)
     around = found.select("doc_id", "value", F.transform(F.concat(before, after), F.lower).alias("terms"))
     beside = around.select("doc_id", "value", F.hash("terms").alias("context"), F.explode("terms").alias("term"))
     beside = beside.filter(F.col("term").rlike(r"\p{L}.*\p{L}.*\p{L}"))

@@ -50,7 +50,7 @@ class PieceEncoder:
     ``max_chars`` characters, so memory stays bounded for any vocabulary.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], max_chars: int = 30_000_000):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], max_chars: int = 12_000_000):
         self._encode, self._max_chars = encode, max_chars
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._pieces: dict[str, bytes] = {}

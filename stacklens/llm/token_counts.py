@@ -31,7 +31,7 @@ class TokenCounter:
     ``batch_chars`` characters.  The cache is emptied beyond ``max_words``.
     """
 
-    def __init__(self, tokenizer_json: str, batch_chars: int = 100_000, max_words: int = 1_000_000):
+    def __init__(self, tokenizer_json: str, batch_chars: int = 100_000, max_words: int = 500_000):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)

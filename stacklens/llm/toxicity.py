@@ -94,7 +94,7 @@ def _word_labels(features: np.ndarray, document: np.ndarray, toxic: np.ndarray)
     return found & toxic
 
 
-def fit(labelled: DataFrame, toxic_docs: int = 600, clean_docs: int = 1800, steps: int = 30) -> SpanModel:
+def fit(labelled: DataFrame, toxic_docs: int = 500, clean_docs: int = 1500, steps: int = 30) -> SpanModel:
     """Train on the columns ``text`` and ``toxic`` (0 or 1) of about that many documents.
 
     The rows are drawn evenly by a hash of ``doc_id``.  Without toxic
@@ -105,16 +105,22 @@ def fit(labelled: DataFrame, toxic_docs: int = 600, clean_docs: int = 1800, step
     every = F.when(F.col("toxic") == 1, max(1, sizes.get(1, 0) // toxic_docs)).otherwise(max(1, sizes.get(0, 0) // clean_docs))
     rows = labelled.filter(F.pmod(F.xxhash64("doc_id"), every) == 0).select("text", "toxic").collect()
     model = SpanModel(np.zeros((len(_BEGINNINGS) + 2, _BUCKETS), np.float32), -6.0, 0.0)
-    words = Words(pa.array([r.text for r in rows], pa.string()), LETTERS_AND_DIGITS)
-    if not len(words.first) or not sizes.get(1):
+    column = pa.record_batch([pa.array([r.text for r in rows], pa.string())], ["text"])
+    found, sizes_of = [np.zeros((len(model.weights), 0), np.int32)], [np.zeros(0, np.int64)]
+    for part in parts([column], limit=1 << 18):
+        words = Words(part["text"], LETTERS_AND_DIGITS)
+        found.append(_features(words))
+        sizes_of.append(np.diff(words.bounds))
+    features, counts = np.concatenate(found, axis=1), np.concatenate(sizes_of)
+    if not features.shape[1] or not sizes.get(1):
         return model
-    features = _features(words)
-    document = np.repeat(np.arange(len(rows)), np.diff(words.bounds))
+    bounds = np.concatenate([[0], np.cumsum(counts)])
+    document = np.repeat(np.arange(len(rows)), counts)
     label = _word_labels(features, document, np.array([r.toxic == 1 for r in rows]))
-    neighbours = (label[1:] & label[:-1] & (_chains(words.bounds)[0][1:] > 0)).sum()
+    neighbours = (label[1:] & label[:-1] & (_chains(bounds)[0][1:] > 0)).sum()
     squares, bias_square, pair_square = np.full_like(model.weights, 1e-3), 1e-3, 1.0
     for _ in range(steps):  # gradient: observed minus expected counts, with a step size for each weight
-        expected, pairs = model.marginals(features, words.bounds)
+        expected, pairs = model.marginals(features, bounds)
         miss = label - expected
         for table, square, index in zip(model.weights, squares, features, strict=True):
             pull = np.bincount(index, miss, _BUCKETS) - 0.02 * table
