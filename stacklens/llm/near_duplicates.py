@@ -9,7 +9,7 @@ Which part is free as long as both sides choose alike: the words with the
 rarest shingles are taken, so that passages many documents share bring no
 candidates together.
 
-Candidates are compared on their whole texts.  Only components are asked for,
+Candidates are compared by a sketch of single bits and then on their whole texts.  Only components are asked for,
 so pairs that are already connected are not compared: each document first meets
 one document per shared word, and in the end all remaining pairs.
 """
@@ -32,6 +32,8 @@ from stacklens.llm.words import BETWEEN_SPACES, Words, mix
 #: Cells that count shingles over the corpus; only the order of words in a sketch depends on them.
 _CELLS = 1 << 18
 _SLICES = 16
+#: Bits of the sketch that candidates are compared by before their texts.
+_BITS = 2048
 
 
 def shingle_sets(column: pa.Array, width: int) -> list[np.ndarray]:
@@ -84,6 +86,16 @@ def _fingerprint(shingles: np.ndarray) -> bytes:
     return mixed.sum(dtype=np.uint64).tobytes() + np.bitwise_xor.reduce(mixed).tobytes()
 
 
+def _parity_bits(shingles: np.ndarray) -> bytes:
+    """A sketch of one bit a cell: whether an odd number of shingles falls there.
+
+    A shingle in only one of two sets flips one bit, so sketches never differ
+    in more bits than the sets in shingles.
+    """
+    cells = (shingles >> np.uint64(8)) & np.uint64(_BITS - 1)
+    return np.packbits(np.bincount(cells.astype(np.int64), minlength=_BITS) & 1).tobytes()
+
+
 def _batch(**columns: pa.Array) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
@@ -97,16 +109,17 @@ def _describe(docs: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
             sets = shingle_sets(part["text"], width)
             cells += np.bincount((np.concatenate(sets) % np.uint64(_CELLS)).astype(np.int64), minlength=_CELLS)
             sizes = pa.array(map(len, sets), pa.int64())
-            yield _batch(doc_id=part["doc_id"], n=sizes, data=pa.array(map(_fingerprint, sets), pa.binary()))
+            prints, bits = (pa.array(map(make, sets), pa.binary()) for make in (_fingerprint, _parity_bits))
+            yield _batch(doc_id=part["doc_id"], n=sizes, data=prints, bits=bits)
         for number, counts in enumerate(np.split(cells, _SLICES)):  # rows without a document hold the counts
-            yield _batch(doc_id=pa.array([None], pa.int64()), n=pa.array([number]), data=pa.array([counts.tobytes()], pa.binary()))
+            yield _batch(doc_id=pa.array([None], pa.int64()), n=pa.array([number]), data=pa.array([counts.tobytes()], pa.binary()), bits=pa.nulls(1, pa.binary()))
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
         total = sum(np.frombuffer(data, np.int64) for data in rows["data"])
         return pd.DataFrame({"n": [rows["n"].iloc[0]], "data": [total.tobytes()]})
 
-    found = written(texts(docs).mapInArrow(run, "doc_id bigint, n bigint, data binary"), "near_duplicates")
-    counts = found.filter("doc_id is null")
+    found = written(texts(docs).mapInArrow(run, "doc_id bigint, n bigint, data binary, bits binary"), "near_duplicates")
+    counts = found.filter("doc_id is null").select("n", "data")
     some = counts.groupBy("n", (F.rand(1) * 1000).cast("int")).applyInPandas(add, "n bigint, data binary")
     total = some.groupBy("n").applyInPandas(add, "n bigint, data binary").orderBy("n").collect()
     cells = np.concatenate([np.frombuffer(r.data, np.int64) for r in total]) if total else np.zeros(_CELLS, np.int64)
@@ -138,7 +151,22 @@ def _shared_words(docs: DataFrame, common: np.ndarray, width: int, percent: int)
     return written(shared.filter("leader < last").drop("last"), "near_duplicates")
 
 
-def _similar(pairs: DataFrame, stored: DataFrame, width: int, percent: int) -> DataFrame:
+def _close(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that may be similar by the sizes and parity bits of their sets."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts(batches, "bits_a", 1 << 20):
+            x, y = (np.frombuffer(b"".join(part[side].to_pylist()), np.uint64).reshape(len(part), -1) for side in ("bits_a", "bits_b"))
+            sizes = part["n_a"].to_numpy() + part["n_b"].to_numpy()
+            near = np.bitwise_count(x ^ y).sum(1, dtype=np.int64) * (100 + percent) <= (100 - percent) * sizes
+            yield part.select(["a", "b"]).filter(pa.array(near))
+
+    a, b = (sets.select(F.col("doc_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("bits").alias(f"bits_{x}")) for x in "ab")
+    sized = pairs.join(a, "a").join(b, "b").filter(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+    return written(sized.mapInArrow(run, "a bigint, b bigint"), "near_duplicates")
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, stored: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose whole texts are similar enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,7 +177,7 @@ def _similar(pairs: DataFrame, stored: DataFrame, width: int, percent: int) -> D
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    with_texts = pairs.join(stored.toDF("a", "text_a"), "a").join(stored.toDF("b", "text_b"), "b")
+    with_texts = _close(pairs, sets, percent).join(stored.toDF("a", "text_a"), "a").join(stored.toDF("b", "text_b"), "b")
     return written(with_texts.select("a", "b", "text_a", "text_b").mapInArrow(run, "a bigint, b bigint"), "near_duplicates")
 
 
@@ -172,10 +200,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     ids = written(shared.select("doc_id").distinct(), "near_duplicates")
     stored = written(texts(docs).join(broadcast_up_to(ids, 1_000_000), "doc_id", "left_semi"), "near_duplicates")
     first = shared.filter("doc_id != leader").groupBy("doc_id").agg(F.min("leader").alias("a")).select("a", F.col("doc_id").alias("b"))
-    roots = components(links.union(_similar(first, stored, width, percent)))
+    roots = components(links.union(_similar(first, sets, stored, width, percent)))
     for partners in (_leaders, _strays):
-        pairs = written(partners(_rooted(shared, roots)), "near_duplicates")
-        roots = components(roots.select("root", "id").union(_similar(pairs, stored, width, percent)))
+        found = _similar(partners(_rooted(shared, roots)), sets, stored, width, percent)
+        if not found.isEmpty():
+            roots = components(roots.select("root", "id").union(found))
     return sets.join(roots, sets["doc_id"] == roots["id"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("root", "doc_id").alias("component_id")
     )

@@ -94,7 +94,7 @@ def _word_labels(features: np.ndarray, document: np.ndarray, toxic: np.ndarray)
     return found & toxic
 
 
-def fit(labelled: DataFrame, toxic_docs: int = 500, clean_docs: int = 1500, steps: int = 30) -> SpanModel:
+def fit(labelled: DataFrame, toxic_docs: int = 400, clean_docs: int = 1200, steps: int = 30) -> SpanModel:
     """Train on the columns ``text`` and ``toxic`` (0 or 1) of about that many documents.
 
     The rows are drawn evenly by a hash of ``doc_id``.  Without toxic
