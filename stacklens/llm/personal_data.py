@@ -47,7 +47,7 @@ def _split_at(table: DataFrame, patterns: list[Column]) -> DataFrame:
     rows = by_kind.select("doc_id", "kind", F.posexplode(F.arrays_zip("cut.value", "cut.gap")).alias("n", "at")).select(
         "doc_id", "kind", "n", F.col("at.value").alias("value"), F.length("at.gap").alias("gap"),
         F.right("at.gap", F.lit(_AROUND)).alias("before"), F.left("at.gap", F.lit(_AROUND)).alias("after"),
-    )
+    ) 
     order = Window.partitionBy("doc_id", "kind").orderBy("n")
     length = F.coalesce(F.length("value"), F.lit(0))
     return (

@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from stacklens.llm import (
     byte_bpe, components, decontamination, exact_dedup, language, near_duplicates, personal_data, sharding, token_counts, token_files,
     toxicity,
-)
+) 
 
 SCHEMA = "doc_id bigint, text string, lang string, ids string, key string, score int, slot string"
 ODD = [
     None, "", " ", "\n\n", "a", "One two  three\tfour.\n\nFive's 1234 é ß 中文 <|endoftext|>", "x" * 60_000, "word " * 20_000,
     "same text here", "same text here", "!?", "\x1cA\x85B　C", "1.2.3.4.5.6.7.8 a@b.c_d@e.f +", "7" * 3_000, "a.b@" * 500,
-]
+] 
 
 
 @pytest.fixture(scope="module")
