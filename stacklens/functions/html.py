@@ -77,13 +77,24 @@ def html_tokens(body: Column) -> Column:
     return F.transform(lowered, parse)
 
 
+#: HTML 5 names of ASCII characters, which the JVM's HTML 4 table lacks.
+_ASCII_NAMES = {
+    "apos": "'", "period": ".", "sol": "/", "colon": ":", "quest": "?", "equals": "=", "num": "#", "lowbar": "_", "commat": "@",
+    "percnt": "%", "plus": "+", "excl": "!", "semi": ";", "comma": ",", "lpar": "(", "rpar": ")", "ast": "*", "dollar": "$",
+}
+
+
 def decode_entities(value: Column) -> Column:
     """Decode character references (``&#46;``, ``&amp;``) in an attribute value.
 
-    Only values holding ``&`` call the JVM's HTML4 unescaper; ``&apos;``,
-    which HTML 5 added, is decoded first.  The result is lower-cased again
-    because a reference can name an upper-case letter.
+    Only values holding ``&`` call the JVM's HTML4 unescaper; ASCII names that
+    HTML 5 added are decoded first, and a numeric reference may lack its
+    semicolon.  The result is lower-cased again because a reference can name
+    an upper-case letter.
     """
+    ended = F.regexp_replace(value, r"&#(x[0-9a-f]++|[0-9]++)(?!;)", "&#$1;")
+    for name, character in _ASCII_NAMES.items():
+        ended = F.replace(ended, F.lit(f"&{name};"), F.lit(character))
     return F.when(
         F.instr(value, "&") > 0,
         F.lower(
@@ -91,7 +102,7 @@ def decode_entities(value: Column) -> Column:
                 "reflect",
                 F.lit("org.apache.commons.text.StringEscapeUtils"),
                 F.lit("unescapeHtml4"),
-                F.replace(value, F.lit("&apos;"), F.lit("'")),
+                ended,
             )
         ),
     ).otherwise(value)
@@ -146,7 +157,7 @@ def script_attr_values(tokens: Column) -> Column:
     return F.transform(
         _of_kind(tokens, "script"),
         lambda t: F.transform(
-            F.slice(t["values"], 2, 1 << 20),
+            F.slice(t["values"], 2, F.size(t["values"])),
             decode_entities,
         ),
     )
@@ -166,9 +177,10 @@ def generator(tokens: Column) -> Column:
 def visible_text(body: Column) -> Column:
     """Body text with comments, scripts, raw-text elements and tags removed."""
     raw_text = "|".join(("script",) + RAW_TEXT_ELEMENTS)
-    no_blocks = F.regexp_replace(
+    # One pass from left to right: what looks like markup inside a quoted
+    # attribute value is part of its tag.
+    return F.regexp_replace(
         F.coalesce(body, F.lit("")),
-        rf"(?is)<!--.*?(?:-->|\z)|<({raw_text})(?:[\s/]{ATTRS})?>.*?(?:</\1[^>]*>|\z)",
+        rf"(?is)<!--.*?(?:-->|\z)|<({raw_text})(?:[\s/]{ATTRS})?>.*?(?:</\1[^>]*>|\z)|</?[a-z!?/]{ATTRS}(?:>|\z)",
         " ",
     )
-    return F.regexp_replace(no_blocks, rf"(?is)</?[a-z!?/]{ATTRS}(?:>|\z)", " ")

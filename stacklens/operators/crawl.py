@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stacklens.functions.keys import domain_key, is_success, outcome
@@ -214,9 +214,7 @@ def crawl_retry_candidates(captures: DataFrame) -> DataFrame:
         )
     )
     last = F.col("last")
-    retry = last["error"].isin(*RETRYABLE_ERRORS) | (
-        last["error"].isNull() & last["status"].isin(*RETRYABLE_STATUSES)
-    )
+    retry = F.coalesce(last["error"].isin(*RETRYABLE_ERRORS), F.lit(False)) | last["status"].isin(*RETRYABLE_STATUSES)
     return per_domain.where(retry).select(
         "domain",
         last["capture_id"].alias("last_capture_id"),
@@ -291,15 +289,21 @@ def quarantine_reasons(captures: DataFrame) -> DataFrame:
 
 
 def quarantined_rows(captures: DataFrame) -> DataFrame:
-    """Stored rows that fail a capture check, with the array of their reasons.
+    """Stored rows that fail a check, and every copy after the first, with the array of their reasons.
 
-    Every check except copy detection is a test of the row itself, so this is
-    a narrow filter: no shuffle of page bodies.
+    Rows whose id occurs once are filtered where they are; only rows with a
+    repeated id are numbered, which needs them together.
     """
-    flagged = captures.withColumns(
-        {"no_headers": F.col("headers").isNull(), "no_body": F.col("body").isNull()}
-    ).withColumn("reasons", _row_issues())
-    return flagged.where(F.size("reasons") > 0).drop("no_headers", "no_body")
+    repeated = captures.groupBy("capture_id").count().where("count > 1").select("capture_id")
+    order = Window.partitionBy("capture_id").orderBy(F.lit(1))
+    copies = captures.join(repeated, "capture_id", "left_semi").withColumn("copy", F.row_number().over(order))
+    once = captures.join(repeated, "capture_id", "left_anti").withColumn("copy", F.lit(1))
+    flagged = (
+        once.unionByName(copies)
+        .withColumns({"no_headers": F.col("headers").isNull(), "no_body": F.col("body").isNull()})
+        .withColumn("reasons", F.array_compact(F.concat(_row_issues(), F.array(F.when(F.col("copy") > 1, "duplicate_copy")))))
+    )
+    return flagged.where(F.size("reasons") > 0).select(*captures.columns, "reasons")
 
 
 def clean_captures(captures: DataFrame) -> DataFrame:

@@ -30,10 +30,21 @@ def successful(captures: DataFrame) -> DataFrame:
     return captures.where(is_success(F.col("status"), F.col("error")))
 
 
+def once_per_capture(captures: DataFrame) -> DataFrame:
+    """``captures`` with exact copies collapsed by ``capture_id``.
+
+    Repeated ids are found from the id column alone.  Only rows with such an
+    id are brought together; all others, nearly the whole crawl, stay put.
+    """
+    repeated = captures.groupBy("capture_id").count().where("count > 1").select("capture_id")
+    first = captures.join(repeated, "capture_id", "left_semi").dropDuplicates(["capture_id"])
+    return captures.join(repeated, "capture_id", "left_anti").unionByName(first)
+
+
 def keep_successful(captures: DataFrame) -> DataFrame:
     """One row per distinct successful capture with its stored columns."""
     cols = ["capture_id", "entry_id", "domain", "url", "fetched_at", "status", "headers", "body"]
-    return successful(captures).select(*cols).dropDuplicates(["capture_id"])
+    return once_per_capture(successful(captures).select(*cols)).select(*cols)
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -115,7 +126,7 @@ def header_features(captures: DataFrame) -> DataFrame:
 
 def extract_features(captures: DataFrame) -> DataFrame:
     """One row of evidence per distinct successful capture."""
-    return evidence(captures).dropDuplicates(["capture_id"])
+    return evidence(once_per_capture(successful(captures)))
 
 
 def normalize_headers(captures: DataFrame) -> DataFrame:
@@ -135,28 +146,20 @@ def _positions(df: DataFrame, array_col: str, out: str, keep: Sequence[str] = ("
 
 
 def extract_links(captures: DataFrame) -> DataFrame:
-    feats = evidence(captures)
-    return _positions(feats, "links", "link").dropDuplicates(["capture_id", "pos"])
+    return _positions(evidence(once_per_capture(successful(captures))), "links", "link")
 
 
 def internal_links(captures: DataFrame) -> DataFrame:
-    feats = evidence(captures)
-    rows = _positions(feats, "links", "link", keep=("capture_id", "domain"))
-    return (
-        rows.where(internal(F.col("link"), F.col("domain")))
-        .select("capture_id", "pos", "domain", "link")
-        .dropDuplicates(["capture_id", "pos"])
-    )
+    rows = _positions(evidence(once_per_capture(successful(captures))), "links", "link", keep=("capture_id", "domain"))
+    return rows.where(internal(F.col("link"), F.col("domain"))).select("capture_id", "pos", "domain", "link")
 
 
 def extract_div_ids(captures: DataFrame) -> DataFrame:
-    feats = evidence(captures)
-    return _positions(feats, "div_ids", "div_id").dropDuplicates(["capture_id", "pos"])
+    return _positions(evidence(once_per_capture(successful(captures))), "div_ids", "div_id")
 
 
 def extract_scripts(captures: DataFrame) -> DataFrame:
-    feats = evidence(captures)
-    return _positions(feats, "scripts", "script").dropDuplicates(["capture_id", "pos"])
+    return _positions(evidence(once_per_capture(successful(captures))), "scripts", "script")
 
 
 def extract_generator(captures: DataFrame) -> DataFrame:
@@ -165,12 +168,8 @@ def extract_generator(captures: DataFrame) -> DataFrame:
 
 def script_sources(captures: DataFrame) -> DataFrame:
     """(capture_id, pos, src): the src of each script element that has one."""
-    feats = evidence(captures, extras=("script_srcs",))
-    return (
-        _positions(feats, "script_srcs", "src")
-        .where(F.col("src").isNotNull())
-        .dropDuplicates(["capture_id", "pos"])
-    )
+    feats = evidence(once_per_capture(successful(captures)), extras=("script_srcs",))
+    return _positions(feats, "script_srcs", "src").where(F.col("src").isNotNull())
 
 
 def script_sources_with_domain(captures: DataFrame) -> DataFrame:

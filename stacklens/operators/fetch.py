@@ -68,12 +68,10 @@ class HttpTransport:
     """GET over HTTPS with the standard library; follows redirects.
 
     Repeated response headers are kept apart and in wire order.  Bodies are
-    read up to ``max_body_bytes`` and decoded with the declared charset,
-    UTF-8 by default.
+    read whole and decoded with the declared charset, UTF-8 by default.
     """
 
-    def __init__(self, max_body_bytes: int = 2_000_000, user_agent: str = "stacklens/1.0", proxy: str | None = None):
-        self.max_body_bytes = max_body_bytes
+    def __init__(self, user_agent: str = "stacklens/1.0", proxy: str | None = None):
         self.user_agent = user_agent
         self.proxy = proxy
 
@@ -84,7 +82,7 @@ class HttpTransport:
         return urllib.request.build_opener(*handlers)
 
     def _response(self, resp, status: int) -> Response:
-        raw = resp.read(self.max_body_bytes)
+        raw = resp.read()
         charset = resp.headers.get_content_charset() or "utf-8"
         try:
             body = raw.decode(charset, errors="replace")

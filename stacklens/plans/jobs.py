@@ -2,7 +2,7 @@
 
 Each job reads its inputs with declared schemas, writes its outputs under a
 folder it is given (by default a fresh folder under the shared checkpoint
-directory, see :mod:`stacklens.plans.storage`) and returns the written result
+directory, see :mod:`stacklens.storage`) and returns the written result
 read back, so a caller never recomputes the expensive part.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stacklens import sources as src
 from stacklens.operators import crawl, detect, fetch, history
-from stacklens.plans.storage import run_dir
+from stacklens.storage import run_dir
 from stacklens.schemas import CAPTURES
 
 # --- files on shared storage -----------------------------------------------------------

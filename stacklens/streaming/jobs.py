@@ -1,17 +1,19 @@
 """Structured Streaming over a folder of arriving capture files.
 
 All streams read Parquet files with the declared captures schema, a bounded
-number of files per micro-batch, and keep their progress in a checkpoint, so
+amount of data per micro-batch, and keep their progress in a checkpoint, so
 a stopped query resumes where it left off without losing or repeating rows.
 
 * Stacks are appended to a Parquet file sink (exactly-once through the sink's
-  commit log); re-delivered copies are dropped by a de-duplication on
-  ``capture_id`` whose state is bounded by a watermark on ``ingested_at``.
+  commit log); re-delivered copies are dropped by ``capture_id``, however late
+  they come.
 * Aggregates run in update mode and are upserted per micro-batch into a table
   of epoch folders (re-running an epoch overwrites its own folder); the
-  current value of a key is the one in its latest epoch.  Late rows are
-  admitted up to the configured lateness, larger than any lateness the
-  crawler produces.
+  current value of a key is the one in its latest epoch.
+
+Files may arrive in any order: no stream has a time limit, so no row is ever
+too late.  The price is state for every capture id, which belongs in the
+RocksDB state store on large crawls.
 """
 
 from __future__ import annotations
@@ -23,16 +25,16 @@ from pyspark.sql import functions as F
 
 from stacklens.functions.keys import domain_key, outcome
 from stacklens.operators import detect
-from stacklens.plans.storage import run_dir
+from stacklens.storage import run_dir
 from stacklens.schemas import CAPTURES
 
-# Copies of a row and late rows are expected within this time.
-DEFAULT_LATENESS = "30 days"
+# Input of one micro-batch; a larger file is a batch of its own.
+BATCH_BYTES = 8 << 30
 
 
-def capture_stream(spark: SparkSession, captures_path: str, max_files_per_trigger: int = 1) -> DataFrame:
+def capture_stream(spark: SparkSession, captures_path: str, max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
     """Stream the files of a captures folder (a single file is streamed as one)."""
-    reader = spark.readStream.schema(CAPTURES).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(CAPTURES).option("maxBytesPerTrigger", max_bytes_per_trigger)
     fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(captures_path)
     fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(fs_path) and fs.getFileStatus(fs_path).isFile():
@@ -54,13 +56,12 @@ def incremental_stacks(
     rules: DataFrame,
     out_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int = 1,
-    lateness: str = DEFAULT_LATENESS,
+    max_bytes_per_trigger: int = BATCH_BYTES,
 ) -> None:
     """Process every capture file not yet processed and append its stacks."""
-    stream = capture_stream(spark, captures_dir, max_files_per_trigger)
-    stacked = detect.stacks(stream, rules, keep=("capture_id", "domain", "ingested_at"), dedupe=False)
-    unique = stacked.withWatermark("ingested_at", lateness).dropDuplicatesWithinWatermark(["capture_id"])
+    stream = capture_stream(spark, captures_dir, max_bytes_per_trigger)
+    stacked = detect.stacks(stream, rules, keep=("capture_id", "domain"), dedupe=False)
+    unique = stacked.dropDuplicates(["capture_id"])
     query = (
         unique.select("capture_id", "domain", "technologies")
         .writeStream.format("parquet")
@@ -144,14 +145,13 @@ def _run_update(agg: DataFrame, path: str, checkpoint_dir: str) -> None:
 
 def hourly_fetch_outcomes(
     spark: SparkSession, captures_dir: str, out_dir: str, checkpoint_dir: str,
-    max_files_per_trigger: int = 1, lateness: str = DEFAULT_LATENESS,
+    max_bytes_per_trigger: int = BATCH_BYTES,
 ) -> None:
     """Attempts per UTC hour of fetch time and outcome, copies counted once."""
     rows = (
-        capture_stream(spark, captures_dir, max_files_per_trigger)
+        capture_stream(spark, captures_dir, max_bytes_per_trigger)
         .select("capture_id", "fetched_at", outcome(F.col("status"), F.col("error")).alias("outcome"))
-        .withWatermark("fetched_at", lateness)
-        .dropDuplicates(["capture_id", "fetched_at"])
+        .dropDuplicates(["capture_id"])
     )
     agg = rows.groupBy(F.window("fetched_at", "1 hour"), "outcome").agg(F.count(F.lit(1)).alias("n_captures"))
     _run_update(agg.select(F.col("window.start").alias("window_start"), "outcome", "n_captures"), out_dir, checkpoint_dir)
@@ -159,14 +159,13 @@ def hourly_fetch_outcomes(
 
 def hourly_technology_counts(
     spark: SparkSession, captures_dir: str, rules: DataFrame, out_dir: str, checkpoint_dir: str,
-    max_files_per_trigger: int = 1, lateness: str = DEFAULT_LATENESS,
+    max_bytes_per_trigger: int = BATCH_BYTES,
 ) -> None:
     """Successful captures per UTC hour of fetch time and detected technology."""
-    stream = capture_stream(spark, captures_dir, max_files_per_trigger)
+    stream = capture_stream(spark, captures_dir, max_bytes_per_trigger)
     stacked = (
         detect.stacks(stream, rules, keep=("capture_id", "domain", "fetched_at"), dedupe=False)
-        .withWatermark("fetched_at", lateness)
-        .dropDuplicates(["capture_id", "fetched_at"])
+        .dropDuplicates(["capture_id"])
     )
     agg = (
         stacked.select("fetched_at", F.explode("technologies").alias("technology"))
@@ -180,14 +179,14 @@ def hourly_technology_counts(
 
 def first_detections(
     spark: SparkSession, captures_dir: str, rules: DataFrame, out_dir: str, checkpoint_dir: str,
-    max_files_per_trigger: int = 1,
+    max_bytes_per_trigger: int = BATCH_BYTES,
 ) -> None:
     """First capture (least fetched_at, then capture id) per domain key and technology.
 
     The per-key minimum is kept in streaming state across batches; a late row
     with an earlier fetch time replaces the earlier answer, copies change nothing.
     """
-    stream = capture_stream(spark, captures_dir, max_files_per_trigger)
+    stream = capture_stream(spark, captures_dir, max_bytes_per_trigger)
     stacked = detect.stacks(stream, rules, keep=("capture_id", "domain", "fetched_at"), dedupe=False)
     agg = (
         stacked.select(

@@ -3,6 +3,7 @@
 import pytest
 
 from conftest import capture_row
+from stacklens.operators import extract
 from stacklens.operators.detect import technology_stacks
 
 # (headers, body, expected stack in output order)
@@ -61,3 +62,16 @@ def edge_stacks(spark, rules):
 @pytest.mark.parametrize("case", range(1, len(CASES) + 1))
 def test_edge_case(edge_stacks, case):
     assert edge_stacks[case] == CASES[case - 1][2]
+
+
+def test_markup_inside_quoted_values_hides_no_text(make_captures):
+    words = "word " * 100
+    pages = [f'<p title="use <script> here">{words}</p>', f"<p title='a <!-- b'>{words}</p>"]
+    rows = [capture_row(i, page) for i, page in enumerate(pages)]
+    assert extract.render_candidates(make_captures(rows)).count() == 0
+
+
+def test_references_without_semicolon_and_html5_names_are_decoded(make_captures):
+    page = '<a href="/a&period;php">x</a><a href="&sol;b&#46php">y</a>'
+    found = extract.extract_links(make_captures([capture_row(1, page)])).collect()
+    assert [r.link for r in sorted(found, key=lambda r: r.pos)] == ["/a.php", "/b.php"]

@@ -63,3 +63,23 @@ def test_fetch_outcomes_with_fake_transport(spark, rules):
     assert stacks[by_entry[0]] == ["Cloudflare", "jQuery"]
     assert stacks[by_entry[2]] == ["Nginx"]
     assert len(stacks) == 3
+
+
+def test_http_transport_keeps_whole_bodies(monkeypatch):
+    from stacklens.operators.fetch import HttpTransport
+
+    import email.message
+    import io
+
+    class Reply(io.BytesIO):
+        status, headers = 200, email.message.Message()
+
+        def geturl(self):
+            return "https://big.test/"
+
+    class Opener:
+        def open(self, request, timeout):
+            return Reply(b"x" * 3_000_000)
+
+    monkeypatch.setattr(HttpTransport, "_opener", lambda self: Opener())
+    assert len(HttpTransport()("https://big.test", 1.0).body) == 3_000_000

@@ -319,7 +319,10 @@ def test_quarantine_outputs_partition_the_captures(spark, data_dir, tmp_path):
     bad = {r.capture_id for r in reasons.collect() if r.reason != "duplicate_copy"}
     quarantined = spark.read.parquet(str(tmp_path / "q" / "quarantined")).collect()
     clean = spark.read.parquet(str(tmp_path / "q" / "clean")).collect()
-    assert {r.capture_id for r in quarantined} == bad
+    copies = {(r.capture_id, r.n_rows) for r in reasons.collect() if r.reason == "duplicate_copy"}
+    aside = Counter(r.capture_id for r in quarantined if "duplicate_copy" in r.reasons)
+    assert copies and set(aside.items()) == copies
+    assert {r.capture_id for r in quarantined if r.reasons != ["duplicate_copy"]} == bad
     assert all(len(r.reasons) > 0 for r in quarantined)
     clean_ids = [r.capture_id for r in clean]
     assert len(clean_ids) == len(set(clean_ids))

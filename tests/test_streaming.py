@@ -16,10 +16,10 @@ from stacklens.streaming import jobs as sj
 
 @pytest.fixture(scope="module")
 def arrivals(data_dir, tmp_path_factory):
-    """The sf0.01 captures cut into five files in ingestion order, the last
+    """The sf0.01 captures cut into five files, newest rows first, the last
     one re-delivering copies of rows that arrived earlier."""
     src = os.path.join(data_dir, "sf0.01", "crawl_captures.parquet")
-    table = pq.read_table(src).sort_by("ingested_at")
+    table = pq.read_table(src).sort_by([("ingested_at", "descending")])
     staged = tmp_path_factory.mktemp("staged")
     n = table.num_rows
     cuts = [0, n // 4, n // 2, 3 * n // 4, n]
