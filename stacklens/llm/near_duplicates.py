@@ -9,19 +9,21 @@ Which part is free as long as both sides choose alike: the words with the
 rarest shingles are taken, so that passages many documents share bring no
 candidates together.
 
-Candidates are compared by a sketch of single bits and then on their whole texts.  Only components are asked for,
-so pairs that are already connected are not compared: each document first meets
-one document per shared word, and in the end all remaining pairs.
+Candidates are compared by a sketch of single bits and then on their whole
+texts.  Only components are asked for, so pairs that are already connected are
+not compared: each document first meets one document per shared word, and in
+the end all remaining pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stacklens.llm.batches import parts
@@ -86,14 +88,14 @@ def _fingerprint(shingles: np.ndarray) -> bytes:
     return mixed.sum(dtype=np.uint64).tobytes() + np.bitwise_xor.reduce(mixed).tobytes()
 
 
-def _parity_bits(shingles: np.ndarray) -> bytes:
+def _parity_bits(shingles: np.ndarray) -> np.ndarray:
     """A sketch of one bit a cell: whether an odd number of shingles falls there.
 
     A shingle in only one of two sets flips one bit, so sketches never differ
     in more bits than the sets in shingles.
     """
     cells = (shingles >> np.uint64(8)) & np.uint64(_BITS - 1)
-    return np.packbits(np.bincount(cells.astype(np.int64), minlength=_BITS) & 1).tobytes()
+    return np.packbits(np.bincount(cells.astype(np.int64), minlength=_BITS) & 1).view(np.int64)
 
 
 def _batch(**columns: pa.Array) -> pa.RecordBatch:
@@ -109,16 +111,16 @@ def _describe(docs: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
             sets = shingle_sets(part["text"], width)
             cells += np.bincount((np.concatenate(sets) % np.uint64(_CELLS)).astype(np.int64), minlength=_CELLS)
             sizes = pa.array(map(len, sets), pa.int64())
-            prints, bits = (pa.array(map(make, sets), pa.binary()) for make in (_fingerprint, _parity_bits))
+            prints, bits = pa.array(map(_fingerprint, sets), pa.binary()), pa.array(map(_parity_bits, sets), pa.list_(pa.int64()))
             yield _batch(doc_id=part["doc_id"], n=sizes, data=prints, bits=bits)
         for number, counts in enumerate(np.split(cells, _SLICES)):  # rows without a document hold the counts
-            yield _batch(doc_id=pa.array([None], pa.int64()), n=pa.array([number]), data=pa.array([counts.tobytes()], pa.binary()), bits=pa.nulls(1, pa.binary()))
+            yield _batch(doc_id=pa.array([None], pa.int64()), n=pa.array([number]), data=pa.array([counts.tobytes()], pa.binary()), bits=pa.nulls(1, pa.list_(pa.int64())))
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
         total = sum(np.frombuffer(data, np.int64) for data in rows["data"])
         return pd.DataFrame({"n": [rows["n"].iloc[0]], "data": [total.tobytes()]})
 
-    found = written(texts(docs).mapInArrow(run, "doc_id bigint, n bigint, data binary, bits binary"), "near_duplicates")
+    found = written(texts(docs).mapInArrow(run, "doc_id bigint, n bigint, data binary, bits array<bigint>"), "near_duplicates")
     counts = found.filter("doc_id is null").select("n", "data")
     some = counts.groupBy("n", (F.rand(1) * 1000).cast("int")).applyInPandas(add, "n bigint, data binary")
     total = some.groupBy("n").applyInPandas(add, "n bigint, data binary").orderBy("n").collect()
@@ -151,19 +153,18 @@ def _shared_words(docs: DataFrame, common: np.ndarray, width: int, percent: int)
     return written(shared.filter("leader < last").drop("last"), "near_duplicates")
 
 
-def _close(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) that may be similar by the sizes and parity bits of their sets."""
+def _may_link(a: str, b: str, words: int, percent: int) -> Column:
+    """Whether the sizes and parity bits of two sets leave room for a link."""
+    n_a, n_b = F.col(f"{a}.n"), F.col(f"{b}.n")
+    differ = sum(F.bit_count(F.get(f"{a}.bits", F.lit(i)).bitwiseXOR(F.get(f"{b}.bits", F.lit(i)))) for i in range(words))
+    return (F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * percent) & (differ * (100 + percent) <= (n_a + n_b) * (100 - percent))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts(batches, "bits_a", 1 << 20):
-            x, y = (np.frombuffer(b"".join(part[side].to_pylist()), np.uint64).reshape(len(part), -1) for side in ("bits_a", "bits_b"))
-            sizes = part["n_a"].to_numpy() + part["n_b"].to_numpy()
-            near = np.bitwise_count(x ^ y).sum(1, dtype=np.int64) * (100 + percent) <= (100 - percent) * sizes
-            yield part.select(["a", "b"]).filter(pa.array(near))
 
-    a, b = (sets.select(F.col("doc_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("bits").alias(f"bits_{x}")) for x in "ab")
-    sized = pairs.join(a, "a").join(b, "b").filter(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-    return written(sized.mapInArrow(run, "a bigint, b bigint"), "near_duplicates")
+def _close(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that may be similar by the sizes and parity bits of their sets."""
+    a, b = (sets.select(F.col("doc_id").alias(x), F.struct("n", "bits").alias(f"set_{x}")) for x in "ab")
+    near = pairs.join(a, "a").join(b, "b").filter(_may_link("set_a", "set_b", _BITS // 64, percent))
+    return written(near.select("a", "b"), "near_duplicates")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, stored: DataFrame, width: int, percent: int) -> DataFrame:
@@ -201,7 +202,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     stored = written(texts(docs).join(broadcast_up_to(ids, 1_000_000), "doc_id", "left_semi"), "near_duplicates")
     first = shared.filter("doc_id != leader").groupBy("doc_id").agg(F.min("leader").alias("a")).select("a", F.col("doc_id").alias("b"))
     roots = components(links.union(_similar(first, sets, stored, width, percent)))
-    for partners in (_leaders, _strays):
+    for partners in (_leaders, partial(_strays, sets=sets, percent=percent)):
         found = _similar(partners(_rooted(shared, roots)), sets, stored, width, percent)
         if not found.isEmpty():
             roots = components(roots.select("root", "id").union(found))
@@ -222,15 +223,23 @@ def _leaders(rooted: DataFrame) -> DataFrame:
     return apart.select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
 
 
-def _strays(rooted: DataFrame) -> DataFrame:
-    """All pairs with a common key in different components.
+def _strays(rooted: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs with a common key in different components that may be similar.
 
     The members of the component that has most of a key's documents are never
-    paired with each other, so a large group costs no more than its strays.
+    paired with each other.  Texts that differ from a large group by a little
+    too much share keys with all of it, so the join itself compares sizes and
+    parity bits, folded to a quarter, and such pairs never become rows.
     """
     counts = rooted.groupBy("key", "root").count()
     main = counts.groupBy("key").agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("roots"))
-    split = rooted.join(main.filter("roots > 1").drop("roots"), "key")
-    strays = split.filter("root != main").select("key", F.col("doc_id").alias("stray"), F.col("root").alias("stray_root"))
-    pairs = split.join(strays, "key").filter("root != stray_root")
+    words = _BITS // 64 // 4
+    folded = F.array(*[reduce(Column.bitwiseXOR, [F.get("bits", F.lit(i + words * j)) for j in range(4)]) for i in range(words)])
+    small = sets.select("doc_id", F.struct("n", folded.alias("bits")).alias("set"))
+    split = rooted.join(main.filter("roots > 1").drop("roots"), "key").join(small, "doc_id")
+    strays = split.filter("root != main").select(
+        "key", F.col("doc_id").alias("stray"), F.col("root").alias("stray_root"), F.col("set").alias("stray_set")
+    )
+    apart = (F.col("root") != F.col("stray_root")) & _may_link("set", "stray_set", words, percent)
+    pairs = split.join(strays.withColumnRenamed("key", "stray_key"), (F.col("key") == F.col("stray_key")) & apart)
     return pairs.select(F.least("doc_id", "stray").alias("a"), F.greatest("doc_id", "stray").alias("b")).distinct()
