@@ -177,21 +177,18 @@ def learned_stack_classifier(captures: DataFrame, rules: DataFrame, resolved: Da
     """Score every successful capture for each technology its rules did not detect.
 
     Returns (capture_id, domain, technology, probability, predicted) where
-    ``predicted`` is probability >= 0.5.  Technologies are the builtin ones
-    that appear in the labels (a bounded list).  Each capture's tokens are
+    ``predicted`` is probability >= 0.5.  Every labelled technology is learned,
+    also those that no rule knows; more than the weight matrix can hold raise
+    an error.  Each capture's tokens are
     hashed once and scored against every technology with one gather-sum over
     the broadcast weight matrix.
     """
     shared_dir(captures.sparkSession)
     tokens = evidence_tokens(captures, rules).checkpoint()
-    builtin = sorted({r.technology for r in cat.load_rules(rules)})
-    # Only catalogue names can come back, so the collected list is bounded.
-    catalogue = captures.sparkSession.createDataFrame([(t,) for t in builtin], "technology string")
-    labelled = {
-        r["technology"]
-        for r in resolved.join(F.broadcast(catalogue), "technology", "left_semi").select("technology").distinct().collect()
-    }
-    techs = [t for t in builtin if t in labelled]
+    # One name more than fits is enough for ``fit`` to refuse.
+    most = MAX_WEIGHT_BYTES // (BUCKETS * 4) + 1
+    names = resolved.where("technology is not null").select("technology").distinct().limit(most)
+    techs = sorted(r["technology"] for r in names.collect())
     if not techs:
         return captures.sparkSession.createDataFrame(
             [], "capture_id long, domain string, technology string, probability double, predicted boolean"

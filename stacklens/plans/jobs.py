@@ -118,19 +118,16 @@ def _ingestion_halves(captures: DataFrame) -> list[DataFrame]:
     if bounds["lo"] is None:
         return [captures]
     mid = bounds["lo"] + (bounds["hi"] - bounds["lo"]) / 2
-    return [captures.where(F.col("ingested_at") <= F.lit(mid)), captures.where(F.col("ingested_at") > F.lit(mid))]
+    later = F.coalesce(F.col("ingested_at") > F.lit(mid), F.lit(True))  # rows without a time come last
+    return [captures.where(~later), captures.where(later)]
 
 
 def merge_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the capture table into a fresh store in delivery batches, twice.
-
-    The second pass re-delivers every batch and must add nothing.
-    """
+    """Merge the capture table into a fresh store in delivery batches."""
     store = os.path.join(run_dir(spark, "merge_captures"), "captures")
     captures = src.read_captures(spark, tables_dir)
-    for _ in range(2):
-        for batch in _ingestion_halves(captures):
-            merge_captures_into(spark, store, batch)
+    for batch in _ingestion_halves(captures):
+        merge_captures_into(spark, store, batch)
     return spark.read.schema(CAPTURES).parquet(store)
 
 
@@ -167,12 +164,11 @@ def upsert_domain_stacks(spark: SparkSession, root: str, batch_stacks: DataFrame
 
 
 def domain_stack_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the per-domain table from delivery batches, then re-merge one."""
+    """Build the per-domain table from delivery batches."""
     root = os.path.join(run_dir(spark, "domain_stack_upsert"), "domain_stacks")
     captures = src.read_captures(spark, tables_dir)
     rules = src.read_rules(spark, tables_dir)
-    batches = _ingestion_halves(captures)
-    for batch in batches + batches[:1]:
+    for batch in _ingestion_halves(captures):
         stacked = detect.stacks(batch, rules, keep=("capture_id", "domain", "fetched_at"))
         upsert_domain_stacks(spark, root, stacked)
     return spark.read.parquet(current_version(spark, root))

@@ -23,3 +23,14 @@ def test_held_out_accuracy(spark, data_dir):
     positives = sum(r.label == 1.0 for r in test)
     baseline = max(positives, len(test) - positives)
     assert correct > baseline
+
+
+def test_labels_without_a_rule_are_learned(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    caps, rules = read_captures(spark, folder), read_rules(spark, folder)
+    domains = [r.domain.lower().rstrip(".") for r in caps.where("error is null and status = 200 and domain is not null").limit(6).collect()]
+    # Labels made up for the test, for a technology that no rule names.
+    made_up = [(d, "Unlisted Builder", n % 2 == 0) for n, d in enumerate(sorted(set(domains)))]
+    resolved = spark.createDataFrame(made_up, "domain string, technology string, present boolean")
+    found = classifier.learned_stack_classifier(caps, rules, resolved)
+    assert {r.technology for r in found.select("technology").distinct().collect()} == {"Unlisted Builder"}

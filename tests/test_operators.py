@@ -14,6 +14,7 @@ from conftest import T0, capture_row
 from stacklens.operators import analytics, crawl, detect, extract, history, implies, labels, mining
 from stacklens.plans import jobs, reports
 from stacklens.schemas import DOMAIN_LIST, STACKS, TECH_IMPLIES, VERIFIED_STACKS
+from stacklens.sources import read_captures
 
 STACKS_AT = "capture_id long, domain string, fetched_at timestamp, technologies array<string>"
 
@@ -401,3 +402,9 @@ def test_crawl_list_laws_on_real_tables(spark, data_dir, scale):
     caps = read_captures(spark, folder)
     for r in crawl.host_fetch_health(caps).collect():
         assert r.n_success + r.n_http_error + r.n_timeout + r.n_other_error <= r.n_attempts
+
+
+def test_delivery_batches_keep_rows_without_a_time(spark, data_dir):
+    caps = read_captures(spark, os.path.join(data_dir, "sf0.001"))
+    some_null = caps.withColumn("ingested_at", F.when(F.col("capture_id") % 3 != 0, F.col("ingested_at")))
+    assert sum(b.count() for b in jobs._ingestion_halves(some_null)) == caps.count()
