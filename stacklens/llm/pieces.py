@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
-from itertools import chain
+from itertools import chain, islice
 
 import regex
 
@@ -42,6 +42,11 @@ def visible(data: bytes) -> str:
     return data.decode("latin-1").translate(_VISIBLE)
 
 
+def all_visible(matches: list[str]) -> list[str]:
+    """The bytes of every match in visible characters; byte 255, which UTF-8 never uses, keeps them apart."""
+    return visible(b"\xff".join(map(str.encode, matches))).split(visible(b"\xff")) if matches else []
+
+
 class PieceEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
 
@@ -68,11 +73,16 @@ class PieceEncoder:
         return [b"".join(map(known, pieces)) for pieces in cut]
 
     def _learn(self, pieces: list[str]) -> None:
+        """Encode new pieces; only matches that share a piece with others are kept for later ones."""
         split = list(map(self._split, map(_original, pieces)))
-        new = list(set(chain.from_iterable(split)).difference(self._matches))
-        self._matches.update(zip(new, self._encode(new), strict=True))
+        alone = [found[0] for found in split if len(found) == 1]
+        new = list(set(chain.from_iterable(found for found in split if len(found) > 1)).difference(self._matches))
+        encoded = iter(self._encode(alone + new))
+        whole = iter(list(islice(encoded, len(alone))))
+        self._matches.update(zip(new, encoded, strict=True))
         known = self._matches.__getitem__
-        self._pieces.update(zip(pieces, [b"".join(map(known, found)) for found in split], strict=True))
+        ids = [next(whole) if len(found) == 1 else b"".join(map(known, found)) for found in split]
+        self._pieces.update(zip(pieces, ids, strict=True))
         self._chars += sum(map(len, new)) + sum(map(len, pieces)) + 20 * (len(new) + len(pieces))
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stacklens.llm.batches import kept, parts
-from stacklens.llm.pieces import PieceEncoder, visible
+from stacklens.llm.pieces import PieceEncoder, all_visible
 from stacklens.llm.storage import texts
 
 _BLOCKS = (
@@ -43,7 +43,7 @@ def text_encoder(tokenizer_json: str) -> PieceEncoder:
     return PieceEncoder(
         lambda matches: [
             struct.pack(f"<{len(found)}I", *[t.id for t in found])
-            for found in (merge(visible(m.encode())) for m in matches)
+            for found in map(merge, all_visible(matches))
         ]
     )
 
