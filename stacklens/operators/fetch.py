@@ -122,8 +122,10 @@ def fetch_pages(
     transport = transport or HttpTransport()
     spark = requests.sparkSession
     n = partitions or max(1, spark.sparkContext.defaultParallelism)
+    # Rows that need no request, such as all without a domain, have no host to be polite to.
+    host = F.when(F.col("error").isNull(), domain_key("domain"))
     by_host = requests.select("entry_id", "domain", "url", "error").repartition(
-        n, domain_key(F.coalesce(F.col("domain"), F.lit("")))
+        n, F.coalesce(host, F.col("entry_id").cast("string"))
     )
     columns = [f.name for f in CAPTURES.fields]
 

@@ -4,6 +4,7 @@ import socket
 import sys
 
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from conftest import T0
 from stacklens.operators import crawl, detect, fetch
@@ -83,3 +84,10 @@ def test_http_transport_keeps_whole_bodies(monkeypatch):
 
     monkeypatch.setattr(HttpTransport, "_opener", lambda self: Opener())
     assert len(HttpTransport()("https://big.test", 1.0).body) == 3_000_000
+
+
+def test_rows_without_a_domain_do_not_share_one_task(spark):
+    dl = spark.createDataFrame([(i, None, "l", None, T0) for i in range(200)], DOMAIN_LIST)
+    caps = fetch.fetch_pages(crawl.build_requests(dl), transport=FakeTransport(), partitions=4)
+    sizes = [r["count"] for r in caps.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 200 and len(sizes) == 4 and max(sizes) < 100
