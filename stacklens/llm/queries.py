@@ -12,7 +12,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stacklens.llm import byte_bpe, decontamination, exact_dedup, language, near_duplicates, personal_data, sharding, token_counts, token_files, toxicity
+from stacklens.llm import (
+    alignment, byte_bpe, decontamination, exact_dedup, language, near_duplicates, packing, personal_data, sharding, token_counts, token_files,
+    toxicity,
+)
 from stacklens.llm.storage import read_table
 from stacklens.storage import run_dir
 
@@ -121,3 +124,18 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         for n, kind in enumerate(personal_data.KINDS[:4])
     ]
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document lies in training sequences of 4096 tokens; only tokens limit a sequence."""
+    pieces = packing.token_pieces(read_table(spark, folder, "documents"), _tokenizer_json("word_bpe_49k.json"), end_id=1)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary line up in each document."""
+    with open(_tokenizer("piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    aligned = alignment.align(read_table(spark, folder, "documents"), _tokenizer_json("byte_bpe_50k.json"), model)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    return alignment.score_links(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "links"))
