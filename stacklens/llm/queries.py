@@ -75,8 +75,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.SpanModel:
     """The span model trained on two thirds of the labelled documents."""
-    labels = read_table(spark, folder, "labels").filter(~_toxicity_held_out()).select("doc_id", "toxic")
-    return toxicity.fit(read_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.fit(read_table(spark, folder, "documents"), read_table(spark, folder, "labels").filter(~_toxicity_held_out()))
 
 
 def _toxicity_held_out() -> Column:

@@ -24,7 +24,7 @@ from stacklens.llm.words import LETTERS_AND_DIGITS, Words
 
 _BUCKETS = 1 << 18
 _BEGINNINGS = (3, 4, 5, 6, 8)  # in bytes
-_CHAIN = 64  # words; longer texts are cut into chains of this length
+_CHAIN = 64  # words that are worked through one by one; the stretches of a longer text are linked by their end states
 
 
 def _features(words: Words) -> np.ndarray:
@@ -32,12 +32,37 @@ def _features(words: Words) -> np.ndarray:
     return np.stack([(h % np.uint64(_BUCKETS)).astype(np.int32) for h in hashes])
 
 
-def _chains(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every word its place in its chain and the chain's number."""
+def _stretches(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For every word its place in its stretch and the stretch's number; for every stretch how many of its text come before and after."""
     sizes = np.diff(bounds)
     place = np.arange(bounds[-1]) - np.repeat(bounds[:-1], sizes)
-    chains = -(-sizes // _CHAIN)
-    return place % _CHAIN, np.repeat(np.cumsum(chains) - chains, sizes) + place // _CHAIN
+    many = -(-sizes // _CHAIN)
+    first = np.cumsum(many) - many
+    before = np.arange(many.sum()) - np.repeat(first, many)
+    return place % _CHAIN, np.repeat(first, sizes) + place // _CHAIN, before, np.repeat(many, many) - 1 - before
+
+
+def _entering(odds: np.ndarray, both: float, before: np.ndarray) -> np.ndarray:
+    """The odds that each stretch (a column) gets from the one before it in its text.
+
+    A word turns the odds x of the word before into o (1 + both x) / (1 + x).
+    Such steps combine like 2 x 2 matrices, so all stretches are combined at
+    once and then handed on from one to the next.
+    """
+    width = odds.shape[1]
+    a, b, c, d = np.ones(width), np.zeros(width), np.zeros(width), np.ones(width)
+    for o in odds:
+        a, b, c, d = o * (both * a + c), o * (both * b + d), a + c, b + d
+        scale = 1 / (c + d)
+        a, b, c, d = a * scale, b * scale, c * scale, d * scale
+    odds_in = np.zeros(width)
+    order = np.argsort(before, kind="stable")
+    steps = np.searchsorted(before[order], np.arange(1, before.max(initial=0) + 2))
+    for i, j in zip(steps, steps[1:]):
+        at = order[i:j]
+        x = odds_in[at - 1]
+        odds_in[at] = (a[at - 1] * x + b[at - 1]) / (c[at - 1] * x + d[at - 1])
+    return odds_in
 
 
 @dataclass
@@ -48,16 +73,16 @@ class SpanModel:
 
     def marginals(self, features: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, float]:
         """The probability that each word is toxic, and the expected number of toxic neighbours."""
-        place, chain = _chains(bounds)
+        place, chain, earlier, later = _stretches(bounds)
         scores = self.bias + sum(table[index] for table, index in zip(self.weights, features, strict=True))
-        odds = np.zeros((_CHAIN, chain[-1] + 1 if len(chain) else 0))  # 0 after the end of a chain
+        odds = np.zeros((_CHAIN, len(earlier)))  # 0 after the end of a text
         odds[place, chain] = np.exp(np.clip(scores, -30, 30))
         both = np.exp(self.coupling)
         ahead, back = np.empty_like(odds), np.empty_like(odds)
-        before = np.zeros(odds.shape[1])
+        before = _entering(odds, both, earlier)
         for t in range(_CHAIN):
             before = ahead[t] = odds[t] * (1 + both * before) / (1 + before)
-        after = np.zeros(odds.shape[1])
+        after = _entering(odds[::-1, ::-1], both, later[::-1])[::-1]
         pairs = 0.0
         for t in reversed(range(_CHAIN)):
             back[t] = (1 + both * after) / (1 + after)
@@ -94,16 +119,18 @@ def _word_labels(features: np.ndarray, document: np.ndarray, toxic: np.ndarray)
     return found & toxic
 
 
-def fit(labelled: DataFrame, toxic_docs: int = 400, clean_docs: int = 1200, steps: int = 30) -> SpanModel:
-    """Train on the columns ``text`` and ``toxic`` (0 or 1) of about that many documents.
+def fit(docs: DataFrame, labels: DataFrame, toxic_docs: int = 400, clean_docs: int = 1200, steps: int = 30) -> SpanModel:
+    """Train on about that many of the documents that ``labels`` (doc_id, toxic 0 or 1) calls toxic and clean.
 
-    The rows are drawn evenly by a hash of ``doc_id``.  Without toxic
-    documents the model finds nothing.
+    Their ids are drawn from the labels, evenly by a hash, before any text is
+    read; less than twice as many are drawn.  Without toxic documents the
+    model finds nothing.
     """
-    labelled = labelled.filter("text is not null and toxic in (0, 1)").select("doc_id", "text", "toxic")
-    sizes = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    labels = labels.filter("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic").distinct()
+    sizes = {r.toxic: r["count"] for r in labels.groupBy("toxic").count().collect()}
     every = F.when(F.col("toxic") == 1, max(1, sizes.get(1, 0) // toxic_docs)).otherwise(max(1, sizes.get(0, 0) // clean_docs))
-    rows = labelled.filter(F.pmod(F.xxhash64("doc_id"), every) == 0).select("text", "toxic").collect()
+    drawn = labels.filter(F.pmod(F.xxhash64("doc_id"), every) == 0)
+    rows = docs.select("doc_id", "text").filter("text is not null").join(F.broadcast(drawn), "doc_id").select("text", "toxic").collect()
     model = SpanModel(np.zeros((len(_BEGINNINGS) + 2, _BUCKETS), np.float32), -6.0, 0.0)
     column = pa.record_batch([pa.array([r.text for r in rows], pa.string())], ["text"])
     found, sizes_of = [np.zeros((len(model.weights), 0), np.int32)], [np.zeros(0, np.int64)]
@@ -117,7 +144,7 @@ def fit(labelled: DataFrame, toxic_docs: int = 400, clean_docs: int = 1200, step
     bounds = np.concatenate([[0], np.cumsum(counts)])
     document = np.repeat(np.arange(len(rows)), counts)
     label = _word_labels(features, document, np.array([r.toxic == 1 for r in rows]))
-    neighbours = (label[1:] & label[:-1] & (_chains(bounds)[0][1:] > 0)).sum()
+    neighbours = (label[1:] & label[:-1] & (document[1:] == document[:-1])).sum()
     squares, bias_square, pair_square = np.full_like(model.weights, 1e-3), 1e-3, 1.0
     for _ in range(steps):  # gradient: observed minus expected counts, with a step size for each weight
         expected, pairs = model.marginals(features, bounds)

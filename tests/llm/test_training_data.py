@@ -227,7 +227,7 @@ def test_toxicity_of_held_out_texts(spark, docs, data_dir):
     folder = os.path.join(data_dir, "sf0.1")
     table = spark.read.parquet(f"{folder}/documents.parquet").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0
-    model = toxicity.fit(table.filter(~held_out))
+    model = toxicity.fit(table.drop("toxic"), table.filter(~held_out).select("doc_id", "toxic"))
     scored = toxicity.score_documents(table.filter(held_out), model).join(table.select("doc_id", "toxic", "text"), "doc_id").collect()
     toxic, clean = [r for r in scored if r.toxic == 1], [r for r in scored if r.toxic == 0]
     assert sum(r.score >= 0.7 for r in toxic) > 0.9 * len(toxic)
@@ -235,4 +235,26 @@ def test_toxicity_of_held_out_texts(spark, docs, data_dir):
     spans = Counter(r.text[s.start : s.end].lower() for r in toxic for s in r.spans)
     assert all(word.strip() == word and word for word in spans)
     assert rows(toxicity.score_documents(docs, model))[0].score == 0
-    assert toxicity.score_documents(docs, toxicity.fit(table.limit(0))).filter("score >= 0.5").count() == 0
+    assert toxicity.score_documents(docs, toxicity.fit(table, table.limit(0))).filter("score >= 0.5").count() == 0
+
+
+def test_toxic_marginals_equal_a_sum_over_all_taggings():
+    from itertools import product
+
+    rng = np.random.default_rng(3)
+    model = toxicity.SpanModel(rng.normal(0, 1, (7, 1 << 18)).astype(np.float32), -0.5, 0.9)
+    sizes = [0, 3, 9, 1]
+    features = rng.integers(0, 1 << 18, (7, sum(sizes))).astype(np.int32)
+    bounds = np.cumsum([0, *sizes])
+    scores = model.bias + sum(w[i] for w, i in zip(model.weights, features))
+    expected = []
+    for a, b in zip(bounds, bounds[1:]):
+        weight = {tags: np.exp(sum(s * t for s, t in zip(scores[a:b], tags)) + model.coupling * sum(x & y for x, y in zip(tags, tags[1:])))
+                  for tags in product((0, 1), repeat=int(b - a))}
+        expected += [sum(w for tags, w in weight.items() if tags[i]) / sum(weight.values()) for i in range(b - a)]
+    for stretch in (2, 4, 64):  # a text runs on across the stretches it is worked through in
+        toxicity._CHAIN, before = stretch, toxicity._CHAIN
+        try:
+            assert np.allclose(model.marginals(features, bounds)[0], expected, atol=1e-5)
+        finally:
+            toxicity._CHAIN = before
