@@ -16,16 +16,21 @@ def components(links: DataFrame) -> DataFrame:
     turn into one star per component in a few rounds.
     """
     a, b = links.columns
-    stars = links.select(F.greatest(a, b).alias("id"), F.least(a, b).alias("root")).filter("id != root").distinct()
-    state = None
+    edges = links.select(F.greatest(a, b).alias("id"), F.least(a, b).alias("root"))
+    stars, state = written(edges.filter("id != root").distinct(), "components"), None
     while True:
-        both = stars.union(stars.select("root", "id"))
-        least = both.groupBy("id").agg(F.least("id", F.min("root")).alias("least"))
-        larger = both.join(least, "id").filter("root > id").select(F.col("root").alias("id"), F.col("least").alias("root")).distinct()
-        least = larger.groupBy("id").agg(F.min("root").alias("least"))
-        smaller = larger.join(least, "id").select(F.col("root").alias("id"), "least").union(least)
-        stars = written(smaller.filter("id != least").distinct().select("id", F.col("least").alias("root")), "components")
         now = stars.agg(F.count("*"), F.sum(F.xxhash64("id", "root").cast("decimal(38,0)"))).first()
         if now == state:
             return stars
         state = now
+        small = now[0] <= 1_000_000  # ids in a round are never more than twice the links
+        both = stars.union(stars.select("root", "id"))
+        larger = _with_least(both, both.groupBy("id").agg(F.least("id", F.min("root")).alias("least")), small).filter("root > id")
+        larger = larger.select(F.col("root").alias("id"), F.col("least").alias("root")).distinct()
+        least = larger.groupBy("id").agg(F.min("root").alias("least"))
+        smaller = _with_least(larger, least, small).select(F.col("root").alias("id"), "least").union(least)
+        stars = written(smaller.filter("id != least").distinct().select("id", F.col("least").alias("root")), "components")
+
+
+def _with_least(links: DataFrame, least: DataFrame, small: bool) -> DataFrame:
+    return links.join(F.broadcast(least) if small else least, "id")

@@ -36,6 +36,8 @@ _CELLS = 1 << 18
 _SLICES = 16
 #: Bits of the sketch that candidates are compared by before their texts.
 _BITS = 2048
+#: Keys of a document by which pairs that meet again are known.
+_FIRST_KEYS = 8
 
 
 def shingle_sets(column: pa.Array, width: int) -> list[np.ndarray]:
@@ -167,8 +169,11 @@ def _close(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return written(near.select("a", "b"), "near_duplicates")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, stored: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose whole texts are similar enough."""
+def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose whole texts are similar enough.
+
+    The few pairs go to the texts, so only texts that have a partner travel.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts(parts(batches, "text_a", 1 << 20), "text_b", 1 << 20):
@@ -178,8 +183,10 @@ def _similar(pairs: DataFrame, sets: DataFrame, stored: DataFrame, width: int, p
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    with_texts = _close(pairs, sets, percent).join(stored.toDF("a", "text_a"), "a").join(stored.toDF("b", "text_b"), "b")
-    return written(with_texts.select("a", "b", "text_a", "text_b").mapInArrow(run, "a bigint, b bigint"), "near_duplicates")
+    close = broadcast_up_to(_close(pairs, sets, percent), 2_000_000)
+    with_a, with_b = (texts(docs).toDF(side, f"text_{side}").join(close, side) for side in "ab")
+    with_texts = with_a.join(with_b.hint("merge"), ["a", "b"]).select("a", "b", "text_a", "text_b")
+    return written(with_texts.mapInArrow(run, "a bigint, b bigint"), "near_duplicates")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -198,12 +205,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     equal = sets.filter("n > 0").groupBy("data").agg(F.min("doc_id").alias("a"), F.count("*").alias("copies")).filter("copies > 1")
     links = sets.join(equal, "data").select("a", F.col("doc_id").alias("b")).filter("a != b")
 
-    ids = written(shared.select("doc_id").distinct(), "near_duplicates")
-    stored = written(texts(docs).join(broadcast_up_to(ids, 1_000_000), "doc_id", "left_semi"), "near_duplicates")
     first = shared.filter("doc_id != leader").groupBy("doc_id").agg(F.min("leader").alias("a")).select("a", F.col("doc_id").alias("b"))
-    roots = components(links.union(_similar(first, sets, stored, width, percent)))
+    roots = components(links.union(_similar(first, sets, docs, width, percent)))
     for partners in (_leaders, partial(_strays, sets=sets, percent=percent)):
-        found = _similar(partners(_rooted(shared, roots)), sets, stored, width, percent)
+        found = _similar(partners(_rooted(shared, roots)), sets, docs, width, percent)
         if not found.isEmpty():
             roots = components(roots.select("root", "id").union(found))
     return sets.join(roots, sets["doc_id"] == roots["id"], "left").select(
@@ -233,13 +238,16 @@ def _strays(rooted: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """
     counts = rooted.groupBy("key", "root").count()
     main = counts.groupBy("key").agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("roots"))
+    mixed = written(rooted.select("key", "doc_id", "root").join(main.filter("roots > 1").drop("roots"), "key"), "near_duplicates")
     words = _BITS // 64 // 4
     folded = F.array(*[reduce(Column.bitwiseXOR, [F.get("bits", F.lit(i + words * j)) for j in range(4)]) for i in range(words)])
-    small = sets.select("doc_id", F.struct("n", folded.alias("bits")).alias("set"))
-    split = rooted.join(main.filter("roots > 1").drop("roots"), "key").join(small, "doc_id")
+    first = mixed.groupBy("doc_id").agg(F.slice(F.sort_array(F.collect_set("key")), 1, _FIRST_KEYS).alias("keys"))
+    known = sets.select("doc_id", "n", folded.alias("bits")).join(first, "doc_id").select("doc_id", F.struct("n", "bits", "keys").alias("set"))
+    split = mixed.join(known, "doc_id")
     strays = split.filter("root != main").select(
-        "key", F.col("doc_id").alias("stray"), F.col("root").alias("stray_root"), F.col("set").alias("stray_set")
+        F.col("key").alias("stray_key"), F.col("doc_id").alias("stray"), F.col("root").alias("stray_root"), F.col("set").alias("stray_set")
     )
     apart = (F.col("root") != F.col("stray_root")) & _may_link("set", "stray_set", words, percent)
-    pairs = split.join(strays.withColumnRenamed("key", "stray_key"), (F.col("key") == F.col("stray_key")) & apart)
+    met = F.array_min(F.array_intersect("set.keys", "stray_set.keys")) < F.col("key")  # under a smaller key they share
+    pairs = split.join(strays, (F.col("key") == F.col("stray_key")) & apart & ~F.coalesce(met, F.lit(False)))
     return pairs.select(F.least("doc_id", "stray").alias("a"), F.greatest("doc_id", "stray").alias("b")).distinct()
