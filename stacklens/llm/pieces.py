@@ -57,7 +57,7 @@ class PieceEncoder:
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]], max_chars: int = 12_000_000):
         self._encode, self._max_chars = encode, max_chars
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._find = regex.compile(SPLIT_PATTERN).findall
         self._pieces: dict[str, bytes] = {}
         self._matches: dict[str, bytes] = {}
         self._chars = 0
@@ -72,9 +72,18 @@ class PieceEncoder:
         known = self._pieces.__getitem__
         return [b"".join(map(known, pieces)) for pieces in cut]
 
+    def _split(self, text: str) -> list[str]:
+        """The matches of the split pattern; most pieces are a word with a space before it and perhaps a mark after it."""
+        if text[0] == " ":
+            if text[1:].isalpha():
+                return [text]
+            if text[-1] in ",.;:!?" and text[1:-1].isalpha():
+                return [text[:-1], text[-1]]
+        return self._find(text)
+
     def _learn(self, pieces: list[str]) -> None:
         """Encode new pieces; only matches that share a piece with others are kept for later ones."""
-        split = list(map(self._split, map(_original, pieces)))
+        split = [self._split(text) if (text := _original(piece)) else [] for piece in pieces]
         alone = [found[0] for found in split if len(found) == 1]
         new = list(set(chain.from_iterable(found for found in split if len(found) > 1)).difference(self._matches))
         encoded = iter(self._encode(alone + new))

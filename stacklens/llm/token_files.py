@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from stacklens.llm.batches import kept, parts
 from stacklens.llm.pieces import PieceEncoder, all_visible
-from stacklens.llm.storage import texts
+from stacklens.llm.storage import broadcast_up_to, texts, written
 
 _BLOCKS = (
     "part int, block int, dictionary string, first_doc bigint, last_doc bigint, "
@@ -155,6 +155,7 @@ def read_token_files(spark: SparkSession, path: str, doc_id: int | None = None)
                     ["doc_id", "start", "n_tokens", "ids"],
                 )
 
+    starts = broadcast_up_to(written(starts, "token_files"), 2_000_000)  # frames stay where they are read
     found = blocks.join(starts, ["part", "block"]).select("dictionary", "doc_ids", "n_tokens", "ends", "frames", "start")
     docs = found.mapInArrow(run, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
     return docs if doc_id is None else docs.filter(F.col("doc_id") == doc_id)
