@@ -14,9 +14,11 @@ break, so texts are cut there and each distinct part is aligned once.
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -70,7 +72,7 @@ def product(left: Rows, right: Rows) -> tuple[np.ndarray, np.ndarray, np.ndarray
 class Aligner:
     """Aligns texts under a byte-level tokenizer (a) and a SentencePiece model (b).
 
-    For each text it returns the two numbers of tokens, the groups as text and
+    For every text it returns the two numbers of tokens, the groups as text and
     the links as numbers, or None if the tokens of either do not spell the
     text.  The cache is emptied beyond ``max_parts`` parts.
     """
@@ -79,6 +81,7 @@ class Aligner:
         import sentencepiece
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         self._a = Tokenizer.from_str(tokenizer_json)
         self._a.encode_special_tokens = True
         self._a.no_truncation()
@@ -94,14 +97,17 @@ class Aligner:
         self._links, self._max_parts = links, max_parts
         self._parts: dict[str, tuple[int, int, str, bytes] | None] = {}
 
-    def __call__(self, text: str) -> tuple[int, int, str, bytes] | None:
-        """The alignment of ``text``, with a space set before it."""
+    def __call__(self, texts: list[str]) -> list[tuple[int, int, str, bytes] | None]:
+        """The alignment of every text, with a space set before it."""
         if len(self._parts) > self._max_parts:
             self._parts.clear()
-        cut = _cut(text)
-        new = list(set(cut).difference(self._parts))
+        cut = list(map(_cut, texts))
+        new = list(set(chain.from_iterable(cut)).difference(self._parts))
         if new:
             self._parts.update(zip(new, self._align(new), strict=True))
+        return [self._joined(text, parts) for text, parts in zip(texts, cut, strict=True)]
+
+    def _joined(self, text: str, cut: list[str]) -> tuple[int, int, str, bytes] | None:
         found = list(map(self._parts.__getitem__, cut))
         if None in found:  # the parts may still spell the text together
             return self._align([" " + text])[0] if len(cut) > 1 else None
@@ -143,7 +149,7 @@ class Aligner:
         names_a, names_b = list(map(str, ids_a.tolist())), list(map(str, ids_b.tolist()))
         starts_a, starts_b = groups_a.starts.tolist(), groups_b.starts.tolist()
         named = [
-            f"{','.join(names_a[i:j])}|{','.join(names_b[k:m])}"
+            f"{names_a[i]}|{names_b[k]}" if j - i == m - k == 1 else f"{','.join(names_a[i:j])}|{','.join(names_b[k:m])}"
             for i, j, k, m in zip(starts_a, starts_a[1:], starts_b, starts_b[1:])
         ]
         tokens = np.cumsum([0, *map(len, all_a)])
@@ -176,8 +182,9 @@ def align(docs: DataFrame, tokenizer_json: str, model: bytes, links: str = "end"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = kept(f"alignment {links} {version}", lambda: Aligner(tokenizer_json, shared.value, links))
-        for part in parts(batches, limit=1 << 20):
-            found = [text and aligner(text) or (0, 0, "", b"") for text in part["text"].to_pylist()]
+        for part in parts(batches, limit=1 << 19):
+            given = part["text"].to_pylist()
+            found = [text and aligned or (0, 0, "", b"") for text, aligned in zip(given, aligner(given), strict=True)]
             n_a, n_b, groups, pairs = zip(*found)
             offsets = np.cumsum([0, *(len(p) // 8 for p in pairs)])
             columns = [

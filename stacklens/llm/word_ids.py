@@ -13,6 +13,8 @@ from stacklens.llm.pieces import visible
 
 #: Letters whose lower case is one letter in every library.
 _LETTERS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+")
+#: Never part of a contraction, a letter or a number; a run of them is one match.
+_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 #: Control characters that Python takes for white space and tokenizers do not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -30,6 +32,9 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._special = re.compile("|".join(map(re.escape, special)) or "(?!)").search
+        self._packed = [struct.pack("<I", i) for i in range(self._tokenizer.get_vocab_size())]
         self._max_words = max_words
         self._words: dict[str, bytes] = {}
         self._plain: dict[str, bytes] = {}
@@ -46,20 +51,22 @@ class WordEncoder:
         return b"".join(map(self._words.__getitem__, words))
 
     def _learn(self, word: str) -> bytes:
-        marks = ""
-        if word[-1] in ",.":
-            word, marks = word[:-1], word[-1]
-        if not _LETTERS.fullmatch(word):
-            return self._encode(word + marks)
-        return self._merged(word.lower()) + (self._merged(marks) if marks else b"")
+        core = word.strip(_MARKS)
+        if not _LETTERS.fullmatch(core) or self._special(word):
+            return self._encode(word)
+        if len(core) == len(word):
+            return self._merged(word)
+        before, _, after = word.partition(core)
+        return b"".join([self._merged(part) for part in (before, core, after) if part])
 
     def _merged(self, match: str) -> bytes:
+        """The ids of one match of the tokenizer's split pattern."""
         ids = self._plain.get(match)
         if ids is None:
-            found = [t.id for t in self._tokenizer.model.tokenize(visible(match.encode()))]
-            ids = self._plain[match] = struct.pack(f"<{len(found)}I", *found)
+            lower = match.lower()
+            found = self._tokenizer.model.tokenize(lower if lower.isascii() else visible(lower.encode()))
+            ids = self._plain[match] = b"".join([self._packed[t.id] for t in found])
         return ids
 
     def _encode(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return b"".join(map(self._packed.__getitem__, self._tokenizer.encode(text, add_special_tokens=False).ids))
