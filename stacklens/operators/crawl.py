@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stacklens.functions.keys import domain_key, is_success, outcome
+from stacklens.operators.extract import once_per_capture, repeated_ids
 from stacklens.storage import shared_dir
 
 _US_PER_DAY = 86_400_000_000
@@ -294,7 +295,7 @@ def quarantined_rows(captures: DataFrame) -> DataFrame:
     Rows whose id occurs once are filtered where they are; only rows with a
     repeated id are numbered, which needs them together.
     """
-    repeated = captures.groupBy("capture_id").count().where("count > 1").select("capture_id")
+    repeated = repeated_ids(captures)
     order = Window.partitionBy("capture_id").orderBy(F.lit(1))
     copies = captures.join(repeated, "capture_id", "left_semi").withColumn("copy", F.row_number().over(order))
     once = captures.join(repeated, "capture_id", "left_anti").withColumn("copy", F.lit(1))
@@ -311,8 +312,4 @@ def clean_captures(captures: DataFrame) -> DataFrame:
     flagged = captures.withColumns(
         {"no_headers": F.col("headers").isNull(), "no_body": F.col("body").isNull()}
     )
-    return (
-        flagged.where(F.size(_row_issues()) == 0)
-        .drop("no_headers", "no_body")
-        .dropDuplicates(["capture_id"])
-    )
+    return once_per_capture(flagged.where(F.size(_row_issues()) == 0).drop("no_headers", "no_body"))

@@ -10,13 +10,14 @@ scan runs once per body.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stacklens.functions import html
 from stacklens.functions.keys import is_success
+from stacklens.storage import broadcast_up_to, written
 
 
 def successful(captures: DataFrame) -> DataFrame:
@@ -30,21 +31,36 @@ def successful(captures: DataFrame) -> DataFrame:
     return captures.where(is_success(F.col("status"), F.col("error")))
 
 
-def once_per_capture(captures: DataFrame) -> DataFrame:
-    """``captures`` with exact copies collapsed by ``capture_id``.
+#: Ids of repeated captures that are broadcast; more of them are joined with a shuffle.
+MAX_REPEATED_IDS = 2_000_000
 
-    Repeated ids are found from the id column alone.  Only rows with such an
-    id are brought together; all others, nearly the whole crawl, stay put.
-    """
+
+def repeated_ids(captures: DataFrame) -> DataFrame:
+    """The capture ids that several rows have, found from the id column alone and stored."""
     repeated = captures.groupBy("capture_id").count().where("count > 1").select("capture_id")
-    first = captures.join(repeated, "capture_id", "left_semi").dropDuplicates(["capture_id"])
-    return captures.join(repeated, "capture_id", "left_anti").unionByName(first)
+    return broadcast_up_to(written(repeated, "repeated_ids"), MAX_REPEATED_IDS)
+
+
+def once_per_capture(
+    captures: DataFrame, derive: Callable[[DataFrame], DataFrame] = lambda rows: rows, keys: Sequence[str] = ("capture_id",)
+) -> DataFrame:
+    """``derive`` applied to ``captures`` with exact copies of a row counted once.
+
+    The repeated ids go to the rows, so pages stay where they are read.  Only
+    what ``derive`` makes of rows with such an id is brought together, by
+    ``keys``, to drop the results of copies.
+    """
+    repeated = repeated_ids(captures)
+    alone = derive(captures.join(repeated, "capture_id", "left_anti").select(captures.columns))
+    copies = derive(captures.join(repeated, "capture_id", "left_semi").select(captures.columns))
+    return alone.unionByName(copies.dropDuplicates(list(keys)))
 
 
 def keep_successful(captures: DataFrame) -> DataFrame:
     """One row per distinct successful capture with its stored columns."""
-    cols = ["capture_id", "entry_id", "domain", "url", "fetched_at", "status", "headers", "body"]
-    return once_per_capture(successful(captures).select(*cols)).select(*cols)
+    return once_per_capture(
+        successful(captures).select("capture_id", "entry_id", "domain", "url", "fetched_at", "status", "headers", "body")
+    )
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -98,7 +114,11 @@ def evidence(
     script-source analytics.
     """
     keep = list(keep)
-    tokenized = spread(successful(captures).select(*keep, "headers", "body")).select(
+    return _evidence(spread(successful(captures).select(*keep, "headers", "body")), keep, extras)
+
+
+def _evidence(pages: DataFrame, keep: Sequence[str], extras: Sequence[str] = ()) -> DataFrame:
+    tokenized = pages.select(
         *keep,
         header_map(F.col("headers")).alias("header_map"),
         html.html_tokens(F.col("body")).alias("tokens"),
@@ -126,7 +146,21 @@ def header_features(captures: DataFrame) -> DataFrame:
 
 def extract_features(captures: DataFrame) -> DataFrame:
     """One row of evidence per distinct successful capture."""
-    return evidence(once_per_capture(successful(captures)))
+    return once_per_capture(_pages(captures), lambda pages: _evidence(pages, ("capture_id", "domain")))
+
+
+def _pages(captures: DataFrame) -> DataFrame:
+    """The columns of successful captures that evidence comes from, spread while they are still a plain scan."""
+    return spread(successful(captures).select("capture_id", "domain", "headers", "body"))
+
+
+def _items(captures: DataFrame, array_col: str, out: str, keep: Sequence[str] = ("capture_id",), extras: Sequence[str] = ()) -> DataFrame:
+    """One row per item of an evidence array, with its position, copies of a capture counted once."""
+    return once_per_capture(
+        _pages(captures),
+        lambda pages: _positions(_evidence(pages, ("capture_id", "domain"), extras), array_col, out, keep),
+        ("capture_id", "pos"),
+    )
 
 
 def normalize_headers(captures: DataFrame) -> DataFrame:
@@ -146,20 +180,20 @@ def _positions(df: DataFrame, array_col: str, out: str, keep: Sequence[str] = ("
 
 
 def extract_links(captures: DataFrame) -> DataFrame:
-    return _positions(evidence(once_per_capture(successful(captures))), "links", "link")
+    return _items(captures, "links", "link")
 
 
 def internal_links(captures: DataFrame) -> DataFrame:
-    rows = _positions(evidence(once_per_capture(successful(captures))), "links", "link", keep=("capture_id", "domain"))
+    rows = _items(captures, "links", "link", keep=("capture_id", "domain"))
     return rows.where(internal(F.col("link"), F.col("domain"))).select("capture_id", "pos", "domain", "link")
 
 
 def extract_div_ids(captures: DataFrame) -> DataFrame:
-    return _positions(evidence(once_per_capture(successful(captures))), "div_ids", "div_id")
+    return _items(captures, "div_ids", "div_id")
 
 
 def extract_scripts(captures: DataFrame) -> DataFrame:
-    return _positions(evidence(once_per_capture(successful(captures))), "scripts", "script")
+    return _items(captures, "scripts", "script")
 
 
 def extract_generator(captures: DataFrame) -> DataFrame:
@@ -168,8 +202,7 @@ def extract_generator(captures: DataFrame) -> DataFrame:
 
 def script_sources(captures: DataFrame) -> DataFrame:
     """(capture_id, pos, src): the src of each script element that has one."""
-    feats = evidence(once_per_capture(successful(captures)), extras=("script_srcs",))
-    return _positions(feats, "script_srcs", "src").where(F.col("src").isNotNull())
+    return _items(captures, "script_srcs", "src", extras=("script_srcs",)).where(F.col("src").isNotNull())
 
 
 def script_sources_with_domain(captures: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stacklens import sources as src
-from stacklens.operators import crawl, detect, fetch, history
-from stacklens.storage import run_dir
+from stacklens.operators import crawl, detect, extract, fetch, history
+from stacklens.storage import broadcast_up_to, run_dir, written
 from stacklens.schemas import CAPTURES
 
 # --- files on shared storage -----------------------------------------------------------
@@ -100,14 +100,15 @@ def merge_captures_into(spark: SparkSession, store: str, batch: DataFrame) -> in
     skipped (an anti-join on the id column alone), so merging any batch again
     adds nothing.  Returns the number of rows added.
     """
-    fresh = batch.select(*[f.name for f in CAPTURES.fields]).dropDuplicates(["capture_id"])
+    fresh = extract.once_per_capture(batch.select(*[f.name for f in CAPTURES.fields]))
     before = 0
     if path_exists(spark, store):
         stored = spark.read.schema(CAPTURES).parquet(store)
         before = stored.count()
         # The store's file listing is fixed when it is read, so the files
         # this append adds are never part of its own anti-join.
-        fresh = fresh.join(stored.select("capture_id"), "capture_id", "left_anti")
+        known = written(batch.select("capture_id").join(stored.select("capture_id"), "capture_id", "left_semi").distinct(), "merge_captures")
+        fresh = fresh.join(broadcast_up_to(known, extract.MAX_REPEATED_IDS), "capture_id", "left_anti")
     fresh.select(*[f.name for f in CAPTURES.fields]).write.mode("append").parquet(store)
     return spark.read.schema(CAPTURES).parquet(store).count() - before
 

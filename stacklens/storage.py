@@ -12,7 +12,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -33,3 +34,24 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job, below the shared directory."""
     return os.path.join(shared_dir(spark), "stacklens", job, uuid.uuid4().hex)
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once below the shared folder and read back.
+
+    Later steps read the files, so a lost executor costs a re-read and never
+    a second run of the steps before.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_up_to(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``max_rows`` rows.
+
+    A larger one comes back marked for a merge join, which shuffles both
+    sides.  Pass a frame that is cheap to count, such as one from :func:`written`.
+    """
+    small = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if small else df.hint("merge")
