@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from stacklens.functions.keys import domain_key
 from stacklens.operators import catalog as cat
 from stacklens.operators.extract import evidence
-from stacklens.storage import shared_dir
+from stacklens.storage import shared_dir, written
 
 # Hashed buckets per technology; the weight matrix broadcast for scoring is
 # technologies x buckets, checked against MAX_WEIGHT_BYTES.
@@ -198,3 +198,33 @@ def learned_stack_classifier(captures: DataFrame, rules: DataFrame, resolved: Da
     return out.select(
         "capture_id", "domain", "technology", "probability", (F.col("probability") >= 0.5).alias("predicted")
     )
+
+
+def evaluate(captures: DataFrame, resolved: DataFrame, folds: int = 5) -> DataFrame:
+    """Held-out precision and recall of the learned detector per labelled technology.
+
+    Domains are dealt into folds by a hash, and the pairs of a fold are judged
+    by a model that saw no label or page of its domains.
+    """
+    shared_dir(captures.sparkSession)
+    held_by = F.pmod(F.xxhash64("domain"), F.lit(folds))
+    pairs = written(training_pairs(evidence_tokens(captures).checkpoint(), resolved).withColumn("fold", held_by), "classifier")
+    most = MAX_WEIGHT_BYTES // (BUCKETS * 4) + 1
+    techs = sorted(r["technology"] for r in pairs.select("technology").distinct().limit(most).collect())
+    judged = pairs.limit(0).withColumn("probability", F.lit(0.0))
+    for fold in range(folds):
+        tested, others = pairs.where(F.col("fold") == fold), pairs.where(F.col("fold") != fold)
+        if others.isEmpty():
+            judged = judged.unionByName(tested.withColumn("probability", F.lit(0.0)))
+        elif not tested.isEmpty():
+            judged = judged.unionByName(pair_probability(fit(others, techs), tested))
+    present, predicted = F.col("label") == 1, F.col("probability") >= 0.5
+    counts = judged.groupBy("technology").agg(
+        F.count(F.when(present, 1)).alias("n_present"),
+        F.count(F.when(~present, 1)).alias("n_absent"),
+        F.count(F.when(present & predicted, 1)).alias("tp"),
+        F.count(F.when(~present & predicted, 1)).alias("fp"),
+    )
+    return counts.select(
+        "*", F.try_divide("tp", F.col("tp") + F.col("fp")).alias("precision"), F.try_divide("tp", "n_present").alias("recall")
+    )

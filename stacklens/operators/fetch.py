@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from stacklens.functions.keys import domain_key
 from stacklens.schemas import CAPTURES
+from stacklens.storage import broadcast_up_to, written
 
 
 @dataclass
@@ -178,3 +179,22 @@ def fetch_pages(
                     yield frame
 
     return by_host.mapInPandas(fetch_partition, CAPTURES)
+
+
+def from_archive(captures: DataFrame):
+    """A function that answers request rows from stored captures instead of the web.
+
+    A row gets the latest capture of its ``entry_id`` (the greater id of two at
+    the same time), and a timeout if there is none.  Which captures those are
+    is worked out once, from the id columns.
+    """
+    newest = F.max_by("capture_id", F.struct("fetched_at", "capture_id")).alias("capture_id")
+    latest = written(captures.where("entry_id is not null").groupBy("entry_id").agg(newest), "archive")
+
+    def answer(requests: DataFrame) -> DataFrame:
+        asked = written(requests.select("entry_id", "domain", "url").join(latest, "entry_id", "left"), "archive")
+        stored = captures.drop("entry_id", "domain", "url").join(broadcast_up_to(asked.select("capture_id"), 1_000_000), "capture_id", "left_semi")
+        answered = asked.join(stored.dropDuplicates(["capture_id"]), "capture_id", "left")
+        return answered.withColumn("error", F.when(F.col("capture_id").isNull(), "timeout").otherwise(F.col("error")))
+
+    return answer

@@ -13,6 +13,13 @@ def _strip(c):
     return F.regexp_replace(c, r"^\s+|\s+\z", "")
 
 
+def with_catalogue_names(labels: DataFrame, rules: DataFrame) -> DataFrame:
+    """``labels`` with each technology trimmed and spelled as in the catalogue, if it is there in any case."""
+    spelling = rules.groupBy(F.lower("technology").alias("tkey")).agg(F.min("technology").alias("canonical"))
+    named = labels.withColumn("technology", _strip(F.col("technology"))).withColumn("tkey", F.lower("technology"))
+    return named.join(spelling, "tkey", "left").withColumn("technology", F.coalesce("canonical", "technology")).select(labels.columns)
+
+
 def label_resolution(labels: DataFrame, rules: DataFrame) -> DataFrame:
     """One current verdict per (domain key, technology).
 
@@ -21,18 +28,7 @@ def label_resolution(labels: DataFrame, rules: DataFrame) -> DataFrame:
     one checked last (ties by the greater label id); ``n_conflicts`` counts the
     non-null verdicts that disagree with it.
     """
-    cat.load_rules(rules, catalog=None)
-    spelling = rules.groupBy(F.lower("technology").alias("tkey")).agg(F.min("technology").alias("canonical"))
-    named = labels.select(
-        domain_key(_strip(F.col("domain"))).alias("domain"),
-        _strip(F.col("technology")).alias("typed"),
-        "present",
-        "checked_at",
-        "label_id",
-    ).withColumn("tkey", F.lower("typed"))
-    resolved = named.join(F.broadcast(spelling), "tkey", "left").withColumn(
-        "technology", F.coalesce("canonical", "typed")
-    )
+    resolved = with_catalogue_names(labels, rules).withColumn("domain", domain_key(_strip(F.col("domain"))))
     decided = F.col("present").isNotNull()
     per_pair = resolved.groupBy("domain", "technology").agg(
         F.max_by(
@@ -123,3 +119,60 @@ def review_sample(stacked: DataFrame, k: int = 5, seed: int = 17) -> DataFrame:
     ).where(F.col("r") <= k)
     final = local.withColumn("r", F.row_number().over(Window.partitionBy("technology").orderBy(*order)))
     return final.where(F.col("r") <= k).select("technology", "capture_id", "domain")
+
+
+def reviewed_page_disagreements(labels: DataFrame, reviewed: DataFrame, fired: DataFrame, rules: DataFrame) -> DataFrame:
+    """Labels that default detection contradicts on the very capture the reviewer saw, with the rules to blame.
+
+    ``reviewed`` names a capture for each label and ``fired`` holds the rules
+    firing on successful captures; labels without such a capture or without a
+    verdict are left out.  A technology is ``spurious`` if it was labelled
+    absent, ``missed`` if its rules did not find it and ``no_rule`` if it has none.
+    """
+    known = rules.where(F.col("catalog") == "builtin").select("technology", F.lit(True).alias("has_rule")).distinct()
+    judged = (
+        with_catalogue_names(labels.where("present is not null"), rules)
+        .join(reviewed.where("capture_id is not null"), "label_id")
+        .join(fired.select("capture_id", "fired"), "capture_id")
+        .join(known, "technology", "left")
+    )
+    own = F.filter("fired", lambda f: f["technology"] == F.col("technology"))
+    ordinals = F.array_sort(F.transform(own, lambda f: f["ordinal"]))
+    kind = F.when(~F.col("present"), "spurious").when(F.col("has_rule"), "missed").otherwise("no_rule")
+    return judged.where((F.size(own) > 0) != F.col("present")).select(
+        "label_id", "capture_id", "domain", "technology", kind.alias("kind"), ordinals.alias("ordinals")
+    )
+
+
+def rule_candidates(latest: DataFrame, resolved: DataFrame, min_domains: int = 2) -> DataFrame:
+    """Evidence that stands out on domains labelled present for a technology their stack lacks.
+
+    ``latest``, a stored table, holds each domain's ``technologies`` and distinct ``items``
+    (kind, value).  Items are counted once over all domains; only those of
+    missed domains meet a technology, and the domains that have both are
+    subtracted, so evidence and technologies are never paired at large.
+    """
+    labelled = resolved.where("present").select("domain", "technology").join(latest, "domain")
+    missed = labelled.where(~F.array_contains("technologies", F.col("technology")))
+    found = missed.select("technology", F.explode("items").alias("item")).groupBy("technology", "item").agg(F.count("*").alias("n_missed"))
+    found = found.where(F.col("n_missed") >= min_domains)
+
+    rows = latest.select("technologies", F.explode("items").alias("item")).join(found.select("item").distinct(), "item", "left_semi")
+    everywhere = rows.groupBy("item").agg(F.count("*").alias("n_item"))
+    detected = rows.select("item", F.explode("technologies").alias("technology")).groupBy("technology", "item").agg(F.count("*").alias("n_detected"))
+    with_stack = latest.select(F.explode("technologies").alias("technology")).groupBy("technology").agg(F.count("*").alias("n_stack"))
+    groups = missed.groupBy("technology").agg(F.count("*").alias("all_missed")).join(with_stack, "technology", "left")
+
+    n_other = F.col("n_item") - F.coalesce("n_detected", F.lit(0)) - F.col("n_missed")
+    all_other = F.lit(latest.count()) - F.coalesce("n_stack", F.lit(0)) - F.col("all_missed")
+    return (
+        found.join(everywhere, "item")
+        .join(detected, ["technology", "item"], "left")
+        .join(groups, "technology")
+        .select(
+            "technology", "item.kind", "item.value", "n_missed", n_other.alias("n_other"),
+            (F.col("n_missed") / F.col("all_missed")).alias("share_missed"),
+            F.when(all_other > 0, n_other / all_other).otherwise(0.0).alias("share_other"),
+        )
+        .where("share_missed > share_other")
+    )

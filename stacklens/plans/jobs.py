@@ -113,7 +113,7 @@ def merge_captures_into(spark: SparkSession, store: str, batch: DataFrame) -> in
     return spark.read.schema(CAPTURES).parquet(store).count() - before
 
 
-def _ingestion_halves(captures: DataFrame) -> list[DataFrame]:
+def ingestion_halves(captures: DataFrame) -> list[DataFrame]:
     """Two delivery batches split at the middle of the ingestion period."""
     bounds = captures.agg(F.min("ingested_at").alias("lo"), F.max("ingested_at").alias("hi")).first()
     if bounds["lo"] is None:
@@ -127,7 +127,7 @@ def merge_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the capture table into a fresh store in delivery batches."""
     store = os.path.join(run_dir(spark, "merge_captures"), "captures")
     captures = src.read_captures(spark, tables_dir)
-    for batch in _ingestion_halves(captures):
+    for batch in ingestion_halves(captures):
         merge_captures_into(spark, store, batch)
     return spark.read.schema(CAPTURES).parquet(store)
 
@@ -169,7 +169,7 @@ def domain_stack_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = os.path.join(run_dir(spark, "domain_stack_upsert"), "domain_stacks")
     captures = src.read_captures(spark, tables_dir)
     rules = src.read_rules(spark, tables_dir)
-    for batch in _ingestion_halves(captures):
+    for batch in ingestion_halves(captures):
         stacked = detect.stacks(batch, rules, keep=("capture_id", "domain", "fetched_at"))
         upsert_domain_stacks(spark, root, stacked)
     return spark.read.parquet(current_version(spark, root))

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stacklens import sources as src
-from stacklens.operators import analytics, crawl, detect, extract, history, implies, labels, mining
+from stacklens.operators import analytics, crawl, detect, extract, history, implies, labels, mining, releases, versions
 from stacklens.operators import catalog as cat
+from stacklens.storage import written
 
 
 def _captures(spark: SparkSession, d: str) -> DataFrame:
@@ -147,6 +148,10 @@ def detect_generator(spark: SparkSession, d: str) -> DataFrame:
     return detect.detect_vector(_captures(spark, d), _rules(spark, d), "generator")
 
 
+def detect_redirects(spark: SparkSession, d: str) -> DataFrame:
+    return releases.detect_redirects(_captures(spark, d), src.read_redirects(spark, d), src.read_next_rules(spark, d))
+
+
 def stack_sizes(spark: SparkSession, d: str) -> DataFrame:
     return detect.stack_sizes(_stacks(spark, d))
 
@@ -276,6 +281,15 @@ def technology_churn(spark: SparkSession, d: str) -> DataFrame:
     return history.technology_churn(stack_changes(spark, d))
 
 
+def technology_migrations(spark: SparkSession, d: str) -> DataFrame:
+    builtin = _rules(spark, d).where("catalog = 'builtin'")
+    return history.technology_migrations(stack_changes(spark, d), builtin.select("technology", "category"))
+
+
+def technology_versions(spark: SparkSession, d: str) -> DataFrame:
+    return versions.technology_versions(_captures(spark, d), _rules(spark, d))
+
+
 def stack_association_rules(spark: SparkSession, d: str) -> DataFrame:
     return mining.stack_association_rules(latest_domain_stacks(spark, d))
 
@@ -301,6 +315,24 @@ def learned_stack_classifier(spark: SparkSession, d: str) -> DataFrame:
     return classifier.learned_stack_classifier(_captures(spark, d), _rules(spark, d), label_resolution(spark, d))
 
 
+def learned_detector_evaluation(spark: SparkSession, d: str) -> DataFrame:
+    from stacklens.operators import classifier
+
+    return classifier.evaluate(_captures(spark, d), label_resolution(spark, d))
+
+
+def reviewed_page_disagreements(spark: SparkSession, d: str) -> DataFrame:
+    rules = _rules(spark, d)
+    return labels.reviewed_page_disagreements(
+        src.read_labels(spark, d), src.read_reviewed_pages(spark, d), detect.fired(_captures(spark, d), rules), rules
+    )
+
+
+def rule_candidates_from_labels(spark: SparkSession, d: str) -> DataFrame:
+    latest = written(versions.latest_evidence(_captures(spark, d), _rules(spark, d)), "rule_candidates")
+    return labels.rule_candidates(latest, label_resolution(spark, d))
+
+
 def quarantine_reasons(spark: SparkSession, d: str) -> DataFrame:
     return crawl.quarantine_reasons(_captures(spark, d))
 

@@ -78,10 +78,38 @@ STACKS = T.StructType(
     ]
 )
 
+REDIRECT_HOPS = T.StructType(
+    [
+        T.StructField("hop_id", T.LongType()),
+        T.StructField("capture_id", T.LongType()),
+        T.StructField("hop", T.IntegerType()),
+        T.StructField("url", T.StringType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("headers", HEADERS),
+    ]
+)
+
+NEXT_RULES = T.StructType(
+    [
+        T.StructField("ordinal", T.LongType()),
+        T.StructField("vector", T.StringType()),
+        T.StructField("field", T.StringType()),
+        T.StructField("needle", T.StringType()),
+        T.StructField("technology", T.StringType()),
+        T.StructField("category", T.StringType()),
+        T.StructField("weight", T.IntegerType()),
+    ]
+)
+
+REVIEWED_PAGES = T.StructType([T.StructField("label_id", T.LongType()), T.StructField("capture_id", T.LongType())])
+
 TABLE_SCHEMAS = {
     "domain_list": DOMAIN_LIST,
     "crawl_captures": CAPTURES,
     "signature_rules": SIGNATURE_RULES,
     "tech_implies": TECH_IMPLIES,
     "verified_stacks": VERIFIED_STACKS,
+    "redirect_hops": REDIRECT_HOPS,
+    "next_rules": NEXT_RULES,
+    "reviewed_pages": REVIEWED_PAGES,
 }

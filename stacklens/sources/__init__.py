@@ -6,6 +6,9 @@ from stacklens.sources.tables import (
     read_domain_list,
     read_implies,
     read_labels,
+    read_next_rules,
+    read_redirects,
+    read_reviewed_pages,
     read_rules,
     read_table,
     scan_domains,
@@ -17,6 +20,9 @@ __all__ = [
     "read_domain_list",
     "read_implies",
     "read_labels",
+    "read_next_rules",
+    "read_redirects",
+    "read_reviewed_pages",
     "read_rules",
     "read_rules_json",
     "read_rules_yaml",

@@ -45,6 +45,18 @@ def read_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "verified_stacks")
 
 
+def read_redirects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "redirect_hops")
+
+
+def read_next_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "next_rules")
+
+
+def read_reviewed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "reviewed_pages")
+
+
 def scan_domains(domain_list: DataFrame) -> DataFrame:
     """Project the requested domain name of every list row.
 
