@@ -31,6 +31,9 @@ from stacklens.storage import shared_dir, written
 # technologies x buckets, checked against MAX_WEIGHT_BYTES.
 BUCKETS = 1 << 14
 MAX_WEIGHT_BYTES = 64 << 20
+# Value of a token against 1 for a hint: a page has hundreds of tokens, and few
+# labels to learn each from, so the penalty must weigh on them more.
+TOKEN_SCALE = 0.1
 
 
 def _words(text: Column, prefix: str) -> Column:
@@ -79,32 +82,51 @@ def bucket_ids(tokens: Column) -> Column:
     )
 
 
+#: What a page says about one technology, with a weight that all technologies share.
+NAMED, DETECTED = 0, 1
+
+
+def _names(text: Column, technology: Column) -> Column:
+    """Whether joined tokens hold the letters and digits of a technology's name."""
+    key = F.regexp_replace(F.lower(technology), "[^a-z0-9]+", "")
+    return (F.length(key) > 1) & text.contains(key)
+
+
 def training_pairs(tokens: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Labelled pairs with the buckets of the domain's latest successful capture."""
+    """Labelled pairs with the buckets and hints of the domain's latest successful capture.
+
+    A hint says that the page names the technology, or that its rules fire, if
+    ``tokens`` has the detected ``technologies``.
+    """
     latest = (
         tokens.withColumn("dkey", domain_key(F.col("domain")))
         .groupBy("dkey")
         .agg(F.max_by("capture_id", F.struct("fetched_at", "capture_id")).alias("capture_id"))
     )
-    per_domain = latest.join(tokens.select("capture_id", bucket_ids(F.col("tokens")).alias("buckets")), "capture_id")
+    detected = F.col("technologies") if "technologies" in tokens.columns else F.array().cast("array<string>")
+    pages = tokens.select("capture_id", bucket_ids(F.col("tokens")).alias("buckets"), F.array_join("tokens", " ").alias("text"), detected.alias("detected"))
+    per_domain = latest.join(pages, "capture_id")
+    hints = [F.when(_names(F.col("text"), F.col("technology")), NAMED), F.when(F.array_contains("detected", F.col("technology")), DETECTED)]
     return resolved.join(per_domain, resolved["domain"] == per_domain["dkey"]).select(
         resolved["domain"],
         "technology",
         F.col("present").cast("double").alias("label"),
         "buckets",
+        F.array_compact(F.array(*hints)).alias("hints"),
     )
 
 
 @dataclass
 class BlockModel:
-    """Per-technology weights over hashed buckets (bucket 0 is the bias)."""
+    """Per-technology weights over hashed buckets (bucket 0 is the bias), and the shared weights of hints."""
 
     technologies: list[str]
     weights: np.ndarray
+    shared: np.ndarray
     intercept: float
 
 
-def fit(pairs: DataFrame, technologies: list[str], reg_param: float = 0.1, max_iter: int = 50) -> BlockModel:
+def fit(pairs: DataFrame, technologies: list[str], reg_param: float = 0.003, max_iter: int = 50) -> BlockModel:
     """One logistic regression in which every technology owns a block of buckets.
 
     A pair's features are its bias and token buckets inside its technology's
@@ -117,49 +139,50 @@ def fit(pairs: DataFrame, technologies: list[str], reg_param: float = 0.1, max_i
     size = len(technologies) * BUCKETS
 
     @F.udf(VectorUDT())
-    def features(tech, buckets):
+    def features(tech, buckets, hints):
         base = index[tech] * BUCKETS
         ids = sorted({base} | {base + int(b) for b in buckets})
-        return SparseVector(size, ids, [1.0] * len(ids))
+        said = sorted(size + int(h) for h in hints)
+        return SparseVector(size + 2, ids + said, [TOKEN_SCALE] * len(ids) + [1.0] * len(said))
 
     data = pairs.where(F.col("technology").isin(technologies)).select(
-        "label", features("technology", "buckets").alias("features")
+        "label", features("technology", "buckets", "hints").alias("features")
     )
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter, standardization=False)
     model = lr.fit(data)
-    weights = model.coefficients.toArray().reshape(len(technologies), BUCKETS).astype(np.float32)
-    return BlockModel(list(technologies), weights, float(model.intercept))
+    found = model.coefficients.toArray().astype(np.float32)
+    return BlockModel(list(technologies), TOKEN_SCALE * found[:size].reshape(len(technologies), BUCKETS), found[size:], float(model.intercept))
 
 
 def pair_probability(model: BlockModel, pairs: DataFrame) -> DataFrame:
-    """Add ``probability`` to rows holding ``technology`` and ``buckets``."""
+    """Add ``probability`` to rows holding ``technology``, ``buckets`` and ``hints``."""
     # Plain values only: broadcasts are unpickled without this package.
-    shared = pairs.sparkSession.sparkContext.broadcast((model.technologies, model.weights, model.intercept))
+    shared = pairs.sparkSession.sparkContext.broadcast((model.technologies, model.weights, model.shared, model.intercept))
 
     @F.pandas_udf("double")
-    def probability(techs: pd.Series, buckets: pd.Series) -> pd.Series:
-        names, weights, intercept = shared.value
+    def probability(techs: pd.Series, buckets: pd.Series, hints: pd.Series) -> pd.Series:
+        names, weights, hint_weights, intercept = shared.value
         index = {t: i for i, t in enumerate(names)}
         out = []
-        for t, b in zip(techs, buckets):
+        for t, b, h in zip(techs, buckets, hints):
             row = weights[index[t]]
-            out.append(intercept + row[0] + float(row[np.asarray(b, dtype=np.int64)].sum()))
+            out.append(intercept + row[0] + float(row[np.asarray(b, dtype=np.int64)].sum() + hint_weights[np.asarray(h, dtype=np.int64)].sum()))
         return pd.Series(1.0 / (1.0 + np.exp(-np.asarray(out, dtype=np.float64))))
 
-    return pairs.withColumn("probability", probability("technology", "buckets"))
+    return pairs.withColumn("probability", probability("technology", "buckets", "hints"))
 
 
 def score_captures(model: BlockModel, rows: DataFrame) -> DataFrame:
     """(capture_id, domain, technology, probability) for every model technology
     that a row's ``technologies`` (rule detections) does not already hold."""
-    shared = rows.sparkSession.sparkContext.broadcast((model.technologies, model.weights, model.intercept))
+    shared = rows.sparkSession.sparkContext.broadcast((model.technologies, model.weights, model.shared, model.intercept))
 
     @F.pandas_udf("technology array<string>, probability array<double>")
-    def predict(buckets: pd.Series, detected: pd.Series) -> pd.DataFrame:
-        techs, weights, intercept = shared.value
+    def predict(buckets: pd.Series, detected: pd.Series, named: pd.Series) -> pd.DataFrame:
+        techs, weights, hint_weights, intercept = shared.value
         names, probs = [], []
-        for b, det in zip(buckets, detected):
-            s = intercept + weights[:, 0] + weights[:, np.asarray(b, dtype=np.int64)].sum(axis=1)
+        for b, det, says in zip(buckets, detected, named):
+            s = intercept + weights[:, 0] + np.asarray(says, np.float32) * hint_weights[0] + weights[:, np.asarray(b, dtype=np.int64)].sum(axis=1)
             p = 1.0 / (1.0 + np.exp(-s.astype(np.float64)))
             seen = set(det)
             keep = [i for i, t in enumerate(techs) if t not in seen]
@@ -167,7 +190,9 @@ def score_captures(model: BlockModel, rows: DataFrame) -> DataFrame:
             probs.append([float(p[i]) for i in keep])
         return pd.DataFrame({"technology": names, "probability": probs})
 
-    scored = rows.select("capture_id", "domain", predict(bucket_ids(F.col("tokens")), "technologies").alias("s"))
+    text = rows.select("capture_id", "domain", "tokens", "technologies", F.array_join("tokens", " ").alias("text"))
+    named = F.array(*[_names(F.col("text"), F.lit(t)) for t in model.technologies])
+    scored = text.select("capture_id", "domain", predict(bucket_ids(F.col("tokens")), "technologies", named).alias("s"))
     return scored.select(
         "capture_id", "domain", F.explode(F.arrays_zip("s.technology", "s.probability")).alias("z")
     ).select("capture_id", "domain", F.col("z.technology").alias("technology"), F.col("z.probability").alias("probability"))
@@ -200,7 +225,7 @@ def learned_stack_classifier(captures: DataFrame, rules: DataFrame, resolved: Da
     )
 
 
-def evaluate(captures: DataFrame, resolved: DataFrame, folds: int = 5) -> DataFrame:
+def evaluate(captures: DataFrame, rules: DataFrame, resolved: DataFrame, folds: int = 5) -> DataFrame:
     """Held-out precision and recall of the learned detector per labelled technology.
 
     Domains are dealt into folds by a hash, and the pairs of a fold are judged
@@ -208,7 +233,7 @@ def evaluate(captures: DataFrame, resolved: DataFrame, folds: int = 5) -> DataFr
     """
     shared_dir(captures.sparkSession)
     held_by = F.pmod(F.xxhash64("domain"), F.lit(folds))
-    pairs = written(training_pairs(evidence_tokens(captures).checkpoint(), resolved).withColumn("fold", held_by), "classifier")
+    pairs = written(training_pairs(evidence_tokens(captures, rules).checkpoint(), resolved).withColumn("fold", held_by), "classifier")
     most = MAX_WEIGHT_BYTES // (BUCKETS * 4) + 1
     techs = sorted(r["technology"] for r in pairs.select("technology").distinct().limit(most).collect())
     judged = pairs.limit(0).withColumn("probability", F.lit(0.0))

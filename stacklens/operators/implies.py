@@ -1,8 +1,8 @@
 """Technology implications: a plugin implies its platform (Yoast SEO -> WordPress).
 
 Implication edges are a small catalogue table.  The closure of the edge graph
-is computed once, over the edges alone, by iterated joins until no path grows
-(cycles terminate because a path never revisits a node).  Stacks are then
+is computed once, over the edges alone, by joins that go on until no new pair
+is reached.  Stacks are then
 extended in one projection: the size-checked closure is compiled into a
 literal lookup map, so there is no join and no second pass over the stacks.
 """
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stacklens.storage import written
+
 # Largest implication catalogue broadcast to every task.
 MAX_EDGES = 100_000
 
@@ -28,32 +30,16 @@ def _edges(implies: DataFrame, catalog: str | None) -> DataFrame:
 def closure(edges: DataFrame) -> DataFrame:
     """(src, dst, depth): every node reachable from src, at its shortest depth.
 
-    Paths are grown one edge per round with a broadcast join of the current
-    frontier against the edges; a path never revisits a node, so cycles end.
-    Each frontier is cached, so a round joins a materialised frontier instead
-    of replaying the earlier rounds.
+    Each round goes one edge on from the pairs that the last one found and
+    keeps those not seen before, so cycles end and no pair is followed twice.
     """
-    frontier = edges.select("src", "dst", F.lit(1).alias("depth"), F.array("src", "dst").alias("path")).cache()
-    found = [frontier]
-    while not frontier.isEmpty():
-        step = (
-            frontier.alias("f")
-            .join(F.broadcast(edges.alias("e")), F.col("f.dst") == F.col("e.src"))
-            .where(~F.array_contains(F.col("f.path"), F.col("e.dst")))
-            .select(
-                F.col("f.src").alias("src"),
-                F.col("e.dst").alias("dst"),
-                (F.col("f.depth") + 1).alias("depth"),
-                F.concat(F.col("f.path"), F.array(F.col("e.dst"))).alias("path"),
-            )
-            .cache()
-        )
-        found.append(step)
-        frontier = step
-    reach = found[0]
-    for step in found[1:]:
-        reach = reach.unionByName(step)
-    return reach.groupBy("src", "dst").agg(F.min("depth").alias("depth"))
+    found = new = written(edges.select("src", "dst", F.lit(1).alias("depth")), "implies")
+    onward = edges.select(F.col("src").alias("dst"), F.col("dst").alias("next"))
+    while not new.isEmpty():
+        step = new.join(onward, "dst").where("src != next").select("src", F.col("next").alias("dst"), (F.col("depth") + 1).alias("depth"))
+        new = written(step.distinct().join(found, ["src", "dst"], "left_anti"), "implies")
+        found = found.unionByName(new)
+    return found
 
 
 # Largest closure compiled into a literal lookup map.

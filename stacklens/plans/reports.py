@@ -318,7 +318,7 @@ def learned_stack_classifier(spark: SparkSession, d: str) -> DataFrame:
 def learned_detector_evaluation(spark: SparkSession, d: str) -> DataFrame:
     from stacklens.operators import classifier
 
-    return classifier.evaluate(_captures(spark, d), label_resolution(spark, d))
+    return classifier.evaluate(_captures(spark, d), _rules(spark, d), label_resolution(spark, d))
 
 
 def reviewed_page_disagreements(spark: SparkSession, d: str) -> DataFrame:

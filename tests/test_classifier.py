@@ -34,3 +34,13 @@ def test_labels_without_a_rule_are_learned(spark, data_dir):
     resolved = spark.createDataFrame(made_up, "domain string, technology string, present boolean")
     found = classifier.learned_stack_classifier(caps, rules, resolved)
     assert {r.technology for r in found.select("technology").distinct().collect()} == {"Unlisted Builder"}
+
+
+def test_held_out_verdicts_beat_the_commoner_one(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.1")
+    rules = read_rules(spark, folder)
+    resolved = labels.label_resolution(read_labels(spark, folder), rules)
+    found = classifier.evaluate(read_captures(spark, folder), rules, resolved).collect()
+    assert sum(r.n_present + r.n_absent for r in found) >= 1000
+    assert sum(r.tp + r.n_absent - r.fp for r in found) > sum(max(r.n_present, r.n_absent) for r in found)
+    assert all((r.recall is None) == (r.n_present == 0) and (r.precision is None) == (r.tp + r.fp == 0) for r in found)
