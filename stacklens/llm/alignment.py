@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stacklens.llm.batches import kept, parts
-from stacklens.llm.pieces import byte_characters
+from stacklens.llm.pieces import byte_characters, visible
 from stacklens.llm.storage import texts, written
 
 _SPACES_MEET = re.compile(r"\s\s|\s\Z")
@@ -86,6 +86,7 @@ class Aligner:
         self._a.encode_special_tokens = True
         self._a.no_truncation()
         self._a.no_padding()
+        self._merge = self._a.model.tokenize
         self._b = sentencepiece.SentencePieceProcessor(model_proto=model)
         byte_of = {c: b for b, c in enumerate(byte_characters())}
         names = [self._a.id_to_token(i) or "" for i in range(self._a.get_vocab_size())]
@@ -94,6 +95,7 @@ class Aligner:
         self._b_bytes = [
             bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)
         ]
+        self._a_sizes, self._b_sizes = (np.array(list(map(len, spelled))) for spelled in (self._a_bytes, self._b_bytes))
         self._links, self._max_parts = links, max_parts
         self._parts: dict[str, tuple[int, int, str, bytes] | None] = {}
 
@@ -115,26 +117,41 @@ class Aligner:
         return sum(n_a), sum(n_b), ";".join(groups), b"".join(links)
 
     def _ids(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        a = [e.ids for e in self._a.encode_batch(texts, add_special_tokens=False)]
+        a = list(map(self._word_ids, texts))
+        others = [n for n, ids in enumerate(a) if ids is None]
+        for n, found in zip(others, self._a.encode_batch([texts[n] for n in others], add_special_tokens=False), strict=True):
+            a[n] = found.ids
         # The model sets a space before each text: it takes the place of the first one, or goes again.
         b = self._b.encode([t[1:] if t[0] == " " else t for t in texts], num_threads=1)
         return a, [ids if t[0] == " " else ids[1:] for t, ids in zip(texts, b, strict=True)]
 
+    def _word_ids(self, text: str) -> list[int] | None:
+        """The first tokenizer's ids of a word with a space before and perhaps a mark after it; it merges both by themselves."""
+        word, mark = (text[:-1], text[-1]) if text[-1] in ",.;:!?" else (text, "")
+        if text[0] != " " or not word[1:].isalpha():
+            return None
+        ids = [t.id for t in self._merge(visible(word.encode()))]
+        return ids + [t.id for t in self._merge(mark)] if mark else ids
+
     def _align(self, new: list[str]) -> list[tuple[int, int, str, bytes] | None]:
         all_a, all_b = self._ids(new)
-        spelled = [
-            b"".join(map(self._a_bytes.__getitem__, a)) == (data := t.encode()) == b"".join(map(self._b_bytes.__getitem__, b))
-            for t, a, b in zip(new, all_a, all_b, strict=True)
-        ]
+        spelled = self._spelled(new, all_a, self._a_bytes, self._a_sizes) & self._spelled(new, all_b, self._b_bytes, self._b_sizes)
         right = [(a, b) for a, b, ok in zip(all_a, all_b, spelled) if ok]
         aligned = iter(self._linked([a for a, _ in right], [b for _, b in right]) if right else ())
         return [next(aligned) if ok else None for ok in spelled]
 
+    def _spelled(self, new: list[str], all_ids: list[list[int]], spelling: list[bytes], sizes: np.ndarray) -> np.ndarray:
+        """Whether the tokens of each text join to its bytes."""
+        data, ids = list(map(str.encode, new)), list(chain.from_iterable(all_ids))
+        ends = np.concatenate([[0], np.cumsum(sizes[np.array(ids, np.int64)])])[np.cumsum(list(map(len, all_ids)))]
+        if b"".join(map(spelling.__getitem__, ids)) == b"".join(data) and (ends == np.cumsum(list(map(len, data)))).all():
+            return np.ones(len(new), bool)
+        return np.array([b"".join(map(spelling.__getitem__, own)) == text for own, text in zip(all_ids, data, strict=True)])
+
     def _linked(self, all_a: list[list[int]], all_b: list[list[int]]) -> Iterator[tuple[int, int, str, bytes]]:
         """Align token lists that spell the same bytes, side by side in one pair of matrices."""
-        ids_a, ids_b = (np.array([i for ids in lists for i in ids], np.int64) for lists in (all_a, all_b))
-        end_a = np.cumsum([len(self._a_bytes[i]) for i in ids_a])
-        end_b = np.cumsum([len(self._b_bytes[i]) for i in ids_b])
+        ids_a, ids_b = (np.array(list(chain.from_iterable(lists)), np.int64) for lists in (all_a, all_b))
+        end_a, end_b = np.cumsum(self._a_sizes[ids_a]), np.cumsum(self._b_sizes[ids_b])
         bytes_a, bytes_b = blocks(end_a), blocks(end_b)
         row, column, _ = product(bytes_a, transposed(bytes_b, int(end_b[-1])))
         together = end_a[row] == end_b[column]

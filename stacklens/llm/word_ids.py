@@ -32,6 +32,7 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._merge = self._tokenizer.model.tokenize
         special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._special = re.compile("|".join(map(re.escape, special)) or "(?!)").search
         self._packed = [struct.pack("<I", i) for i in range(self._tokenizer.get_vocab_size())]
@@ -64,7 +65,7 @@ class WordEncoder:
         ids = self._plain.get(match)
         if ids is None:
             lower = match.lower()
-            found = self._tokenizer.model.tokenize(lower if lower.isascii() else visible(lower.encode()))
+            found = self._merge(lower if lower.isascii() else visible(lower.encode()))
             ids = self._plain[match] = b"".join([self._packed[t.id] for t in found])
         return ids
 
