@@ -176,3 +176,29 @@ def rule_candidates(latest: DataFrame, resolved: DataFrame, min_domains: int = 2
         )
         .where("share_missed > share_other")
     )
+
+
+def rule_weights(rules: DataFrame, labels: DataFrame, reviewed: DataFrame, fired: DataFrame) -> DataFrame:
+    """(ordinal, technology, n_confirmed, n_refuted, weight): how often reviewed pages confirm each rule.
+
+    A label speaks about a rule of its technology that fires on the reviewed
+    capture.  The weight is the share of confirming labels in percent, at
+    least 1; a rule without labels keeps its own.
+    """
+    def name(column: str):
+        return F.lower(_strip(F.col(column)))
+
+    votes = (
+        labels.where("present is not null").select("label_id", "present", name("technology").alias("labelled"))
+        .join(reviewed.where("capture_id is not null"), "label_id")
+        .join(fired.select("capture_id", F.explode("fired").alias("f")), "capture_id")
+        .where(F.col("labelled") == F.lower(_strip(F.col("f.technology"))))
+        .groupBy(F.col("f.ordinal").alias("ordinal"))
+        .agg(F.count(F.when(F.col("present"), 1)).alias("yes"), F.count(F.when(~F.col("present"), 1)).alias("no"))
+    )
+    confirmed, refuted = (F.coalesce(c, F.lit(0)).cast("bigint") for c in ("yes", "no"))
+    share = F.floor(100 * F.col("yes") / (F.col("yes") + F.col("no")) + 0.5)
+    weight = F.coalesce(F.when(share.isNotNull(), F.greatest(share, F.lit(1))), "weight", F.lit(100)).cast("int")
+    return rules.join(votes, "ordinal", "left").select(
+        "ordinal", "technology", confirmed.alias("n_confirmed"), refuted.alias("n_refuted"), weight.alias("weight")
+    )

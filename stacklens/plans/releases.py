@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stacklens import sources as src
-from stacklens.operators import detect, history, releases
+from stacklens.operators import detect, history, labels, releases
 from stacklens.plans.jobs import current_version, ingestion_halves, list_dirs
-from stacklens.storage import run_dir
+from stacklens.storage import broadcast_up_to, run_dir, written
 
 
 def publish(df: DataFrame, root: str) -> str:
@@ -68,6 +68,26 @@ def release_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return release_catalog_job(*_catalogues(spark, tables_dir), run_dir(spark, "release_catalog"))
 
 
+def enrich_domain_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the domain list with the newest stack of every site it names."""
+    captures, root = src.read_captures(spark, tables_dir), run_dir(spark, "enriched_list")
+    stacked = detect.stacks(captures, src.read_rules(spark, tables_dir), keep=("capture_id", "domain", "fetched_at"))
+    publish(history.enrich_domain_list(src.read_domain_list(spark, tables_dir), captures, history.latest_stacks(stacked)), root)
+    return read_published(spark, root)
+
+
+def rule_weights_from_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the catalogue with weights from reviewed pages, ready for scoring, and return the weights with their labels."""
+    root, rules, reviewed = run_dir(spark, "rule_weights"), src.read_rules(spark, tables_dir), src.read_reviewed_pages(spark, tables_dir)
+    seen = written(reviewed.where("capture_id is not null").select("capture_id").distinct(), "rule_weights")
+    captures = src.read_captures(spark, tables_dir).join(broadcast_up_to(seen, 2_000_000), "capture_id", "left_semi")
+    fired = detect.fired(captures, rules, catalog=None)
+    publish(labels.rule_weights(rules, src.read_labels(spark, tables_dir), reviewed, fired), os.path.join(root, "weights"))
+    weights = read_published(spark, os.path.join(root, "weights"))
+    publish(rules.drop("weight").join(weights.select("ordinal", "weight"), "ordinal"), os.path.join(root, "catalogue"))
+    return weights
+
+
 def catalog_diff_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The captures whose stack each change in the proposed catalogue would alter."""
     return releases.catalog_diff_impact(*_catalogues(spark, tables_dir))

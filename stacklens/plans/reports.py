@@ -286,6 +286,10 @@ def technology_migrations(spark: SparkSession, d: str) -> DataFrame:
     return history.technology_migrations(stack_changes(spark, d), builtin.select("technology", "category"))
 
 
+def needle_words(spark: SparkSession, d: str) -> DataFrame:
+    return versions.needle_words(_captures(spark, d), _rules(spark, d))
+
+
 def technology_versions(spark: SparkSession, d: str) -> DataFrame:
     return versions.technology_versions(_captures(spark, d), _rules(spark, d))
 

@@ -246,3 +246,54 @@ def test_rule_candidates_stand_out_on_missed_domains(spark, world):
                 expected.append((name, *item, n, n_other[item], *shares))
     assert rows(reports.rule_candidates_from_labels(spark, world.folder)) == sorted(expected, key=repr)
     assert expected
+
+
+def test_entries_of_any_form_get_the_answer_of_their_site(spark, world):
+    latest, tried, found = world.latest(), {world.key(c) for c in world.captures}, {}
+    for r in plans.enrich_domain_list(spark, world.folder).collect():
+        found[r.entry_id] = r
+    assert found.keys() == {e["entry_id"] for e in world.domain_list}
+    for e in world.domain_list:
+        host = (e["root_domain"] or "").strip(" \t\r\n")
+        host = re.split("[/?#]", host.split("://", 1)[-1])[0].rsplit("@", 1)[-1].split(":")[0]
+        host = re.sub(r"\.\Z", "", host).lower()
+        host = host if "." in host and not re.search(r"\s", host) else None
+        capture = latest.get(host)
+        outcome = "no_host" if host is None else "answered" if capture else "failed" if host in tried else "not_crawled"
+        r = found[e["entry_id"]]
+        assert (r.root_domain, r.host, r.outcome, r.capture_id) == (e["root_domain"], host, outcome, capture)
+        assert r.technologies == (world.stacks[capture] if capture else None)
+
+
+def test_rule_weights_are_shares_of_confirming_labels(spark, world):
+    page = {r["label_id"]: r["capture_id"] for r in world.reviewed_pages}
+    expected = []
+    for rule in world.signature_rules:
+        votes = [x["present"] for x in world.verified_stacks
+                 if x["present"] is not None and page.get(x["label_id"]) in world.evidence
+                 and x["technology"].strip().lower() == rule["technology"].strip().lower() and world.fires(rule, page[x["label_id"]])]
+        yes, old = sum(votes), 100 if rule["weight"] is None else rule["weight"]
+        weight = max(1, int(100 * yes / len(votes) + 0.5)) if votes else old
+        expected.append((rule["ordinal"], rule["technology"], yes, len(votes) - yes, weight))
+    assert rows(plans.rule_weights_from_labels(spark, world.folder)) == sorted(expected, key=repr)
+
+
+def test_needles_stand_in_whole_words(spark, world):
+    holding = defaultdict(dict)
+    for c, e in world.evidence.items():
+        for r in world.builtin:
+            words = set()
+            for text in e.scripts if r["vector"] == "script" else []:
+                at = text.find(r["needle"])
+                while at >= 0:
+                    first, last = at, at + len(r["needle"])
+                    while first and (text[first - 1].isalpha() or text[first - 1] in "0123456789"):
+                        first -= 1
+                    while last < len(text) and (text[last].isalpha() or text[last] in "0123456789"):
+                        last += 1
+                    words.add(text[first:last])
+                    at = text.find(r["needle"], at + 1)
+            for word in words:
+                holding[r["ordinal"], r["technology"], word][c] = len(words) == 1
+    expected = [(*k, len(cs), len({world.key(c) for c in cs} - {None}), sum(cs.values())) for k, cs in holding.items()]
+    assert rows(reports.needle_words(spark, world.folder)) == sorted(expected, key=repr)
