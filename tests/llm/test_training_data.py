@@ -173,7 +173,7 @@ def test_benchmark_overlaps_survive_substitutions(spark, docs, empty):
     benchmark = spark.createDataFrame([(1, " ".join(item)), (2, None), (3, "too short")], "item_id bigint, text string")
     found = decontamination.benchmark_overlaps(table, benchmark).collect()
     assert {(r.doc_id, r.item_id, r.n_equal, r.first_word) for r in found} == {(0, 1, 20, 1), (1, 1, 17, 1)}
-    assert decontamination.benchmark_overlaps(docs, benchmark).count() == 0
+    assert decontamination.benchmark_overlaps(docs, benchmark.filter("item_id != 3")).count() == 0
     assert decontamination.benchmark_overlaps(empty, benchmark).count() == 0
 
 
@@ -258,3 +258,13 @@ def test_toxic_marginals_equal_a_sum_over_all_taggings():
             assert np.allclose(model.marginals(features, bounds)[0], expected, atol=1e-5)
         finally:
             toxicity._CHAIN = before
+
+
+def test_short_benchmark_items_are_found_with_one_changed_word(spark):
+    for size in range(1, 13):
+        item, texts = [f"w{i}" for i in range(size)], []
+        for changed in range(-1, size):
+            texts.append("some text " + " ".join("new" if i == changed else w for i, w in enumerate(item)) + " goes on")
+        benchmark = spark.createDataFrame([(1, " ".join(item)), (2, "x " * 20)], "item_id bigint, text string")
+        found = decontamination.benchmark_overlaps(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), benchmark)
+        assert {r.doc_id for r in found.collect()} == (set(range(len(texts))) if size > 6 else {0})
