@@ -39,16 +39,17 @@ def _split_at(table: DataFrame, patterns: list[Column]) -> DataFrame:
     """A row per match, with its kind (the place of its pattern), value, start, end and the texts around it."""
     cut = table.select(
         "doc_id",
+        F.monotonically_increasing_id().alias("row"),  # keeps rows apart that repeat an id
         F.array(*[
             F.struct(F.regexp_extract_all("text", p, F.lit(0)).alias("value"), F.split("text", p, -1).alias("gap")) for p in patterns
         ]).alias("cut"),
     )
-    by_kind = cut.select("doc_id", F.posexplode("cut").alias("kind", "cut")).filter(F.size("cut.value") > 0)
-    rows = by_kind.select("doc_id", "kind", F.posexplode(F.arrays_zip("cut.value", "cut.gap")).alias("n", "at")).select(
-        "doc_id", "kind", "n", F.col("at.value").alias("value"), F.length("at.gap").alias("gap"),
+    by_kind = cut.select("doc_id", "row", F.posexplode("cut").alias("kind", "cut")).filter(F.size("cut.value") > 0)
+    rows = by_kind.select("doc_id", "row", "kind", F.posexplode(F.arrays_zip("cut.value", "cut.gap")).alias("n", "at")).select(
+        "doc_id", "row", "kind", "n", F.col("at.value").alias("value"), F.length("at.gap").alias("gap"),
         F.right("at.gap", F.lit(_AROUND)).alias("before"), F.left("at.gap", F.lit(_AROUND)).alias("after"),
     ) 
-    order = Window.partitionBy("doc_id", "kind").orderBy("n")
+    order = Window.partitionBy("row", "kind").orderBy("n")
     length = F.coalesce(F.length("value"), F.lit(0))
     return (
         rows.withColumn("end", F.sum(F.col("gap") + length).over(order.rowsBetween(Window.unboundedPreceding, 0)))
@@ -109,8 +110,8 @@ def find_spans(
     """Per document: doc_id, spans (start, kind, end), in order.
 
     Starts and ends count code points, ends exclusive; ``kind`` is a place in
-    ``KINDS``.  Every whole text is read; a null text is empty.  Only doc_id
-    and text are looked at.
+    ``KINDS``.  Every whole text is read; a null text is empty.  Copies of
+    a row count once.  Only doc_id and text are looked at.
     """
     docs = texts(docs)
     found = written(_split_at(docs, [F.lit(p) for p in PATTERNS]).filter(_valid()), "personal_data")
@@ -132,20 +133,20 @@ def find_spans(
     span = F.struct(F.col("start").cast("bigint").alias("start"), F.col("kind").cast("int").alias("kind"), F.col("end").cast("bigint").alias("end"))
     spans = found.select("doc_id", span.alias("span")).union(terms.select("doc_id", span.alias("span")))
     nothing = docs.select("doc_id", F.lit(None).cast(spans.schema["span"].dataType).alias("span"))
-    return nothing.union(spans).groupBy("doc_id").agg(F.sort_array(F.collect_list("span")).alias("spans"))
+    return nothing.union(spans).groupBy("doc_id").agg(F.sort_array(F.collect_set("span")).alias("spans"))
 
 
 def sanitise(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """``docs`` with every span in ``text`` replaced: by its kind in brackets, or by nothing if removed."""
     marks = F.array(*[F.lit("" if kind == "removed" else f"[{kind.upper()}]") for kind in KINDS])
-    joined = docs.join(spans.filter(F.size("spans") > 0), "doc_id", "left")
+    joined = docs.join(spans.filter(F.size("spans") > 0).select("doc_id", F.col("spans").alias("_found")), "doc_id", "left")
     pieces = F.transform(
-        "spans",
+        "_found",
         lambda s, i: F.concat(
-            F.substring("text", F.coalesce(F.get("spans", i - 1)["end"], F.lit(0)).cast("int") + 1, (s["start"] - F.coalesce(F.get("spans", i - 1)["end"], F.lit(0))).cast("int")),
+            F.substring("text", F.coalesce(F.get("_found", i - 1)["end"], F.lit(0)).cast("int") + 1, (s["start"] - F.coalesce(F.get("_found", i - 1)["end"], F.lit(0))).cast("int")),
             F.get(marks, s["kind"]),
         ),
     )
-    rest = F.substring("text", F.element_at("spans", -1)["end"].cast("int") + 1, F.length("text"))
-    clean = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.concat(F.array_join(pieces, ""), rest))
+    rest = F.substring("text", F.element_at("_found", -1)["end"].cast("int") + 1, F.length("text"))
+    clean = F.when(F.col("_found").isNull(), F.col("text")).otherwise(F.concat(F.array_join(pieces, ""), rest))
     return joined.withColumn("text", clean).select(docs.columns)

@@ -268,3 +268,11 @@ def test_short_benchmark_items_are_found_with_one_changed_word(spark):
         benchmark = spark.createDataFrame([(1, " ".join(item)), (2, "x " * 20)], "item_id bigint, text string")
         found = decontamination.benchmark_overlaps(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), benchmark)
         assert {r.doc_id for r in found.collect()} == (set(range(len(texts))) if size > 6 else {0})
+
+
+def test_personal_data_of_repeated_rows_and_clashing_columns(spark):
+    text = "mail a.b@mail.test or c@mail.test now"
+    docs = spark.createDataFrame([(1, text, "x"), (1, text, "x"), (2, None, "y")], "doc_id bigint, text string, spans string")
+    spans = personal_data.find_spans(docs)
+    assert [tuple(s) for s in rows(spans)[1].spans] == [(5, 0, 18), (22, 0, 33)]
+    assert sorted(tuple(r) for r in personal_data.sanitise(docs, spans).collect() if r.text) == [(1, "mail [EMAIL] or [EMAIL] now", "x")] * 2
