@@ -75,3 +75,24 @@ def test_detection_plan_scans_bodies_once_with_pushed_filters(spark, sf001, rule
     assert optimized.count("regexp_extract_all(coalesce(body") == 1
     assert "PushedFilters: [IsNotNull(status), IsNull(error), GreaterThanOrEqual(status,200)" in plan
     assert "ingested_at" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_page_bodies_are_not_shuffled(spark, sf001, tmp_path):
+    """A table of many splits: only ids and what was derived from repeated rows may travel."""
+    import re
+
+    from stacklens.operators import extract
+    from stacklens.schemas import CAPTURES
+    from stacklens.sources import read_captures
+
+    read_captures(spark, sf001).repartition(8).write.parquet(str(tmp_path / "captures"))
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.openCostInBytes", str(128 << 20))  # one split a file
+    try:
+        captures = spark.read.schema(CAPTURES).parquet(str(tmp_path / "captures"))
+        for derive in (extract.extract_features, extract.extract_links, extract.script_sources):
+            plan = derive(captures)._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+            exchanges = re.findall(r"^\(\d+\) (?:Broadcast)?Exchange\n(Input.*)", plan, re.M)
+            assert exchanges and not any("body#" in columns for columns in exchanges)
+    finally:
+        spark.conf.set("spark.sql.files.openCostInBytes", before)
