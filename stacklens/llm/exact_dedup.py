@@ -20,22 +20,31 @@ from pyspark.sql import functions as F
 
 from stacklens.llm.storage import broadcast_up_to, texts, written
 
-#: The directory never looks at more bits, so it has at most 65,536 slots.
-MAX_DEPTH = 16
 
+def depth_for(entries: int, capacity: int) -> int:
+    """Bits of the key that the directory looks at.
 
-def directory(loads: dict[int, int], capacity: int) -> list[int]:
-    """The bucket of each slot, given the entries under every ``MAX_DEPTH``-bit prefix.
+    It doubles until evenly spread entries leave every slot at most half full.
+    Then only copies of one text can overfill a slot, and no bit tells those apart.
+    """
+    depth = 0
+    while entries * 2 > capacity << depth:
+        depth += 1
+    return depth
+
+
+def directory(loads: dict[int, int], capacity: int, depth: int) -> list[int]:
+    """The bucket of each slot, given the entries under every ``depth``-bit prefix.
 
     A bucket within ``capacity`` keeps all its slots; an overfull one is split
     by the next bit of the key.
     """
-    sums = [loads.get(slot, 0) for slot in range(1 << MAX_DEPTH)]
+    sums = [loads.get(slot, 0) for slot in range(1 << depth)]
     before = [0]
     for load in sums:
         before.append(before[-1] + load)
     slots: list[int] = []
-    waiting, bucket = [(0, 1 << MAX_DEPTH)], 0
+    waiting, bucket = [(0, 1 << depth)], 0
     while waiting:
         first, last = waiting.pop()
         if before[last] - before[first] > capacity and last - first > 1:
@@ -58,8 +67,8 @@ def exact_duplicates(docs: DataFrame, capacity: int = 100_000) -> DataFrame:
 
     Texts are equal if their bytes are; a null text counts as empty.  The
     largest id of a group stays.  Columns besides ``doc_id`` and ``text`` are
-    ignored.  ``capacity`` bounds the entries of a bucket, but for keys that
-    agree in all bits of the directory.
+    ignored.  ``capacity`` bounds the entries of a bucket, but for copies of
+    one text, which are merged where they are read.
     """
     spark = docs.sparkSession
     entries = written(
@@ -71,9 +80,10 @@ def exact_duplicates(docs: DataFrame, capacity: int = 100_000) -> DataFrame:
         ),
         "exact_dedup",
     )
-    prefix = F.shiftrightunsigned("key", 64 - MAX_DEPTH).cast("int")
+    depth = depth_for(entries.count(), capacity)
+    prefix = (F.shiftrightunsigned("key", 64 - depth) if depth else F.lit(0)).cast("int")
     loads = {r.slot: r["count"] for r in entries.groupBy(prefix.alias("slot")).count().collect()}
-    slots = spark.createDataFrame(list(enumerate(directory(loads, capacity))), "slot int, bucket int")
+    slots = spark.createDataFrame(list(enumerate(directory(loads, capacity, depth))), "slot int, bucket int")
     placed = entries.withColumn("slot", prefix).join(F.broadcast(slots), "slot")
 
     def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -30,13 +30,16 @@ PATTERNS = (
     r"[0-9](?:[\x20-]?[0-9])++",
     r"\+[0-9][\x20().0-9-]+[0-9]",
 )
-#: Characters kept on either side of a match.
-_AROUND = 160
 _NOT_WORD = r"[^\p{L}\p{N}]+"
 
 
-def _split_at(table: DataFrame, patterns: list[Column]) -> DataFrame:
-    """A row per match, with its kind (the place of its pattern), value, start, end and the texts around it."""
+def _split_at(table: DataFrame, patterns: list[Column], near: int = 0) -> DataFrame:
+    """A row per match, with its kind (the place of its pattern), value, start and end.
+
+    ``before`` and ``after`` hold the text around it, as far as ``near`` whole
+    words or the next match of the kind.
+    """
+    words = rf"^(?:[^\p{{L}}\p{{N}}]*+[\p{{L}}\p{{N}}]++){{0,{near}}}"
     cut = table.select(
         "doc_id",
         F.monotonically_increasing_id().alias("row"),  # keeps rows apart that repeat an id
@@ -47,8 +50,8 @@ def _split_at(table: DataFrame, patterns: list[Column]) -> DataFrame:
     by_kind = cut.select("doc_id", "row", F.posexplode("cut").alias("kind", "cut")).filter(F.size("cut.value") > 0)
     rows = by_kind.select("doc_id", "row", "kind", F.posexplode(F.arrays_zip("cut.value", "cut.gap")).alias("n", "at")).select(
         "doc_id", "row", "kind", "n", F.col("at.value").alias("value"), F.length("at.gap").alias("gap"),
-        F.right("at.gap", F.lit(_AROUND)).alias("before"), F.left("at.gap", F.lit(_AROUND)).alias("after"),
-    ) 
+        F.reverse(F.regexp_extract(F.reverse("at.gap"), words, 0)).alias("before"), F.regexp_extract("at.gap", words, 0).alias("after"),
+    )
     order = Window.partitionBy("row", "kind").orderBy("n")
     length = F.coalesce(F.length("value"), F.lit(0))
     return (
@@ -81,13 +84,9 @@ def _corpus_terms(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return words.join(broadcast_up_to(wanted, 2_000_000), "term")
 
 
-def disclosing_terms(docs: DataFrame, found: DataFrame, near: int, contexts: int) -> DataFrame:
-    """Terms seen within ``near`` words of a value in ``contexts`` different surroundings: term, disclosure."""
-    before, after = (F.filter(F.split(side, _NOT_WORD), lambda w: w != "") for side in ("before", "after"))
-    whole = [F.when(F.length(side) < _AROUND, 1).otherwise(2) for side in ("before", "after")]  # the outermost word may be cut
-    before = F.slice(F.reverse(F.slice(before, whole[0], _AROUND)), 1, near)
-    after = F.slice(F.reverse(F.slice(F.reverse(after), whole[1], _AROUND)), 1, near)
-    around = found.select("doc_id", "value", F.transform(F.concat(before, after), F.lower).alias("terms"))
+def disclosing_terms(docs: DataFrame, found: DataFrame, contexts: int) -> DataFrame:
+    """Terms seen beside a value in ``contexts`` different surroundings: term, disclosure."""
+    around = found.select("doc_id", "value", F.split(F.lower(F.concat_ws(" ", "before", "after")), _NOT_WORD).alias("terms"))
     beside = around.select("doc_id", "value", F.hash("terms").alias("context"), F.explode("terms").alias("term"))
     beside = beside.filter(F.col("term").rlike(r"\p{L}.*\p{L}.*\p{L}"))
     together = written(
@@ -114,9 +113,9 @@ def find_spans(
     a row count once.  Only doc_id and text are looked at.
     """
     docs = texts(docs)
-    found = written(_split_at(docs, [F.lit(p) for p in PATTERNS]).filter(_valid()), "personal_data")
+    found = written(_split_at(docs, [F.lit(p) for p in PATTERNS], near).filter(_valid()), "personal_data")
     strong = written(
-        disclosing_terms(docs, found, near, contexts)
+        disclosing_terms(docs, found, contexts)
         .filter(F.col("disclosure") >= generalise_at)
         .select("term", F.when(F.col("disclosure") >= remove_at, 0).otherwise(1).alias("mild")),
         "personal_data",

@@ -136,10 +136,21 @@ def test_exact_duplicates(docs, empty):
 
 def test_directory_splits_overfull_buckets():
     loads = {0: 5, 1: 5, 40_000: 3}
-    slots = exact_dedup.directory(loads, 6)
-    assert len(slots) == 1 << exact_dedup.MAX_DEPTH
+    slots = exact_dedup.directory(loads, 6, 16)
+    assert len(slots) == 1 << 16
     assert slots[0] != slots[1] and slots[40_000] == slots[-1] != slots[0]
     assert slots == sorted(slots)
+    assert [exact_dedup.depth_for(n, 100) for n in (0, 50, 51, 100, 101, 50 << 20)] == [0, 0, 1, 1, 2, 20]
+
+
+def test_terms_count_by_words_not_by_characters(spark):
+    long = "w" * 200
+    texts = [f"{w} Zanthorpe {long} z@mail.test {long} Quillon {w}" for w in ("today", "later", "again")]
+    texts += [f"far Yorvale {w} b c d e z@mail.test" for w in ("one", "two", "three")]  # the sixth word away
+    texts += ["Zanthorpe Quillon Yorvale", *(f"plain words number{i} about nothing" for i in range(60))]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = rows(personal_data.find_spans(table, remove_at=2.0, generalise_at=0.5))
+    assert [texts[6][s.start : s.end] for s in found[6].spans] == ["Zanthorpe", "Quillon"]
 
 
 def test_near_duplicates_equal_brute_force(spark, empty):
