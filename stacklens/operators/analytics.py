@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stacklens.functions.keys import domain_key, is_absolute, url_host
 from stacklens.operators import catalog as cat
+from stacklens.storage import broadcast_up_to
 
 # Sketch size of the HLL estimators: 2^14 registers, about 0.8% relative error.
 HLL_LG_K = 14
@@ -111,14 +112,13 @@ def technology_categories(rules: DataFrame) -> DataFrame:
 def category_prevalence(stacked: DataFrame, rules: DataFrame) -> DataFrame:
     """Captures, domains and technologies per kind of technology.
 
-    The technology -> category map comes from the catalogue (bounded by its
-    size check) and is broadcast into the join.
+    The technology -> category map comes from the catalogue and is broadcast
+    into the join unless it is unusually large.
     """
-    cat.load_rules(rules)
     categories = technology_categories(rules)
     return (
         _pairs(stacked)
-        .join(F.broadcast(categories), "technology")
+        .join(broadcast_up_to(categories, 1_000_000), "technology")
         .groupBy("category")
         .agg(
             F.count_distinct("capture_id").alias("n_captures"),
@@ -209,16 +209,9 @@ def unmatched_header_values(features: DataFrame, rules: DataFrame) -> DataFrame:
     """Header values no builtin header rule of that field recognises."""
     header_rules = [r for r in cat.load_rules(rules) if r.vector == "header"]
 
-    def matched(name: str) -> Column:
-        hits = [F.col("value").contains(r.needle) for r in header_rules if r.field == name]
-        out = F.lit(False)
-        for h in hits:
-            out = out | h
-        return out
-
     recognised = F.lit(False)
     for h in PROFILED_HEADERS:
-        recognised = F.when(F.col("name") == h, matched(h)).otherwise(recognised)
+        recognised = F.when(F.col("name") == h, cat.contains_any(F.col("value"), [r for r in header_rules if r.field == h])).otherwise(recognised)
     return (
         _announced(features)
         .where(~recognised)
@@ -249,10 +242,7 @@ def _third_party(srcs: DataFrame) -> DataFrame:
 
 def unmatched_script_sources(srcs: DataFrame, rules: DataFrame, k: int = 20) -> DataFrame:
     """The k most widespread script srcs that no builtin script rule matches."""
-    needles = [r.needle for r in cat.load_rules(rules) if r.vector == "script"]
-    matched = F.lit(False)
-    for n in needles:
-        matched = matched | F.col("src").contains(n)
+    matched = cat.contains_any(F.col("src"), cat.load_rules(rules, vector="script"))
     top = (
         srcs.where(~matched)
         .select("src", "capture_id", domain_key(F.col("domain")).alias("dkey"))

@@ -4,49 +4,51 @@ A rule names an evidence vector (header, link, div_id, script, generator), an
 optional header field, a needle and a technology.  A rule fires when one
 single evidence item of its vector contains the needle as a plain substring.
 
-The catalogue is configuration, not data: it is read from its table with a
-hard size bound and compiled into one projection per page, so default
-detection needs no join and no shuffle.  Catalogues too large to compile are
-scored with :func:`stacklens.operators.detect.score_with_catalog`, which
-joins exploded evidence against the rules instead.
+The catalogue is configuration, not data: it is read once and applied to each
+page in place, so detection needs no join and no shuffle.  A small catalogue
+is compiled into one expression per rule.  A larger one becomes a constant
+array that each page is matched against, so plans stay small at any size.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+import re
+from collections import defaultdict
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stacklens.operators.extract import internal
 
 VECTORS = ("header", "link", "div_id", "script", "generator")
 
-# Largest catalogue compiled into a single projection.
+# Largest catalogue compiled to an expression per rule.
 MAX_COMPILED_RULES = 1024
 
 
 @dataclass(frozen=True)
 class Rule:
-    ordinal: int
+    """A rule; inside :func:`per_rule` all fields but ``vector`` and ``plain`` may be columns."""
+
+    ordinal: int | Column
     vector: str
-    field: str | None
-    needle: str
-    technology: str
+    field: str | Column | None
+    needle: str | Column
+    technology: str | Column
     category: str | None = None
     weight: int | None = None
+    plain: bool = True
+    quoted: str | Column = ""
 
-
-def compilable_rules(rules: DataFrame, catalog: str | None = "builtin") -> list[Rule] | None:
-    """The catalogue's rules when small enough to compile, else None."""
-    try:
-        return load_rules(rules, catalog=catalog)
-    except TooManyRules:
-        return None
-
-
-class TooManyRules(ValueError):
-    """The catalogue is larger than the compiled projection accepts."""
+    @classmethod
+    def of(cls, row: Row) -> Rule:
+        """A row of the catalogue; a needle is plain if joined items can be searched for it."""
+        plain = row["needle"] is None or (row["needle"] != "" and SEPARATOR not in row["needle"])
+        return cls(**row.asDict(), plain=plain, quoted=re.escape(row["needle"] or ""))
 
 
 def load_rules(rules: DataFrame, catalog: str | None = "builtin", vector: str | None = None) -> list[Rule]:
@@ -56,18 +58,47 @@ def load_rules(rules: DataFrame, catalog: str | None = "builtin", vector: str |
         df = df.where(F.col("catalog") == catalog)
     if vector is not None:
         df = df.where(F.col("vector") == vector)
-    rows = (
-        df.select("ordinal", "vector", "field", "needle", "technology", "category", "weight")
-        .orderBy("ordinal")
-        .limit(MAX_COMPILED_RULES + 1)
-        .collect()
-    )
-    if len(rows) > MAX_COMPILED_RULES:
-        raise TooManyRules(
-            f"catalogue holds more than {MAX_COMPILED_RULES} rules; "
-            "match it with the evidence join instead of compiling it"
-        )
-    return [Rule(**r.asDict()) for r in rows]
+    rows = df.select("ordinal", "vector", "field", "needle", "technology", "category", "weight").orderBy("ordinal").collect()
+    return [Rule.of(r) for r in rows]
+
+
+_LISTED = ("ordinal", "field", "needle", "technology", "quoted")
+
+
+def _listed(rules: list[Rule]) -> Column:
+    """The rules as a constant array."""
+    rows = json.dumps([{name: getattr(r, name) for name in _LISTED} for r in rules])
+    return F.from_json(F.lit(rows), "array<struct<ordinal:int,field:string,needle:string,technology:string,quoted:string>>")
+
+
+def _made(alike: list[Rule], make: Callable[[Rule], Column]) -> Column:
+    """``make`` of each of the rules, which have one vector and are all plain or all not."""
+    return F.transform(_listed(alike), lambda r: make(replace(alike[0], **{name: r[name] for name in _LISTED})))
+
+
+def per_rule(rules: list[Rule], make: Callable[[Rule], Column], kind: str) -> Column:
+    """Array of ``make(rule)`` by ordinal, without nulls.
+
+    ``make`` gives a struct of type ``kind`` that starts with the ordinal, or
+    null.  It is called for every rule of a small catalogue, and else once for
+    all rules of a vector, with columns for their fields.
+    """
+    if not rules:
+        return F.array().cast(f"array<{kind}>")
+    if len(rules) <= MAX_COMPILED_RULES:
+        return F.array_compact(F.array(*[make(r) for r in sorted(rules, key=lambda r: r.ordinal)]))
+    alike = defaultdict(list)
+    for rule in rules:
+        alike[rule.vector, rule.plain].append(rule)
+    made = [_made(group, make).cast(f"array<{kind}>") for group in alike.values()]
+    return F.array_sort(F.array_compact(F.concat(*made)))
+
+
+def contains_any(value: Column, rules: list[Rule]) -> Column:
+    """Whether ``value`` contains the needle of one of the rules."""
+    if len(rules) > MAX_COMPILED_RULES:
+        return F.exists(_listed(rules), lambda r: value.contains(r["needle"]))
+    return reduce(Column.__or__, [value.contains(r.needle) for r in rules], F.lit(False))
 
 
 def fires(rule: Rule, domain: Column | None = None) -> Column:
@@ -86,7 +117,7 @@ def fires(rule: Rule, domain: Column | None = None) -> Column:
     items = _ITEM_COLUMNS.get(rule.vector)
     if items is None:
         return F.lit(False)
-    if rule.needle == "" or SEPARATOR in rule.needle:
+    if not rule.plain:
         return F.exists(F.col(items), lambda x: x.contains(needle))
     # Items are joined with a character no needle holds, so a hit in the
     # joined text is a hit inside one single item.
@@ -112,25 +143,21 @@ def with_internal_links(features: DataFrame) -> DataFrame:
     )
 
 
-FIRED_TYPE = "array<struct<ordinal:int,technology:string,vector:string>>"
+FIRED = "struct<ordinal:int,technology:string,vector:string>"
 
 
 def fired_rules(rules: list[Rule]) -> Column:
     """Array of (ordinal, technology, vector) of the rules that fire, by ordinal."""
-    if not rules:
-        return F.array().cast(FIRED_TYPE)
-    hits = [
-        F.when(
-            fires(r),
-            F.struct(
-                F.lit(r.ordinal).cast("int").alias("ordinal"),
-                F.lit(r.technology).alias("technology"),
-                F.lit(r.vector).alias("vector"),
-            ),
+
+    def fired(rule: Rule) -> Column:
+        found = F.struct(
+            F.lit(rule.ordinal).cast("int").alias("ordinal"),
+            F.lit(rule.technology).alias("technology"),
+            F.lit(rule.vector).alias("vector"),
         )
-        for r in sorted(rules, key=lambda r: r.ordinal)
-    ]
-    return F.array_compact(F.array(*hits))
+        return F.when(fires(rule), found)
+
+    return per_rule(rules, fired, FIRED)
 
 
 def stack_of(fired: Column) -> Column:

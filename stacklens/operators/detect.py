@@ -9,7 +9,7 @@ rows keyed by ``capture_id`` rather than on page bodies.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +18,6 @@ from stacklens.functions.keys import domain_key
 from stacklens.operators import catalog as cat
 from stacklens.operators.extract import evidence, internal
 
-STACK_TYPE = "array<string>"
-
 
 def fired(
     captures: DataFrame,
@@ -33,22 +31,9 @@ def fired(
     With ``dedupe`` exact copies of a capture row collapse to one result row;
     streaming callers turn it off and de-duplicate with their own bounded state.
     """
-    compiled = cat.compilable_rules(rules, catalog=catalog)
     keep = list(dict.fromkeys([*keep, "domain"]))
     feats = cat.with_internal_links(evidence(captures, keep=keep))
-    if compiled is not None:
-        out = feats.select(*keep, cat.fired_rules(compiled).alias("fired"))
-    else:
-        # Too large to compile: match through the evidence join and regroup.
-        chosen = rules if catalog is None else rules.where(F.col("catalog") == catalog)
-        hits = (
-            rule_matches(feats, chosen)
-            .groupBy("capture_id")
-            .agg(F.array_sort(F.collect_set(F.struct("ordinal", "technology", "vector"))).alias("fired"))
-        )
-        out = feats.select(*keep).join(hits, "capture_id", "left").select(
-            *keep, F.coalesce("fired", F.array().cast(cat.FIRED_TYPE)).alias("fired")
-        )
+    out = feats.select(*keep, cat.fired_rules(cat.load_rules(rules, catalog=catalog)).alias("fired"))
     # Copies of a capture row are identical, so their result rows are too:
     # removing whole-row duplicates keeps a hash aggregate with map-side
     # combining (a key-only de-duplication would sort to pick first values).
@@ -164,16 +149,17 @@ def detection_evidence(captures: DataFrame, rules: DataFrame) -> DataFrame:
         _numbered(F.col("div_ids"), "item").alias("div_ids_pos"),
         _numbered(F.col("scripts"), "item").alias("scripts_pos"),
     )
-    hits = [
-        F.struct(
-            F.lit(r.ordinal).cast("int").alias("ordinal"),
-            F.lit(r.technology).alias("technology"),
-            F.lit(r.vector).alias("vector"),
-            _first_evidence(r).alias("ev"),
+
+    def found(rule: cat.Rule) -> Column:
+        return F.struct(
+            F.lit(rule.ordinal).cast("int").alias("ordinal"),
+            F.lit(rule.technology).alias("technology"),
+            F.lit(rule.vector).alias("vector"),
+            _first_evidence(rule).alias("ev"),
         )
-        for r in compiled
-    ]
-    arr = F.filter(F.array(*hits), lambda h: h["ev"].isNotNull()) if hits else F.array()
+
+    kind = "struct<ordinal:int,technology:string,vector:string,ev:struct<pos:int,evidence:string>>"
+    arr = F.filter(cat.per_rule(compiled, found, kind), lambda h: h["ev"].isNotNull())
     return (
         feats.select("capture_id", F.explode(arr).alias("h"))
         .select(
@@ -204,16 +190,15 @@ def strict_internal(link: Column, key: Column) -> Column:
 
 def _fires_strict(rule: cat.Rule) -> Column:
     needle = F.lit(rule.needle)
-    plain = rule.needle != "" and cat.SEPARATOR not in rule.needle
     if rule.vector == "script":
-        if plain:
+        if rule.plain:
             return F.col("script_attr_text").contains(needle)
         return F.exists(F.flatten("script_attrs"), lambda v: v.contains(needle))
     if rule.vector == "link":
-        if plain:
+        if rule.plain:
             # Every path is followed by the separator, so "needle + separator"
             # occurs exactly when some path ends with the needle.
-            return F.col("strict_path_text").contains(F.lit(rule.needle + cat.SEPARATOR))
+            return F.col("strict_path_text").contains(F.concat(needle, F.lit(cat.SEPARATOR)))
         return F.exists(F.col("strict_paths"), lambda u: u.endswith(needle))
     return cat.fires(rule)
 
@@ -235,9 +220,11 @@ def _strict_evidence(captures: DataFrame) -> DataFrame:
     )
 
 
-def _stack_expr(compiled: list[cat.Rule], test) -> Column:
-    hits = [F.when(test(r), F.lit(r.technology)) for r in compiled]
-    return F.array_distinct(F.array_compact(F.array(*hits))) if hits else F.array().cast(STACK_TYPE)
+def _stack_expr(rules: list[cat.Rule], test: Callable[[cat.Rule], Column]) -> Column:
+    def named(rule: cat.Rule) -> Column:
+        return F.when(test(rule), F.struct(F.lit(rule.ordinal).alias("ordinal"), F.lit(rule.technology).alias("technology")))
+
+    return cat.stack_of(cat.per_rule(rules, named, "struct<ordinal:int,technology:string>"))
 
 
 def detect_strict(captures: DataFrame, rules: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ def fired_versions(captures: DataFrame, hops: DataFrame, old: DataFrame, new: Da
     return detect.fired(captures, rules, catalog=None).join(redirected, "capture_id", "left").select(
         "capture_id",
         "domain",
-        F.array_sort(F.concat("fired", F.coalesce("redirected", F.array().cast(cat.FIRED_TYPE)))).alias("fired"),
+        F.array_sort(F.concat("fired", F.coalesce("redirected", F.array().cast(f"array<{cat.FIRED}>")))).alias("fired"),
     )
 
 

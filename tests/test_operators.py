@@ -331,23 +331,40 @@ def test_quarantine_outputs_partition_the_captures(spark, data_dir, tmp_path):
     assert set(clean_ids) | bad == all_ids and not set(clean_ids) & bad
 
 
-def test_large_catalogue_paths_agree(spark, sf001, rules, monkeypatch):
+def test_large_catalogues_give_equal_results(spark, sf001, rules, monkeypatch):
+    from stacklens.operators import analytics, extract, versions
     from stacklens.operators import catalog as cat
     from stacklens.sources import read_captures
 
     caps = read_captures(spark, sf001)
-    compiled = sorted((r.capture_id, r.domain, tuple(r.technologies))
-                      for r in detect.technology_stacks(caps, rules).collect())
-    scored = sorted(tuple(r) for r in detect.score_with_catalog(caps, rules).collect())
-    # Limits shrunk so the builtin catalogue takes the join path and the whole
-    # catalogue the salted join.
+    awkward = spark.createDataFrame(
+        [
+            ("builtin", 9001, "script", None, "jquery.min.js\\E(", "Odd name", None, None),
+            ("builtin", 9002, "div_id", None, "", "Any id", None, None),
+            ("builtin", 9003, "smell", None, "x", "Unknown kind", None, None),
+            ("builtin", 9004, "generator", None, None, "No needle", None, None),
+        ],
+        "catalog string, ordinal int, vector string, field string, needle string, technology string, category string, weight int",
+    )
+    more = rules.select(awkward.columns).union(awkward)
+
+    def answers():
+        sources, features = extract.script_sources_with_domain(caps), extract.header_features(caps)
+        frames = [
+            detect.technology_stacks(caps, more), detect.detect_strict(caps, more), detect.default_and_strict(caps, more),
+            detect.detection_evidence(caps, more), detect.score_with_catalog(caps, rules), versions.technology_versions(caps, more),
+            versions.needle_words(caps, more), analytics.unmatched_script_sources(sources, more),
+            analytics.unmatched_header_values(features, more),
+        ]
+        return [sorted(map(repr, frame.collect())) for frame in frames]
+
+    small = answers()
+    assert all(small)
+    # Limits shrunk so that these catalogues count as large.
     monkeypatch.setattr(cat, "MAX_COMPILED_RULES", 5)
     monkeypatch.setattr(detect, "MAX_BROADCAST_RULES", 5)
-    joined = sorted((r.capture_id, r.domain, tuple(r.technologies))
-                    for r in detect.technology_stacks(caps, rules).collect())
-    salted = sorted(tuple(r) for r in detect.score_with_catalog(caps, rules).collect())
-    assert joined == compiled
-    assert salted == scored
+    for few, many in zip(small, answers(), strict=True):
+        assert many == few
 
 
 @pytest.mark.parametrize(
