@@ -5,7 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stacklens.storage import broadcast_up_to, written
+from stacklens import storage
+from stacklens.storage import broadcast_up_to
+
+#: Bytes of text that Python functions get at a time while a table is written.
+_BATCH_BYTES = 4 << 20
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once and read back; Python functions in it get small batches.
+
+    By default a batch may hold 64 MB, of which each core keeps several copies.
+    """
+    conf, name = df.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = conf.get(name)
+    conf.set(name, _BATCH_BYTES)
+    try:
+        return storage.written(df, job)
+    finally:
+        conf.set(name, before)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
