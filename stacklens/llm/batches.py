@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import sys
 from collections.abc import Callable, Iterable, Iterator
 from types import ModuleType
@@ -13,6 +14,14 @@ import pyarrow.compute as pc
 PART_BYTES = 4 << 20
 
 
+def _give_back() -> None:
+    """Return freed memory to the system; idle Python workers would hold it while other steps run."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # absent outside glibc
+    if trim:
+        trim(0)
+
+
 def parts(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in order, in parts of at most ``limit`` bytes of ``column``."""
     for batch in batches:
@@ -25,6 +34,7 @@ def parts(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int =
             held += size
         if start < len(sizes):
             yield batch.slice(start)
+        _give_back()
 
 
 def kept(key: str, make: Callable[[], object]) -> object:
