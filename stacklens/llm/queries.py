@@ -118,11 +118,10 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans: Column | str) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
 
-    counts = [
-        F.size(F.filter("spans", lambda s, n=n: s["kind"] == n)).cast("bigint").alias(f"n_{kind}")
-        for n, kind in enumerate(personal_data.KINDS[:4])
-    ]
-    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed("spans").alias("spans"))
+    def count(kind: int) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{personal_data.KINDS[kind]}")
+
+    return found.select("doc_id", *map(count, range(4)), F.sha2(listed(base), 256).alias("base_sha256"), listed("spans").alias("spans"))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

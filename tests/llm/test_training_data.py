@@ -14,8 +14,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from stacklens.llm import (
-    byte_bpe, components, decontamination, exact_dedup, language, near_duplicates, personal_data, sharding, token_counts, token_files,
-    toxicity,
+    byte_bpe, components, decontamination, exact_dedup, language, near_duplicates, personal_data, queries, sharding, token_counts,
+    token_files, toxicity,
 ) 
 
 SCHEMA = "doc_id bigint, text string, lang string, ids string, key string, score int, slot string"
@@ -287,3 +287,11 @@ def test_personal_data_of_repeated_rows_and_clashing_columns(spark):
     spans = personal_data.find_spans(docs)
     assert [tuple(s) for s in rows(spans)[1].spans] == [(5, 0, 18), (22, 0, 33)]
     assert sorted(tuple(r) for r in personal_data.sanitise(docs, spans).collect() if r.text) == [(1, "mail [EMAIL] or [EMAIL] now", "x")] * 2
+
+
+def test_personal_data_is_counted_by_kind(spark, tmp_path):
+    # addresses and numbers made up for the test
+    texts = ["a@b.test and c@d.test from 10.0.0.1", "4111 1111 1111 1111", "+1 (555) 010-9999, 10.0.0.2 or 10.0.0.3", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = rows(queries.personal_data_spans(spark, str(tmp_path)))
+    assert [tuple(found[n][f"n_{kind}"] for kind in personal_data.KINDS[:4]) for n in range(4)] == [(2, 1, 0, 0), (0, 0, 1, 0), (0, 2, 0, 1), (0, 0, 0, 0)]
