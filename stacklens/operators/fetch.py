@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from stacklens.functions.keys import domain_key
 from stacklens.schemas import CAPTURES
-from stacklens.storage import broadcast_up_to, written
+from stacklens.storage import broadcast_up_to, run_dir, written
 
 
 @dataclass
@@ -181,6 +181,12 @@ def fetch_pages(
     return by_host.mapInPandas(fetch_partition, CAPTURES)
 
 
+def _latest_captures(captures: DataFrame) -> DataFrame:
+    """The latest capture of every ``entry_id``, the greater id of two at the same time; stored."""
+    newest = F.max_by("capture_id", F.struct("fetched_at", "capture_id")).alias("capture_id")
+    return written(captures.where("entry_id is not null").groupBy("entry_id").agg(newest), "archive")
+
+
 def from_archive(captures: DataFrame):
     """A function that answers request rows from stored captures instead of the web.
 
@@ -188,8 +194,7 @@ def from_archive(captures: DataFrame):
     the same time), and a timeout if there is none.  Which captures those are
     is worked out once, from the id columns.
     """
-    newest = F.max_by("capture_id", F.struct("fetched_at", "capture_id")).alias("capture_id")
-    latest = written(captures.where("entry_id is not null").groupBy("entry_id").agg(newest), "archive")
+    latest = _latest_captures(captures)
 
     def answer(requests: DataFrame) -> DataFrame:
         asked = written(requests.select("entry_id", "domain", "url").join(latest, "entry_id", "left"), "archive")
@@ -198,3 +203,26 @@ def from_archive(captures: DataFrame):
         return answered.withColumn("error", F.when(F.col("capture_id").isNull(), "timeout").otherwise(F.col("error")))
 
     return answer
+
+
+def from_archive_by_batch(captures: DataFrame, requests: DataFrame):
+    """As :func:`from_archive`, for ``requests`` whose ``batch`` is known beforehand.
+
+    The stored pages are laid out by batch once, so that each batch opens its
+    own pages alone, however many batches there are.
+    """
+    asked = written(requests.select("batch", "entry_id", "domain", "url").join(_latest_captures(captures), "entry_id", "left"), "archive")
+    known = broadcast_up_to(asked.where("capture_id is not null"), 1_000_000)
+    found = captures.drop("entry_id", "domain", "url").join(known, "capture_id")
+    missing = asked.where("capture_id is null").withColumn("error", F.lit("timeout"))
+    # Four files a batch, so that as many tasks search its pages.
+    by_file = found.unionByName(missing, allowMissingColumns=True).withColumn("file", F.pmod(F.hash("entry_id"), F.lit(4))).repartition("batch", "file")
+    pages = by_file.dropDuplicates(["batch", "file", "entry_id"]).drop("file")
+    folder = run_dir(captures.sparkSession, "archive")
+    pages.write.partitionBy("batch").parquet(folder)
+    stored = captures.sparkSession.read.schema(pages.schema).parquet(folder)
+
+    def answer(requests: DataFrame) -> DataFrame:
+        return stored.join(F.broadcast(requests.select("batch", "entry_id")), ["batch", "entry_id"], "left_semi")
+
+    return answer

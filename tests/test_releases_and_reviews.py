@@ -297,3 +297,14 @@ def test_needles_stand_in_whole_words(spark, world):
                 holding[r["ordinal"], r["technology"], word][c] = len(words) == 1
     expected = [(*k, len(cs), len({world.key(c) for c in cs} - {None}), sum(cs.values())) for k, cs in holding.items()]
     assert rows(reports.needle_words(spark, world.folder)) == sorted(expected, key=repr)
+
+
+def test_a_batch_reads_its_own_stored_pages_alone(spark, world, tmp_path):
+    captures = src.read_captures(spark, world.folder)
+    requests = batches.plan_requests(src.read_domain_list(spark, world.folder), str(tmp_path), batch_size=100)
+    by_batch, from_all = fetch.from_archive_by_batch(captures, requests), fetch.from_archive(captures)
+    one = requests.where("batch = 1")
+    columns = ["entry_id", "capture_id", "domain", "url", "status", "error", "body"]
+    assert rows(by_batch(one).select(columns)) == rows(from_all(one).select(columns))
+    plan = by_batch(one)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == len(re.findall(r"PartitionFilters: \[[^\]]*\(batch#\d+L = 1\)", plan)) == 2
