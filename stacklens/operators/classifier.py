@@ -131,27 +131,33 @@ def fit(pairs: DataFrame, technologies: list[str], reg_param: float = 0.003, max
 
     A pair's features are its bias and token buckets inside its technology's
     block, so the blocks act as separate per-technology models trained in a
-    single fit.  Vectors are built only for the labelled pairs.
+    single fit.  Vectors are built only for the labelled pairs, and only over
+    buckets that they hold: every step sends a gradient of that width to the
+    driver, and the weights of all other buckets are 0.
     """
     if len(technologies) * BUCKETS * 4 > MAX_WEIGHT_BYTES:
         raise ValueError("too many technologies for the weight matrix")
     index = {t: i for i, t in enumerate(technologies)}
-    size = len(technologies) * BUCKETS
+    wanted = pairs.where(F.col("technology").isin(technologies))
+    held = wanted.select("technology", F.explode("buckets").alias("bucket")).groupBy("technology").agg(F.collect_set("bucket").alias("held"))
+    blocks = [index[r.technology] * BUCKETS + np.array(r.held, np.int64) for r in held.collect()]  # one row a technology
+    used = np.union1d(np.arange(len(technologies)) * BUCKETS, np.concatenate([np.empty(0, np.int64), *blocks]))
+    size, places = len(used), pairs.sparkSession.sparkContext.broadcast(used)
 
     @F.udf(VectorUDT())
     def features(tech, buckets, hints):
         base = index[tech] * BUCKETS
-        ids = sorted({base} | {base + int(b) for b in buckets})
+        ids = np.searchsorted(places.value, sorted({base} | {base + int(b) for b in buckets})).tolist()
         said = sorted(size + int(h) for h in hints)
         return SparseVector(size + 2, ids + said, [TOKEN_SCALE] * len(ids) + [1.0] * len(said))
 
-    data = pairs.where(F.col("technology").isin(technologies)).select(
-        "label", features("technology", "buckets", "hints").alias("features")
-    )
+    data = wanted.select("label", features("technology", "buckets", "hints").alias("features"))
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter, standardization=False)
     model = lr.fit(data)
     found = model.coefficients.toArray().astype(np.float32)
-    return BlockModel(list(technologies), TOKEN_SCALE * found[:size].reshape(len(technologies), BUCKETS), found[size:], float(model.intercept))
+    weights = np.zeros(len(technologies) * BUCKETS, np.float32)
+    weights[used] = TOKEN_SCALE * found[:size]
+    return BlockModel(list(technologies), weights.reshape(len(technologies), BUCKETS), found[size:], float(model.intercept))
 
 
 def pair_probability(model: BlockModel, pairs: DataFrame) -> DataFrame:

@@ -44,3 +44,15 @@ def test_held_out_verdicts_beat_the_commoner_one(spark, data_dir):
     assert sum(r.n_present + r.n_absent for r in found) >= 1000
     assert sum(r.tp + r.n_absent - r.fp for r in found) > sum(max(r.n_present, r.n_absent) for r in found)
     assert all((r.recall is None) == (r.n_present == 0) and (r.precision is None) == (r.tp + r.fp == 0) for r in found)
+
+
+def test_training_is_as_wide_as_the_evidence(spark, monkeypatch):
+    # pairs made up for the test
+    pairs = spark.createDataFrame(
+        [("A", 1.0, [3, 900], [0]), ("A", 0.0, [5], []), ("B", 0.0, [3], []), ("B", 1.0, [7], [1])],
+        "technology string, label double, buckets array<int>, hints array<int>")
+    widths, train = [], classifier.LogisticRegression.fit
+    monkeypatch.setattr(classifier.LogisticRegression, "fit", lambda self, data: widths.append(data.first().features.size) or train(self, data))
+    model = classifier.fit(pairs, ["A", "B"])
+    assert widths == [2 + 5 + 2]  # a bias each, the buckets held, the hints
+    assert model.weights.shape == (2, classifier.BUCKETS) and model.weights[0, 900] > 0 > model.weights[0, 5] and not model.weights[1, 900]
