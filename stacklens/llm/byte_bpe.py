@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stacklens.llm.batches import kept, parts
-from stacklens.llm.pieces import PieceEncoder, visible
+from stacklens.llm.pieces import PieceEncoder, all_visible, flat, visible
 from stacklens.llm.storage import texts
 
 
@@ -68,14 +68,14 @@ def text_encoder(tokens: list[bytes]) -> PieceEncoder:
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(tokens))
-    whole = {token: struct.pack("<I", rank) for rank, token in enumerate(tokens)}
+    whole = {token: [rank] for rank, token in enumerate(tokens)}
 
-    def encode(matches: list[str]) -> list[bytes]:
+    def encode(matches: list[str]) -> tuple[np.ndarray, np.ndarray]:
         # a match that is a token itself keeps that token, whatever its merges
         known = [whole.get(m.encode()) for m in matches]
-        others = [visible(m.encode()) for m, ids in zip(matches, known, strict=True) if ids is None]
+        others = all_visible([m for m, ids in zip(matches, known, strict=True) if ids is None])
         merged = iter(model.encode(others, num_threads=1) if others else ())
-        return [ids or struct.pack(f"<{len(new := next(merged))}I", *new) for ids in known]
+        return flat(ids or next(merged) for ids in known)
 
     return PieceEncoder(encode)
 
@@ -92,8 +92,7 @@ def encode_documents(docs: DataFrame, tokens: list[bytes]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = kept(f"ranks {version}", lambda: text_encoder(shared.value))
         for part in parts(batches):
-            ids = pa.array(encode(part["text"].to_pylist()), pa.binary())
-            yield pa.RecordBatch.from_arrays([part["doc_id"], ids], ["doc_id", "ids"])
+            yield pa.RecordBatch.from_arrays([part["doc_id"], encode(part["text"])], ["doc_id", "ids"])
 
     return texts(docs).mapInArrow(run, "doc_id bigint, ids binary")
 

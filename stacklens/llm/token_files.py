@@ -20,12 +20,13 @@ from collections.abc import Iterator
 from itertools import accumulate
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stacklens.llm.batches import kept, parts
-from stacklens.llm.pieces import PieceEncoder, all_visible
+from stacklens.llm.pieces import PieceEncoder, all_visible, flat
 from stacklens.llm.storage import broadcast_up_to, texts, written
 
 _BLOCKS = (
@@ -40,12 +41,7 @@ def text_encoder(tokenizer_json: str) -> PieceEncoder:
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
     merge = tokenizer.model.tokenize
-    return PieceEncoder(
-        lambda matches: [
-            struct.pack(f"<{len(found)}I", *[t.id for t in found])
-            for found in map(merge, all_visible(matches))
-        ]
-    )
+    return PieceEncoder(lambda matches: flat([token.id for token in merge(match)] for match in all_visible(matches)))
 
 
 def train_dictionary(docs: DataFrame, tokenizer_json: str, sample_docs: int = 500, size: int = 64 << 10) -> bytes:
@@ -63,7 +59,7 @@ def train_dictionary(docs: DataFrame, tokenizer_json: str, sample_docs: int = 50
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = kept(f"ids {version}", lambda: text_encoder(tokenizer_json))
         for part in parts(batches):
-            yield pa.RecordBatch.from_arrays([pa.array([ids[: 2 * size] for ids in encode(part["text"].to_pylist())], pa.binary())], ["ids"])
+            yield pa.RecordBatch.from_arrays([pc.binary_slice(encode(part["text"]), 0, 2 * size)], ["ids"])
 
     samples = [bytes(row.ids) for row in texts(chosen).mapInArrow(run, "ids binary").collect() if row.ids]
     try:
@@ -97,7 +93,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
         encode = kept(f"ids {version}", lambda: text_encoder(tokenizer_json))
         compress = zstandard.ZstdCompressor(level=3, dict_data=_dictionary(trained)).compress
         for number, part in enumerate(parts(batches, limit=block_bytes)):
-            ids = [x + end for x in encode(part["text"].to_pylist())]
+            ids = [x + end for x in encode(part["text"]).to_pylist()]
             frames = list(map(compress, ids))
             doc_ids = part["doc_id"].to_pylist()
             row = {

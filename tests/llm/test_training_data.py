@@ -10,12 +10,14 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from stacklens.llm import (
-    byte_bpe, components, decontamination, exact_dedup, language, near_duplicates, personal_data, queries, sharding, token_counts,
-    token_files, toxicity,
+    byte_bpe, components, decontamination, exact_dedup, language, near_duplicates, personal_data, pieces, queries, sharding,
+    token_counts, token_files, toxicity,
 ) 
 
 SCHEMA = "doc_id bigint, text string, lang string, ids string, key string, score int, slot string"
@@ -78,6 +80,36 @@ def test_byte_bpe_equals_the_reference_library_and_decodes_exactly(docs, empty,
     assert byte_bpe.encode_documents(empty, tokens).count() == 0
 
 
+@pytest.mark.parametrize("at_marks", [True, False])
+def test_texts_are_cut_only_where_matches_end(at_marks):
+    rng = random.Random(5)
+    letters = [*"aséÉЯ字ª×", *"' ' \n\n\t\r,.(\"17_“", "re", "\xa0", "\x85", "\u2003", "\u3000", "\x1c", "\x7f", "\u0301", "\0", "😀"]
+    texts = ["".join(rng.choices(letters, k=rng.randrange(14))) for _ in range(5_000)]  # made up
+    cut, bounds = pieces.cut(pa.array(texts), at_marks)
+    matches = regex.compile(pieces.SPLIT_PATTERN).findall
+    for text, start, end in zip(texts, bounds, bounds[1:]):
+        own = cut[start:end].to_pylist()
+        assert "".join(own) == text and [m for piece in own for m in matches(piece)] == matches(text)
+
+
+def test_encoders_keep_repeated_pieces_up_to_a_bound():
+    asked = []
+
+    def encode(matches):
+        asked.append(len(matches))
+        return pieces.flat([len(m)] for m in matches)
+
+    encoder = pieces.PieceEncoder(encode, max_pieces=3)
+    text = pa.array(["one two three two three two", None, ""]).fill_null("")
+    for _ in range(3):
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder(text).to_pylist()] == [[3, 4, 6, 4, 6, 4], [], []]
+    assert asked == [3, 1, 1]
+    encoder(pa.array([" a a b b c c"]))
+    encoder(text)
+    encoder(text)
+    assert asked[-1] == 3
+
+
 def test_token_files_hold_every_document_in_order(spark, docs, empty, tokenizers_dir, tmp_path):
     from tokenizers import Tokenizer
 
