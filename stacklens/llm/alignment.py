@@ -14,23 +14,21 @@ break, so texts are cut there and each distinct part is aligned once.
 from __future__ import annotations
 
 import hashlib
-import os
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stacklens.llm import pieces
 from stacklens.llm.batches import kept, parts
-from stacklens.llm.pieces import byte_characters, visible
+from stacklens.llm.pieces import byte_characters
 from stacklens.llm.storage import texts, written
+from stacklens.llm.token_files import text_encoder
 
-_SPACES_MEET = re.compile(r"\s\s|\s\Z")
-_BEFORE_WORD = re.compile(r"(?<=\S)(?= \S)")
 #: Which pairs of tokens are listed: those that end together, share bytes or share a group.
 LINKS = ("end", "overlap", "group")
 
@@ -72,88 +70,90 @@ def product(left: Rows, right: Rows) -> tuple[np.ndarray, np.ndarray, np.ndarray
 class Aligner:
     """Aligns texts under a byte-level tokenizer (a) and a SentencePiece model (b).
 
-    For every text it returns the two numbers of tokens, the groups as text and
-    the links as numbers, or None if the tokens of either do not spell the
-    text.  The cache is emptied beyond ``max_parts`` parts.
+    Each distinct part of the texts of a call is aligned once; only the first
+    tokenizer's ids are kept for later calls, up to a bound.
     """
 
-    def __init__(self, tokenizer_json: str, model: bytes, links: str, max_parts: int = 200_000):
+    def __init__(self, tokenizer_json: str, model: bytes, links: str):
         import sentencepiece
         from tokenizers import Tokenizer
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
-        self._a = Tokenizer.from_str(tokenizer_json)
-        self._a.encode_special_tokens = True
-        self._a.no_truncation()
-        self._a.no_padding()
-        self._merge = self._a.model.tokenize
+        a = Tokenizer.from_str(tokenizer_json)
+        self._a = text_encoder(tokenizer_json)
         self._b = sentencepiece.SentencePieceProcessor(model_proto=model)
         byte_of = {c: b for b, c in enumerate(byte_characters())}
-        names = [self._a.id_to_token(i) or "" for i in range(self._a.get_vocab_size())]
+        names = [a.id_to_token(i) or "" for i in range(a.get_vocab_size())]
         self._a_bytes = [bytes(byte_of[c] for c in name) if set(name) <= set(byte_of) else name.encode() for name in names]
-        pieces = [self._b.id_to_piece(i) for i in range(self._b.get_piece_size())]
+        names = [self._b.id_to_piece(i) for i in range(self._b.get_piece_size())]
         self._b_bytes = [
-            bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)
+            bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(names)
         ]
         self._a_sizes, self._b_sizes = (np.array(list(map(len, spelled))) for spelled in (self._a_bytes, self._b_bytes))
-        self._links, self._max_parts = links, max_parts
-        self._parts: dict[str, tuple[int, int, str, bytes] | None] = {}
-
-    def __call__(self, texts: list[str]) -> list[tuple[int, int, str, bytes] | None]:
-        """The alignment of every text, with a space set before it."""
-        if len(self._parts) > self._max_parts:
-            self._parts.clear()
-        cut = list(map(_cut, texts))
-        new = list(set(chain.from_iterable(cut)).difference(self._parts))
-        if new:
-            self._parts.update(zip(new, self._align(new), strict=True))
-        return [self._joined(text, parts) for text, parts in zip(texts, cut, strict=True)]
-
-    def _joined(self, text: str, cut: list[str]) -> tuple[int, int, str, bytes] | None:
-        found = list(map(self._parts.__getitem__, cut))
-        if None in found:  # the parts may still spell the text together
-            return self._align([" " + text])[0] if len(cut) > 1 else None
-        n_a, n_b, groups, links = zip(*found)
-        return sum(n_a), sum(n_b), ";".join(groups), b"".join(links)
-
-    def _ids(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        a = list(map(self._word_ids, texts))
-        others = [n for n, ids in enumerate(a) if ids is None]
-        for n, found in zip(others, self._a.encode_batch([texts[n] for n in others], add_special_tokens=False), strict=True):
-            a[n] = found.ids
+        self._links = links
+
+    def __call__(self, texts: pa.Array) -> pa.RecordBatch:
+        """Of every text, with a space set before it: n_a, n_b, n_groups, groups, links.
+
+        A text that the tokens of either tokenizer do not spell has none.
+        """
+        texts = texts.cast(pa.large_string())
+        spaced = pc.if_else(pc.equal(pc.binary_length(texts), 0), texts, pc.binary_join_element_wise(_large(""), texts, _large(" ")))
+        cut, bounds = pieces.cut(spaced, at_marks=False)
+        coded = cut.dictionary_encode()
+        chosen = coded.indices.to_numpy()
+        # matrices have a column for each byte, so they take a share of the parts at a time
+        shares = [self._align(coded.dictionary.slice(n, 20_000)) for n in range(0, len(coded.dictionary) or 1, 20_000)]
+        aligned, spelled = pa.concat_batches([a for a, _ in shares]), np.concatenate([s for _, s in shares])
+        if not spelled.all():  # the parts of a text may still spell it together
+            owner = np.repeat(np.arange(len(texts)), np.diff(bounds))
+            again = np.unique(owner[~spelled[chosen]])
+            whole, _ = self._align(spaced.take(pa.array(again)))
+            chosen = np.concatenate([chosen[~np.isin(owner, again)], aligned.num_rows + np.arange(len(again))])
+            owner = np.concatenate([owner[~np.isin(owner, again)], again])
+            order = np.argsort(owner, kind="stable")
+            chosen, bounds = chosen[order], np.searchsorted(owner[order], np.arange(len(texts) + 1))
+            aligned = pa.concat_batches([aligned, whole])
+        found = aligned.take(pa.array(chosen))
+        groups = pa.LargeListArray.from_arrays(pa.array(bounds), found["groups"])
+        ends = np.concatenate([[0], np.cumsum(found["links"].value_lengths().to_numpy())])[bounds]
+        return pa.RecordBatch.from_arrays(
+            [
+                *(pa.array(pieces.summed(found[n].to_numpy(), bounds)) for n in ("n_a", "n_b", "n_groups")),
+                pc.binary_join(groups, _large(";")).cast(pa.string()),
+                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found["links"].flatten()),
+            ],
+            found.schema.names,
+        )
+
+    def _align(self, texts: pa.Array) -> tuple[pa.RecordBatch, np.ndarray]:
+        """The alignment of every text, and whether its tokens spell it; else it has none."""
+        packed = self._a(texts)
+        n_a = pc.binary_length(packed).to_numpy() // 4
+        ids_a = np.frombuffer(b"".join(packed.to_pylist()), "<u4").astype(np.int64)
         # The model sets a space before each text: it takes the place of the first one, or goes again.
-        b = self._b.encode([t[1:] if t[0] == " " else t for t in texts], num_threads=1)
-        return a, [ids if t[0] == " " else ids[1:] for t, ids in zip(texts, b, strict=True)]
-
-    def _word_ids(self, text: str) -> list[int] | None:
-        """The first tokenizer's ids of a word with a space before and perhaps a mark after it; it merges both by themselves."""
-        word, mark = (text[:-1], text[-1]) if text[-1] in ",.;:!?" else (text, "")
-        if text[0] != " " or not word[1:].isalpha():
-            return None
-        ids = [t.id for t in self._merge(visible(word.encode()))]
-        return ids + [t.id for t in self._merge(mark)] if mark else ids
-
-    def _align(self, new: list[str]) -> list[tuple[int, int, str, bytes] | None]:
-        all_a, all_b = self._ids(new)
-        spelled = self._spelled(new, all_a, self._a_bytes, self._a_sizes) & self._spelled(new, all_b, self._b_bytes, self._b_sizes)
-        right = [(a, b) for a, b, ok in zip(all_a, all_b, spelled) if ok]
-        aligned = iter(self._linked([a for a, _ in right], [b for _, b in right]) if right else ())
-        return [next(aligned) if ok else None for ok in spelled]
-
-    def _spelled(self, new: list[str], all_ids: list[list[int]], spelling: list[bytes], sizes: np.ndarray) -> np.ndarray:
+        given = texts.to_pylist()
+        found = self._b.encode([t[1:] if t[0] == " " else t for t in given], num_threads=1) if given else []
+        ids_b, n_b = pieces.flat(ids if t[0] == " " else ids[1:] for t, ids in zip(given, found, strict=True))
+        ids_b = ids_b.astype(np.int64)
+        spelled = self._spelled(given, ids_a, n_a, self._a_bytes, self._a_sizes) & self._spelled(given, ids_b, n_b, self._b_bytes, self._b_sizes)
+        ids_a, ids_b = ids_a[np.repeat(spelled, n_a)], ids_b[np.repeat(spelled, n_b)]
+        return self._linked(ids_a, n_a * spelled, ids_b, n_b * spelled), spelled
+
+    def _spelled(self, texts: list[str], ids: np.ndarray, n: np.ndarray, spelling: list[bytes], sizes: np.ndarray) -> np.ndarray:
         """Whether the tokens of each text join to its bytes."""
-        data, ids = list(map(str.encode, new)), list(chain.from_iterable(all_ids))
-        ends = np.concatenate([[0], np.cumsum(sizes[np.array(ids, np.int64)])])[np.cumsum(list(map(len, all_ids)))]
-        if b"".join(map(spelling.__getitem__, ids)) == b"".join(data) and (ends == np.cumsum(list(map(len, data)))).all():
-            return np.ones(len(new), bool)
-        return np.array([b"".join(map(spelling.__getitem__, own)) == text for own, text in zip(all_ids, data, strict=True)])
-
-    def _linked(self, all_a: list[list[int]], all_b: list[list[int]]) -> Iterator[tuple[int, int, str, bytes]]:
-        """Align token lists that spell the same bytes, side by side in one pair of matrices."""
-        ids_a, ids_b = (np.array(list(chain.from_iterable(lists)), np.int64) for lists in (all_a, all_b))
+        data = list(map(str.encode, texts))
+        joined = b"".join(map(spelling.__getitem__, ids.tolist()))
+        ends = np.concatenate([[0], np.cumsum(sizes[ids])])[np.cumsum(np.concatenate([[0], n]))]
+        if joined == b"".join(data) and (np.diff(ends) == np.fromiter(map(len, data), np.int64, len(data))).all():
+            return np.ones(len(texts), bool)
+        ends = ends.tolist()
+        return np.array([joined[i:j] == text for i, j, text in zip(ends, ends[1:], data)], bool)
+
+    def _linked(self, ids_a: np.ndarray, n_a: np.ndarray, ids_b: np.ndarray, n_b: np.ndarray) -> pa.RecordBatch:
+        """Align tokens that spell the same bytes, those of all texts side by side in one pair of matrices."""
         end_a, end_b = np.cumsum(self._a_sizes[ids_a]), np.cumsum(self._b_sizes[ids_b])
         bytes_a, bytes_b = blocks(end_a), blocks(end_b)
-        row, column, _ = product(bytes_a, transposed(bytes_b, int(end_b[-1])))
+        row, column, _ = product(bytes_a, transposed(bytes_b, int(end_b.max(initial=0))))
         together = end_a[row] == end_b[column]
         last_a, last_b = row[together], column[together]
         groups_a, groups_b = blocks(last_a + 1), blocks(last_b + 1)  # a row for each group, its tokens as columns
@@ -161,25 +161,26 @@ class Aligner:
             row, column = last_a, last_b
         elif self._links == "group":
             row, column, _ = product(transposed(groups_a, len(ids_a)), groups_b)
-        pairs = ids_a[row] << 32 | ids_b[column]
+        named = pc.binary_join_element_wise(_listed(ids_a, groups_a.starts), _listed(ids_b, groups_b.starts), _large("|"))
+        tokens = np.cumsum(np.concatenate([[0], n_a]))
+        group_at, pair_at = np.searchsorted(last_a, tokens), np.searchsorted(row, tokens)
+        return pa.RecordBatch.from_arrays(
+            [
+                pa.array(n_a), pa.array(n_b), pa.array(np.diff(group_at)),
+                pc.binary_join(pa.LargeListArray.from_arrays(pa.array(group_at), named), _large(";")),
+                pa.LargeListArray.from_arrays(pa.array(pair_at), pa.array(ids_a[row] << 32 | ids_b[column])),
+            ],
+            ["n_a", "n_b", "n_groups", "groups", "links"],
+        )
 
-        names_a, names_b = list(map(str, ids_a.tolist())), list(map(str, ids_b.tolist()))
-        starts_a, starts_b = groups_a.starts.tolist(), groups_b.starts.tolist()
-        named = [
-            f"{names_a[i]}|{names_b[k]}" if j - i == m - k == 1 else f"{','.join(names_a[i:j])}|{','.join(names_b[k:m])}"
-            for i, j, k, m in zip(starts_a, starts_a[1:], starts_b, starts_b[1:])
-        ]
-        tokens = np.cumsum([0, *map(len, all_a)])
-        group_at, pair_at = np.searchsorted(last_a, tokens).tolist(), np.searchsorted(row, tokens).tolist()
-        for n, (a, b) in enumerate(zip(all_a, all_b)):
-            yield len(a), len(b), ";".join(named[group_at[n] : group_at[n + 1]]), pairs[pair_at[n] : pair_at[n + 1]].tobytes()
+
+def _large(text: str) -> pa.Scalar:
+    return pa.scalar(text, pa.large_string())
 
 
-def _cut(text: str) -> list[str]:
-    """The parts of a text with a space before it; each starts with the space or line break it was cut at."""
-    if _SPACES_MEET.search(" " + text):
-        return _BEFORE_WORD.split(" " + text)
-    return [part if part[0] == "\n" else " " + part for part in text.replace("\n", " \n").split(" ")]
+def _listed(ids: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The ids of each group as text."""
+    return pc.binary_join(pa.LargeListArray.from_arrays(pa.array(starts, pa.int64()), pa.array(ids).cast(pa.large_string())), _large(","))
 
 
 def align(docs: DataFrame, tokenizer_json: str, model: bytes, links: str = "end") -> DataFrame:
@@ -199,17 +200,9 @@ def align(docs: DataFrame, tokenizer_json: str, model: bytes, links: str = "end"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = kept(f"alignment {links} {version}", lambda: Aligner(tokenizer_json, shared.value, links))
-        for part in parts(batches, limit=1 << 19):
-            given = part["text"].to_pylist()
-            found = [text and aligned or (0, 0, "", b"") for text, aligned in zip(given, aligner(given), strict=True)]
-            n_a, n_b, groups, pairs = zip(*found)
-            offsets = np.cumsum([0, *(len(p) // 8 for p in pairs)])
-            columns = [
-                part["doc_id"], pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()),
-                pa.array([g.count(";") + 1 if g else 0 for g in groups], pa.int64()), pa.array(groups, pa.string()),
-                pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(pairs), np.int64))),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_a", "n_b", "n_groups", "groups", "links"])
+        for part in parts(batches):
+            aligned = aligner(part["text"])
+            yield pa.RecordBatch.from_arrays([part["doc_id"], *aligned.columns], ["doc_id", *aligned.schema.names])
 
     schema = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, groups string, links array<bigint>"
     return texts(docs).mapInArrow(run, schema)
@@ -261,4 +254,5 @@ def score_links(aligned: DataFrame) -> DataFrame:
             yield found
 
     schema = ", ".join(f"`{name}` {kind}" for name, kind in aligned.dtypes if name != "links")
-    return stored.mapInArrow(run, f"{schema}, n_links bigint, n_best bigint, count_sum bigint")
+    scored = stored.mapInArrow(run, f"{schema}, n_links bigint, n_best bigint, count_sum bigint")
+    return written(scored, "alignment")  # in small batches: links take far more room than their sums

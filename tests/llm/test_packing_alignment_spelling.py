@@ -187,6 +187,13 @@ def test_alignment_equals_stepping_through_the_bytes(spark, odd_texts, folder):
 # --- spelling ------------------------------------------------------------------------
 
 
+def test_scores_are_computed_in_small_batches(spark, folder):
+    with open(f"{folder}/piece_bpe_32k.model", "rb") as file:
+        aligned = alignment.align(table(spark, ODD), read(f"{folder}/byte_bpe_50k.json"), file.read())
+    scored = alignment.score_links(aligned)  # written already, so no later reader sets the size of its batches
+    assert scored.count() == len(ODD) and "MapInArrow" not in scored._jdf.queryExecution().toString()
+
+
 def one_edit(word, alphabet):
     cuts = [(word[:i], word[i:]) for i in range(len(word) + 1)]
     near = {a + b[1:] for a, b in cuts if b} | {a + c + b[1:] for a, b in cuts if b for c in alphabet} | {a + c + b for a, b in cuts for c in alphabet}
