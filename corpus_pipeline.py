@@ -39,10 +39,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document: doc_id, n_tokens, ids (packed unsigned 32-bit, little-endian)."""
+    """Token ids of every document: doc_id, n_tokens, ids (packed unsigned 32-bit, little-endian).
+
+    They are written here, in small batches: the default ones of whole texts
+    and their ids take much memory beside what the earlier stages left.
+    """
     tokens = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     n_tokens = (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens")
-    return byte_bpe.encode_documents(docs, tokens).select("doc_id", n_tokens, "ids")
+    return written(byte_bpe.encode_documents(docs, tokens).select("doc_id", n_tokens, "ids"), "pipeline")
 
 
 STAGES = [

@@ -28,3 +28,10 @@ def test_stages_drop_copies_and_leaks_only(spark, tmp_path):
     assert kept(corpus_pipeline.drop_near_copies, docs) == {1, 2, 5, 6, 7, 8, 9}
     assert kept(corpus_pipeline.drop_benchmark_leaks, docs) == {1, 2, 3, 4, 6, 7, 8, 9}
     assert kept(corpus_pipeline.drop_copies, docs.limit(0)) == set()
+
+
+def test_texts_are_encoded_in_small_batches(spark):
+    docs = spark.createDataFrame([(1, "made up text"), (2, None)], "doc_id bigint, text string")
+    encoded = corpus_pipeline.encode(spark, docs, "")  # written already, so no later reader sets the size of its batches
+    assert {r.doc_id: r.n_tokens for r in encoded.collect()} == {1: 3, 2: 0}
+    assert "MapInArrow" not in encoded._jdf.queryExecution().toString()
