@@ -11,14 +11,15 @@ candidates together.
 
 Candidates are compared by a sketch of single bits and then on their whole
 texts.  Only components are asked for, so pairs that are already connected are
-not compared: each document first meets one document per shared word, and in
-the end all remaining pairs.
+not compared: each document first meets one document per shared word, then the
+remaining ones, share by growing share.  What has many links in a large group is
+connected by a small share of it, so links made do not grow with its square.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -38,6 +39,8 @@ _SLICES = 16
 _BITS = 2048
 #: Keys of a document by which pairs that meet again are known.
 _FIRST_KEYS = 8
+#: How many times as many documents are drawn in each share as in all before it.
+_GROWTH = 16
 
 
 def shingle_sets(column: pa.Array, width: int) -> list[np.ndarray]:
@@ -207,18 +210,25 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     first = shared.filter("doc_id != leader").groupBy("doc_id").agg(F.min("leader").alias("a")).select("a", F.col("doc_id").alias("b"))
     roots = components(links.union(_similar(first, sets, docs, width, percent)))
-    for partners in (_leaders, partial(_strays, sets=sets, percent=percent)):
-        found = _similar(partners(_rooted(shared, roots)), sets, docs, width, percent)
-        if not found.isEmpty():
-            roots = components(roots.select("root", "id").union(found))
+    roots = _connected(roots, _similar(_leaders(_rooted(shared, roots)), sets, docs, width, percent))
+    mixed = _mixed(_rooted(shared, roots))
+    known = _known(mixed, sets)
+    for drawn in _shares(mixed.agg(F.max("size")).first()[0] or 0):
+        pairs = _strays(_rooted(mixed, roots), roots, known, drawn, percent)
+        roots = _connected(roots, _similar(pairs, sets, docs, width, percent))
     return sets.join(roots, sets["doc_id"] == roots["id"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("root", "doc_id").alias("component_id")
     )
 
 
-def _rooted(shared: DataFrame, roots: DataFrame) -> DataFrame:
-    """``shared`` with each document's component as ``root``."""
-    return shared.join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+def _connected(roots: DataFrame, found: DataFrame) -> DataFrame:
+    """The components after the links ``found`` are added."""
+    return roots if found.isEmpty() else components(roots.select("root", "id").union(found))
+
+
+def _rooted(table: DataFrame, roots: DataFrame) -> DataFrame:
+    """``table`` with each document's component as ``root``."""
+    return table.join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
 
 
 def _leaders(rooted: DataFrame) -> DataFrame:
@@ -228,26 +238,55 @@ def _leaders(rooted: DataFrame) -> DataFrame:
     return apart.select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
 
 
-def _strays(rooted: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs with a common key in different components that may be similar.
+def _mixed(rooted: DataFrame) -> DataFrame:
+    """The keys whose documents are in different components: key, doc_id, main, size.
 
-    The members of the component that has most of a key's documents are never
-    paired with each other.  Texts that differ from a large group by a little
-    too much share keys with all of it, so the join itself compares sizes and
-    parity bits, folded to a quarter, and such pairs never become rows.
+    ``main`` is the component that has most of a key's ``size`` documents.
     """
     counts = rooted.groupBy("key", "root").count()
-    main = counts.groupBy("key").agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("roots"))
-    mixed = written(rooted.select("key", "doc_id", "root").join(main.filter("roots > 1").drop("roots"), "key"), "near_duplicates")
+    main = counts.groupBy("key").agg(
+        F.max_by("root", F.struct("count", "root")).alias("main"), F.sum("count").alias("size"), F.count("*").alias("roots")
+    )
+    return written(rooted.select("key", "doc_id").join(main.filter("roots > 1").drop("roots"), "key"), "near_duplicates")
+
+
+def _known(mixed: DataFrame, sets: DataFrame) -> DataFrame:
+    """What a join on keys compares of each document: size, parity bits folded to a quarter, and first keys."""
     words = _BITS // 64 // 4
     folded = F.array(*[reduce(Column.bitwiseXOR, [F.get("bits", F.lit(i + words * j)) for j in range(4)]) for i in range(words)])
     first = mixed.groupBy("doc_id").agg(F.slice(F.sort_array(F.collect_set("key")), 1, _FIRST_KEYS).alias("keys"))
-    known = sets.select("doc_id", "n", folded.alias("bits")).join(first, "doc_id").select("doc_id", F.struct("n", "bits", "keys").alias("set"))
-    split = mixed.join(known, "doc_id")
-    strays = split.filter("root != main").select(
+    described = sets.select("doc_id", "n", folded.alias("bits")).join(first, "doc_id")
+    return written(described.select("doc_id", F.struct("n", "bits", "keys").alias("set")), "near_duplicates")
+
+
+def _shares(size: int) -> list[Column]:
+    """Conditions that deal all documents into shares, each ``_GROWTH`` times as large as those before it.
+
+    The first draws a few of ``size`` documents.  One with many links among
+    them meets a linked one early and is connected before the large shares, so
+    it brings a few links, however many it has.
+    """
+    steps = 0
+    while size > _GROWTH ** (steps + 1):
+        steps += 1
+    drawn = [F.pmod(F.xxhash64("doc_id"), F.lit(_GROWTH**step)) == 0 for step in range(steps, -1, -1)]
+    return drawn[:1] + [now & ~before for before, now in zip(drawn, drawn[1:])]
+
+
+def _strays(mixed: DataFrame, roots: DataFrame, known: DataFrame, drawn: Column, percent: int) -> DataFrame:
+    """The pairs of a ``drawn`` document and another with a common key in different components that may be similar.
+
+    The members of a key's main component, and what has been connected with it
+    since, are never paired with each other.  Texts that differ from a large
+    group by a little too much share keys with all of it, so the join itself
+    compares sizes and parity bits, and such pairs never become rows.
+    """
+    main = roots.select(F.col("id").alias("main"), F.col("root").alias("main_root"))
+    strays = mixed.join(main, "main", "left").filter(F.col("root") != F.coalesce("main_root", "main")).join(known, "doc_id").select(
         F.col("key").alias("stray_key"), F.col("doc_id").alias("stray"), F.col("root").alias("stray_root"), F.col("set").alias("stray_set")
     )
-    apart = (F.col("root") != F.col("stray_root")) & _may_link("set", "stray_set", words, percent)
+    apart = (F.col("root") != F.col("stray_root")) & _may_link("set", "stray_set", _BITS // 64 // 4, percent)
     met = F.array_min(F.array_intersect("set.keys", "stray_set.keys")) < F.col("key")  # under a smaller key they share
-    pairs = split.join(strays, (F.col("key") == F.col("stray_key")) & apart & ~F.coalesce(met, F.lit(False)))
+    members = mixed.filter(drawn).join(known, "doc_id")
+    pairs = members.join(strays, (F.col("key") == F.col("stray_key")) & apart & ~F.coalesce(met, F.lit(False)))
     return pairs.select(F.least("doc_id", "stray").alias("a"), F.greatest("doc_id", "stray").alias("b")).distinct()

@@ -203,6 +203,27 @@ def test_near_duplicates_equal_brute_force(spark, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_links_within_a_large_group_grow_with_its_documents(spark, monkeypatch):
+    # made-up copies of one text; the first ones differ too much from the rest to be linked with them
+    rng, made = random.Random(4), []
+    words = [f"word{i}" for i in range(100)]
+
+    def copy(number, changes):
+        changed = set(rng.sample(range(5, 95), changes))
+        return " ".join(f"new{number}" if i in changed else word for i, word in enumerate(words))
+
+    table = spark.createDataFrame([(i, copy(i, 3 if i < 30 else 1)) for i in range(430)], "doc_id bigint, text string")
+
+    def count(links):
+        made.append(links.count())
+        return components.components(links)
+
+    monkeypatch.setattr(near_duplicates, "components", count)
+    found = rows(near_duplicates.near_duplicates(table))
+    assert len({found[i].component_id for i in range(30, 430)}) == 1
+    assert max(made) < 10 * 430
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 60).selectExpr("(id * 37) % 60 a", "((id + 1) * 37) % 60 b")
     assert {r.root for r in components.components(links).collect()} == {0}
