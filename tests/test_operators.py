@@ -242,7 +242,7 @@ def test_merges_are_idempotent_and_order_free(spark, sf001, rules, tmp_path):
 
     spark.sparkContext.setCheckpointDir(str(tmp_path / "ckpt"))
     caps = read_captures(spark, sf001)
-    halves = jobs._ingestion_halves(caps)
+    halves = jobs.ingestion_halves(caps)
     store = str(tmp_path / "captures")
     added = [jobs.merge_captures_into(spark, store, b) for b in halves + halves]
     assert added[2:] == [0, 0]
@@ -424,4 +424,4 @@ def test_crawl_list_laws_on_real_tables(spark, data_dir, scale):
 def test_delivery_batches_keep_rows_without_a_time(spark, data_dir):
     caps = read_captures(spark, os.path.join(data_dir, "sf0.001"))
     some_null = caps.withColumn("ingested_at", F.when(F.col("capture_id") % 3 != 0, F.col("ingested_at")))
-    assert sum(b.count() for b in jobs._ingestion_halves(some_null)) == caps.count()
+    assert sum(b.count() for b in jobs.ingestion_halves(some_null)) == caps.count()
