@@ -1,25 +1,22 @@
-"""Near duplicates: an exact Jaccard join on word shingles through parity sketches.
-
-A sketch is a row of 64-bit words.  Every shingle picks one word by its hash
-and is XORed into it, so two sketches differ in at most as many words as their
-sets differ in shingles.  Sets of similar size whose Jaccard similarity is high
-enough differ in few shingles.  By the pigeonhole principle they then agree in
-all other words, and joining on a part of the words finds every such pair.
-Which part is free as long as both sides choose alike: the words with the
-rarest shingles are taken, so that passages many documents share bring no
-candidates together.
-
-Candidates are compared by a sketch of single bits and then on their whole
-texts.  Only components are asked for, so pairs that are already connected are
-not compared: each document first meets one document per shared word, then the
-remaining ones, share by growing share.  What has many links in a large group is
-connected by a small share of it, so links made do not grow with its square.
+"""Near duplicates: an exact Jaccard join on the rarest word shingles.
+
+All shingles have one order, the rare ones first.  Two sets that are similar
+enough share one of the first shingles of both, and how many of them count
+follows from the size of each set alone.  Joining on these finds every such
+pair, and passages that many documents share bring few candidates together.
+
+Near copies share many shingles, which all bring the same documents together;
+such documents meet once.  Candidates are compared by their sizes and a sketch
+of single bits and then on their whole texts.  Only components are asked for, so
+pairs that are already connected are not compared: each document first meets one
+other, then the remaining ones, share by growing share.  What has many links in a
+large group is connected by a small share of it, so links made do not grow with
+its square.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -32,15 +29,15 @@ from stacklens.llm.components import components
 from stacklens.llm.storage import broadcast_up_to, texts, written
 from stacklens.llm.words import BETWEEN_SPACES, Words, mix
 
-#: Cells that count shingles over the corpus; only the order of words in a sketch depends on them.
+#: Cells that count shingles over the corpus; only the order of shingles depends on them.
 _CELLS = 1 << 18
 _SLICES = 16
-#: Bits of the sketch that candidates are compared by before their texts.
-_BITS = 2048
-#: Keys of a document by which pairs that meet again are known.
-_FIRST_KEYS = 8
+#: Words of two sketches that are compared first.
+_FIRST_WORDS = 8
 #: How many times as many documents are drawn in each share as in all before it.
-_GROWTH = 16
+_GROWTH = 64
+#: Tables of ids up to this many rows are broadcast.
+_BROADCAST_ROWS = 2_000_000
 
 
 def shingle_sets(column: pa.Array, width: int) -> list[np.ndarray]:
@@ -62,29 +59,17 @@ def shingle_sets(column: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
-def _sketch_keys(shingles: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
-    """Join keys of one set: per size band, enough words of its sketch to meet every similar set.
+def _first_shingles(shingles: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
+    """The rarest shingles of a set, enough to share one with every similar set.
 
-    For sizes a <= b and similarity of at least s, b <= a / s, and the sets
-    differ in at most (1 - s) / (1 + s) * (a + b) shingles.
+    Similar sets have at least ``percent`` / 100 of the larger one in common, so
+    neither misses more than the rest of its own shingles.
     """
     n = len(shingles)
-    largest = n * 100 // percent
-    differ = (100 - percent) * (n + largest) // (100 + percent)
-    if not differ:
-        return np.zeros(0, np.uint64)  # only equal sets are similar, and those are found without a sketch
-    keys = []
-    for band in range((n - 1).bit_length(), (largest - 1).bit_length() + 1):
-        word = (shingles >> np.uint64(20)) & np.uint64((1 << band) - 1)
-        order = np.argsort(word, kind="stable")
-        starts = np.flatnonzero(np.diff(word[order], prepend=np.uint64(2**63)))
-        parity = np.bitwise_xor.reduceat(shingles[order], starts)
-        rarest = np.minimum.reduceat(common[shingles[order] % np.uint64(_CELLS)], starts)
-        chosen = np.lexsort((parity, rarest))[: differ + 1]
-        keys.append(mix(parity[chosen] ^ np.uint64(band)))
-        if len(starts) <= differ:  # an empty word may be the one that agrees
-            keys.append(np.array([band], np.uint64))
-    return np.concatenate(keys)
+    if n * 100 // percent == n:
+        return shingles[:0]  # only equal sets are similar, and those are found without keys
+    count = n * (100 - percent) // 100 + 1
+    return shingles[np.lexsort((shingles, common[shingles % np.uint64(_CELLS)]))[:count]]
 
 
 def _fingerprint(shingles: np.ndarray) -> bytes:
@@ -97,10 +82,12 @@ def _parity_bits(shingles: np.ndarray) -> np.ndarray:
     """A sketch of one bit a cell: whether an odd number of shingles falls there.
 
     A shingle in only one of two sets flips one bit, so sketches never differ
-    in more bits than the sets in shingles.
+    in more bits than the sets in shingles.  There are at least as many cells as
+    shingles and always a power of two, so a larger sketch folds onto a smaller one.
     """
-    cells = (shingles >> np.uint64(8)) & np.uint64(_BITS - 1)
-    return np.packbits(np.bincount(cells.astype(np.int64), minlength=_BITS) & 1).view(np.int64)
+    bits = max(64, 1 << (len(shingles) - 1).bit_length()) if len(shingles) else 64
+    cells = (shingles >> np.uint64(8)) & np.uint64(bits - 1)
+    return np.packbits(np.bincount(cells.astype(np.int64), minlength=bits) & 1).view(np.int64)
 
 
 def _batch(**columns: pa.Array) -> pa.RecordBatch:
@@ -133,10 +120,13 @@ def _describe(docs: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
     return found.filter("doc_id is not null"), cells.astype(np.float32)
 
 
-def _shared_words(docs: DataFrame, common: np.ndarray, width: int, percent: int) -> DataFrame:
-    """The join keys that several documents have: key, doc_id and the smallest id with that key.
+def _meetings(docs: DataFrame, sets: DataFrame, common: np.ndarray, width: int, percent: int) -> DataFrame:
+    """Documents that share first shingles: key, doc_id, set, leader, near, size.
 
-    Of equal sets in a partition only the first takes part.
+    A ``key`` stands for all shingles that bring the same ``size`` documents
+    together.  ``leader`` is the smallest id among them, and ``near`` tells
+    whether the document may be linked with it.  Of equal sets in a partition
+    only the first takes part.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,32 +137,44 @@ def _shared_words(docs: DataFrame, common: np.ndarray, width: int, percent: int)
                 known = len(seen)
                 seen.add(_fingerprint(shingles))
                 if len(seen) > known and len(shingles):
-                    keys.append(_sketch_keys(shingles, common, percent))
+                    keys.append(_first_shingles(shingles, common, percent))
                     ids.append(np.full(len(keys[-1]), doc_id, np.int64))
             if keys:
                 yield _batch(key=pa.array(np.concatenate(keys).view(np.int64)), doc_id=pa.array(np.concatenate(ids)))
 
-    same_key = Window.partitionBy("key")
+    same_key, hashed = Window.partitionBy("key"), F.xxhash64("doc_id")
     keyed = texts(docs).mapInArrow(run, "key bigint, doc_id bigint")
-    shared = keyed.withColumns({"leader": F.min("doc_id").over(same_key), "last": F.max("doc_id").over(same_key)})
-    return written(shared.filter("leader < last").drop("last"), "near_duplicates")
+    shared = keyed.withColumns({"least": F.min("doc_id").over(same_key), "last": F.max("doc_id").over(same_key)}).filter("least < last")
+    halves = [F.sum(half).over(same_key) for half in (hashed.bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(hashed, 32))]
+    together = shared.select(F.xxhash64(*halves).alias("key"), "doc_id").distinct()
+    described = together.join(sets.select("doc_id", F.struct("n", "bits").alias("set")), "doc_id")
+    led = described.withColumns({"first": F.min(F.struct("doc_id", "set")).over(same_key), "size": F.count("*").over(same_key)})
+    near = _may_link("first.set", "set", percent).alias("near")
+    return written(led.select("key", "doc_id", "set", F.col("first.doc_id").alias("leader"), near, "size"), "near_duplicates")
+
 
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """Whether the sizes and parity bits of two sets leave room for a link.
 
-def _may_link(a: str, b: str, words: int, percent: int) -> Column:
-    """Whether the sizes and parity bits of two sets leave room for a link."""
+    The first words, which tell most sets apart, are compared before all of them.
+    """
     n_a, n_b = F.col(f"{a}.n"), F.col(f"{b}.n")
-    differ = sum(F.bit_count(F.get(f"{a}.bits", F.lit(i)).bitwiseXOR(F.get(f"{b}.bits", F.lit(i)))) for i in range(words))
-    return (F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * percent) & (differ * (100 + percent) <= (n_a + n_b) * (100 - percent))
+    bits_a, bits_b = F.col(f"{a}.bits"), F.col(f"{b}.bits")
+
+    def flipped(i: Column) -> Column:
+        """The bits that differ in a word of both sketches, the longer one folded; 0 past the end of the shorter one."""
+        folded = F.coalesce(F.get(bits_a, i + F.size(bits_b)), F.get(bits_b, i + F.size(bits_a)), F.lit(0))
+        return F.coalesce(F.bit_count(F.get(bits_a, i).bitwiseXOR(F.get(bits_b, i)).bitwiseXOR(folded)), F.lit(0))
 
+    def few(differ: Column) -> Column:
+        return differ * (100 + percent) <= (n_a + n_b) * (100 - percent)
 
-def _close(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) that may be similar by the sizes and parity bits of their sets."""
-    a, b = (sets.select(F.col("doc_id").alias(x), F.struct("n", "bits").alias(f"set_{x}")) for x in "ab")
-    near = pairs.join(a, "a").join(b, "b").filter(_may_link("set_a", "set_b", _BITS // 64, percent))
-    return written(near.select("a", "b"), "near_duplicates")
+    rest = F.aggregate(F.transform(bits_a, lambda _, i: flipped(i)), F.lit(0), lambda total, count: total + count)
+    similar_sizes = F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * percent
+    return similar_sizes & few(sum(flipped(F.lit(i)) for i in range(_FIRST_WORDS))) & ((F.size(bits_a) <= _FIRST_WORDS) | few(rest))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose whole texts are similar enough.
 
     The few pairs go to the texts, so only texts that have a partner travel.
@@ -186,12 +188,22 @@ def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, per
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    close = broadcast_up_to(_close(pairs, sets, percent), 2_000_000)
+    pairs = written(pairs, "near_duplicates")
+    if pairs.isEmpty():
+        return pairs
+    close = broadcast_up_to(pairs, _BROADCAST_ROWS)
     with_a, with_b = (texts(docs).toDF(side, f"text_{side}").join(close, side) for side in "ab")
     with_texts = with_a.join(with_b.hint("merge"), ["a", "b"]).select("a", "b", "text_a", "text_b")
     return written(with_texts.mapInArrow(run, "a bigint, b bigint"), "near_duplicates")
 
 
+def _copies(sets: DataFrame) -> DataFrame:
+    """Links (a, b) from the smallest id of equal sets to the others."""
+    equal = sets.filter("n > 0").groupBy("data").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).filter("a < last")
+    equal = broadcast_up_to(written(equal.drop("last"), "near_duplicates"), _BROADCAST_ROWS)
+    return sets.join(equal, "data").select("a", F.col("doc_id").alias("b")).filter("a != b")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Per document: doc_id, n_shingles, component_id.
 
@@ -204,26 +216,19 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     """
     docs = docs.filter("doc_id is not null")
     sets, common = _describe(docs, width)
-    shared = _shared_words(docs, common, width, percent)
-    equal = sets.filter("n > 0").groupBy("data").agg(F.min("doc_id").alias("a"), F.count("*").alias("copies")).filter("copies > 1")
-    links = sets.join(equal, "data").select("a", F.col("doc_id").alias("b")).filter("a != b")
-
-    first = shared.filter("doc_id != leader").groupBy("doc_id").agg(F.min("leader").alias("a")).select("a", F.col("doc_id").alias("b"))
-    roots = components(links.union(_similar(first, sets, docs, width, percent)))
-    roots = _connected(roots, _similar(_leaders(_rooted(shared, roots)), sets, docs, width, percent))
-    mixed = _mixed(_rooted(shared, roots))
-    known = _known(mixed, sets)
+    met = _meetings(docs, sets, common, width, percent)
+    first = met.filter("near and doc_id != leader").groupBy("doc_id").agg(F.min("leader").alias("a")).select("a", F.col("doc_id").alias("b"))
+    roots = _components(_copies(sets).union(_similar(first, docs, width, percent)))
+    mixed = _mixed(_rooted(met.filter("near or size > 2"), roots))  # of two documents, one has met the other
     for drawn in _shares(mixed.agg(F.max("size")).first()[0] or 0):
-        pairs = _strays(_rooted(mixed, roots), roots, known, drawn, percent)
-        roots = _connected(roots, _similar(pairs, sets, docs, width, percent))
-    return sets.join(roots, sets["doc_id"] == roots["id"], "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("root", "doc_id").alias("component_id")
-    )
+        found = _similar(_strays(_rooted(mixed, roots), roots, drawn, percent), docs, width, percent)
+        if not found.isEmpty():
+            roots = _components(roots.select("root", "id").union(found))
+    return _rooted(sets, roots).select("doc_id", F.col("n").alias("n_shingles"), F.col("root").alias("component_id"))
 
 
-def _connected(roots: DataFrame, found: DataFrame) -> DataFrame:
-    """The components after the links ``found`` are added."""
-    return roots if found.isEmpty() else components(roots.select("root", "id").union(found))
+def _components(links: DataFrame) -> DataFrame:
+    return broadcast_up_to(components(links), _BROADCAST_ROWS)
 
 
 def _rooted(table: DataFrame, roots: DataFrame) -> DataFrame:
@@ -231,32 +236,19 @@ def _rooted(table: DataFrame, roots: DataFrame) -> DataFrame:
     return table.join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
 
 
-def _leaders(rooted: DataFrame) -> DataFrame:
-    """Documents with the smallest id of each of their keys, unless they are connected."""
-    leaders = rooted.filter("doc_id = leader").select("key", F.col("root").alias("leader_root"))
-    apart = rooted.join(leaders, "key").filter("root != leader_root")
-    return apart.select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
-
-
 def _mixed(rooted: DataFrame) -> DataFrame:
-    """The keys whose documents are in different components: key, doc_id, main, size.
+    """The keys whose documents are in different components: key, doc_id, set, main, size.
 
-    ``main`` is the component that has most of a key's ``size`` documents.
+    ``main`` is the component that has most of a key's documents.
     """
-    counts = rooted.groupBy("key", "root").count()
-    main = counts.groupBy("key").agg(
-        F.max_by("root", F.struct("count", "root")).alias("main"), F.sum("count").alias("size"), F.count("*").alias("roots")
-    )
-    return written(rooted.select("key", "doc_id").join(main.filter("roots > 1").drop("roots"), "key"), "near_duplicates")
-
-
-def _known(mixed: DataFrame, sets: DataFrame) -> DataFrame:
-    """What a join on keys compares of each document: size, parity bits folded to a quarter, and first keys."""
-    words = _BITS // 64 // 4
-    folded = F.array(*[reduce(Column.bitwiseXOR, [F.get("bits", F.lit(i + words * j)) for j in range(4)]) for i in range(words)])
-    first = mixed.groupBy("doc_id").agg(F.slice(F.sort_array(F.collect_set("key")), 1, _FIRST_KEYS).alias("keys"))
-    described = sets.select("doc_id", "n", folded.alias("bits")).join(first, "doc_id")
-    return written(described.select("doc_id", F.struct("n", "bits", "keys").alias("set")), "near_duplicates")
+    same_key = Window.partitionBy("key")
+    counted = rooted.repartition("key").withColumn("count", F.count("*").over(Window.partitionBy("key", "root")))
+    main = counted.withColumns({
+        "main": F.max(F.struct("count", "root")).over(same_key)["root"],
+        "least": F.min("root").over(same_key),
+        "last": F.max("root").over(same_key),
+    })
+    return written(main.filter("least < last").select("key", "doc_id", "set", "main", "size"), "near_duplicates")
 
 
 def _shares(size: int) -> list[Column]:
@@ -273,7 +265,7 @@ def _shares(size: int) -> list[Column]:
     return drawn[:1] + [now & ~before for before, now in zip(drawn, drawn[1:])]
 
 
-def _strays(mixed: DataFrame, roots: DataFrame, known: DataFrame, drawn: Column, percent: int) -> DataFrame:
+def _strays(mixed: DataFrame, roots: DataFrame, drawn: Column, percent: int) -> DataFrame:
     """The pairs of a ``drawn`` document and another with a common key in different components that may be similar.
 
     The members of a key's main component, and what has been connected with it
@@ -282,11 +274,9 @@ def _strays(mixed: DataFrame, roots: DataFrame, known: DataFrame, drawn: Column,
     compares sizes and parity bits, and such pairs never become rows.
     """
     main = roots.select(F.col("id").alias("main"), F.col("root").alias("main_root"))
-    strays = mixed.join(main, "main", "left").filter(F.col("root") != F.coalesce("main_root", "main")).join(known, "doc_id").select(
+    strays = mixed.join(main, "main", "left").filter(F.col("root") != F.coalesce("main_root", "main")).select(
         F.col("key").alias("stray_key"), F.col("doc_id").alias("stray"), F.col("root").alias("stray_root"), F.col("set").alias("stray_set")
     )
-    apart = (F.col("root") != F.col("stray_root")) & _may_link("set", "stray_set", _BITS // 64 // 4, percent)
-    met = F.array_min(F.array_intersect("set.keys", "stray_set.keys")) < F.col("key")  # under a smaller key they share
-    members = mixed.filter(drawn).join(known, "doc_id")
-    pairs = members.join(strays, (F.col("key") == F.col("stray_key")) & apart & ~F.coalesce(met, F.lit(False)))
+    apart = (F.col("root") != F.col("stray_root")) & _may_link("set", "stray_set", percent)
+    pairs = mixed.filter(drawn).join(strays, (F.col("key") == F.col("stray_key")) & apart)
     return pairs.select(F.least("doc_id", "stray").alias("a"), F.greatest("doc_id", "stray").alias("b")).distinct()

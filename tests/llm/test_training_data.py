@@ -224,6 +224,29 @@ def test_links_within_a_large_group_grow_with_its_documents(spark, monkeypatch):
     assert max(made) < 10 * 430
 
 
+def test_near_copies_meet_once_in_few_passes(spark, monkeypatch):
+    # made-up texts, each with a copy that differs in one word
+    rng, texts, sizes, write = random.Random(5), [], [], near_duplicates.written
+    for _ in range(100):
+        words = [f"word{rng.randrange(5000)}" for _ in range(300)]
+        texts += [" ".join(words), " ".join([*words[:150], "other", *words[151:]])]
+
+    def count(df, job):
+        table = write(df, job)
+        sizes.append(table)
+        return table
+
+    monkeypatch.setattr(near_duplicates, "written", count)
+    context = spark.sparkContext
+    context.setJobGroup("near copies", "near copies")
+    found = rows(near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")))
+    jobs = len(context.statusTracker().getJobIdsForGroup("near copies"))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert all(found[i].component_id == i - i % 2 for i in range(200))
+    assert max(table.count() for table in sizes) < 2 * len(texts)
+    assert jobs < 60
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 60).selectExpr("(id * 37) % 60 a", "((id + 1) * 37) % 60 b")
     assert {r.root for r in components.components(links).collect()} == {0}
